@@ -12,9 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlens.functions.text import word_tokens
-from hazardlens.operators.dedupe import latest_result_per_id
+from hazardlens.operators import classify as classify_ops
+from hazardlens.operators import similarity, timeline
+from hazardlens.operators.dedupe import earliest_per_id, latest_result_per_id
+from hazardlens.operators.gazetteer import Gazetteer, place_ancestry as ancestry
+from hazardlens.operators.lexicon import Lexicon
+from hazardlens.plans import crawl, publish, quality, replies, reports
 from hazardlens.plans import detect as detect_plan
+from hazardlens.session import scratch_path
 from hazardlens.sources.messages import kept_posts, quarantine_messages
 from hazardlens.sources.tables import Tables
 
@@ -84,11 +89,259 @@ def search_posts(spark: SparkSession, data_dir: str, term: str = "disaster") ->
 
 def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per post id: the first arrival, with the number of copies."""
-    from hazardlens.operators.dedupe import earliest_per_id
     posts = kept_posts(Tables(spark, data_dir).topic_messages)
     first = earliest_per_id(posts.select("timestamp", "partition", "offset", "id", "text"), count_col="copies")
     return first.select("partition", "offset", "id", "text", F.col("timestamp").alias("first_seen"), "copies")
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession",
-                                                                                 "Tables", "word_tokens")]
+
+# -- reports over detected events ------------------------------------------------
+
+def daily_hazard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detected reports per UTC day and disaster type, with distinct posts and places."""
+    return timeline.daily_hazard_counts(detect_events(spark, data_dir))
+
+
+def first_report_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First report and follow-up count per place, disaster type and day."""
+    return timeline.first_report_per_event(detect_events(spark, data_dir))
+
+
+def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes of one disaster at one place, split by quiet gaps of more than six hours."""
+    return timeline.event_sessions(detect_events(spark, data_dir), gap_hours=6)
+
+
+def hourly_hazard_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detected reports in whole UTC hours per disaster type."""
+    return timeline.hourly_counts(detect_events(spark, data_dir))
+
+
+def sliding_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-hour windows where a disaster type triples against the same window a day earlier."""
+    return timeline.sliding_surge_alerts(detect_events(spark, data_dir))
+
+
+def topic_results_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive topic posts the results table lacks, and result ids the topic never carried."""
+    t = Tables(spark, data_dir)
+    return reports.topic_results_reconcile(detect_events(spark, data_dir), t.event_reports, t.topic_messages)
+
+
+# -- topic health -------------------------------------------------------------------
+
+def cross_day_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post ids published on more than one day."""
+    return reports.cross_day_repeats(Tables(spark, data_dir).topic_messages)
+
+
+def republish_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily topic volume, decodable share, repeats and ids seen on earlier days."""
+    return reports.republish_rate_by_day(Tables(spark, data_dir).topic_messages)
+
+
+def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages more than an hour behind earlier offsets of their partition."""
+    return timeline.late_messages(Tables(spark, data_dir).topic_messages, lag_seconds=3600)
+
+
+def distinct_posts_per_day_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct post ids per day in fixed memory."""
+    return reports.distinct_posts_per_day_approx(Tables(spark, data_dir).topic_messages)
+
+
+def post_length_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate post length quantiles, to size model batches."""
+    return reports.post_length_quantiles_approx(Tables(spark, data_dir).topic_messages)
+
+
+def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the ten words whose use rose most against the previous week."""
+    return reports.trending_terms(Tables(spark, data_dir).topic_messages)
+
+
+# -- post content -----------------------------------------------------------------
+
+def hazard_term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts mentioning two disaster types together."""
+    t = Tables(spark, data_dir)
+    return reports.hazard_term_cooccurrence(reports.first_posts(t.topic_messages), Lexicon.from_table(t.hazard_terms))
+
+
+def multi_location_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts naming two or more gazetteer places."""
+    t = Tables(spark, data_dir)
+    return reports.multi_location_posts(reports.first_posts(t.topic_messages), Gazetteer.from_table(t.place_names))
+
+
+def near_duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of distinct post ids whose texts share at least 80% of their word 3-grams."""
+    return similarity.near_duplicate_pairs(reports.first_posts(Tables(spark, data_dir).topic_messages), 0.8, 3)
+
+
+def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of near-copy posts."""
+    pairs = near_duplicate_posts(spark, data_dir)
+    return similarity.connected_components(pairs)
+
+
+# -- results table --------------------------------------------------------------
+
+def normalize_hazard_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical hazard type of each free-text disaster value in the results table."""
+    t = Tables(spark, data_dir)
+    return reports.normalize_hazard_types(t.event_reports, Lexicon.from_table(t.hazard_terms))
+
+
+def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result locations linked to gazetteer places and their countries."""
+    t = Tables(spark, data_dir)
+    return reports.resolved_locations(t.event_reports, t.place_names)
+
+
+def place_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth, root, country and name path of every gazetteer place."""
+    return ancestry(Tables(spark, data_dir).place_names)
+
+
+def location_country_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results by country and canonical hazard, with subtotals and a grand total."""
+    t = Tables(spark, data_dir)
+    return reports.location_country_rollup(t.event_reports, t.place_names, Lexicon.from_table(t.hazard_terms))
+
+
+def confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored confidence in tenths per disaster value."""
+    return reports.confidence_histogram(Tables(spark, data_dir).event_reports)
+
+
+# -- classifier outputs and quality ------------------------------------------------
+
+def logits_to_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class and confidence from logged classifier logits."""
+    return classify_ops.logits_to_prediction(Tables(spark, data_dir).model_logits)
+
+
+def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of the lexicon classifier against hand labels."""
+    t = Tables(spark, data_dir)
+    return quality.evaluate_lexicon(t.labeled_posts, Lexicon.from_table(t.hazard_terms))
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the lexicon classifier over probability thresholds."""
+    t = Tables(spark, data_dir)
+    return quality.threshold_sweep(t.labeled_posts, Lexicon.from_table(t.hazard_terms))
+
+
+def train_disaster_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Held-out predictions of a classifier trained on the hand labels; the model is saved."""
+    t = Tables(spark, data_dir)
+    _, predictions = quality.train_disaster_classifier(
+        t.labeled_posts, model_path or scratch_path(spark, "disaster-classifier"))
+    return predictions
+
+
+def score_posts_trained(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every kept message scored by the classifier trained on the hand labels."""
+    from pyspark.ml import PipelineModel
+    t = Tables(spark, data_dir)
+    if model_path:
+        model = PipelineModel.load(model_path)
+    else:
+        model, _ = quality.train_disaster_classifier(t.labeled_posts, scratch_path(spark, "disaster-classifier"))
+    return quality.score_posts_trained(t.topic_messages, model)
+
+
+def tune_classifier_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated choice of regularisation and feature-space size."""
+    return quality.tune_classifier_cv(Tables(spark, data_dir).labeled_posts, spark)
+
+
+# -- extractor log ------------------------------------------------------------------
+
+def parse_reply_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location and disaster parsed from each logged extractor reply."""
+    return replies.parse_reply_log(Tables(spark, data_dir).llm_replies)
+
+
+def reply_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily extractor reliability per model."""
+    return replies.reply_outcomes_by_day(Tables(spark, data_dir).llm_replies)
+
+
+def reply_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latency percentiles of successful extractor requests per model and day."""
+    return replies.reply_latency_percentiles(Tables(spark, data_dir).llm_replies)
+
+
+# -- crawl ---------------------------------------------------------------------------
+
+def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored search pages to the daily post snapshot rows."""
+    return crawl.ingest_pages(Tables(spark, data_dir).feed_pages)
+
+
+def count_page_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post containers, kept posts and linkless containers per usable page."""
+    return crawl.count_page_posts(Tables(spark, data_dir).feed_pages)
+
+
+def number_posts(spark: SparkSession, data_dir: str, max_posts: int | None = None) -> DataFrame:
+    """Kept posts numbered from 1 in page order."""
+    return crawl.number_posts(Tables(spark, data_dir).feed_pages, max_posts)
+
+
+def author_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawled posts per author handle."""
+    return crawl.author_post_counts(Tables(spark, data_dir).feed_pages)
+
+
+def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the twenty authors with the most distinct crawled posts."""
+    return crawl.top_authors(Tables(spark, data_dir).feed_pages, 20)
+
+
+def heavy_hitter_authors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors behind at least one percent of crawled posts."""
+    return crawl.heavy_hitter_authors(Tables(spark, data_dir).feed_pages, 0.01)
+
+
+def page_refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts added or removed between consecutive fetches of one search URL."""
+    return crawl.page_refetch_changes(Tables(spark, data_dir).feed_pages)
+
+
+def page_parse_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily crawl health counts."""
+    return crawl.page_parse_health(Tables(spark, data_dir).feed_pages)
+
+
+# -- snapshot files -------------------------------------------------------------------
+
+def latest_crawl_day(snapshot_files: DataFrame):
+    """The most recent crawl day in the snapshot table (the default run date)."""
+    return snapshot_files.agg(F.max("crawled_on")).first()[0]
+
+
+def publish_day(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
+    """Records of one day's snapshot files, as published; defaults to the latest crawl day."""
+    t = Tables(spark, data_dir)
+    day = run_date or latest_crawl_day(t.snapshot_files)
+    return publish.day_records(t.snapshot_files, day)
+
+
+def validate_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pre-publish checks of every snapshot file."""
+    return publish.validate_snapshot_files(Tables(spark, data_dir).snapshot_files)
+
+
+def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, records and missing days per crawler and search term."""
+    return publish.crawl_coverage(Tables(spark, data_dir).snapshot_files)
+
+
+def snapshot_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, ids only in the snapshot files or only on the topic."""
+    t = Tables(spark, data_dir)
+    return publish.snapshot_topic_reconcile(t.snapshot_files, t.topic_messages)
