@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hazardlens.functions.text import is_blank, round_half_up
 from hazardlens.operators.lexicon import ModelLoadError
@@ -88,7 +89,8 @@ class BatchModelClassifier:
         loader, key, batch_size = self.loader, self.key, self.batch_size
         blank_col = "_blank"
         prepared = df.withColumn(blank_col, F.coalesce(is_blank(F.col(text_col)), F.lit(True)))
-        schema = prepared.schema.add("prediction", "int").add("confidence", "double").add("model_error", "boolean")
+        schema = (prepared.schema.add("prediction", T.IntegerType()).add("confidence", T.DoubleType())
+                  .add("model_error", T.BooleanType()))
 
         def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             model = _load_once(key, loader)
@@ -114,3 +116,48 @@ class BatchModelClassifier:
                 yield pdf.assign(prediction=pred, confidence=conf, model_error=err)
 
         return prepared.mapInPandas(score, schema).drop(blank_col)
+
+
+class LexiconLogits:
+    """Loader for the weighted lexicon as a batch model: logits [0, z] per text."""
+
+    def __init__(self, weights: dict[str, float]):
+        self.weights = weights
+
+    def __call__(self) -> LogitsModel:
+        import re
+        split = re.compile("[^a-z0-9_]+")
+        weights = self.weights
+
+        def model(texts: list[str]) -> np.ndarray:
+            z = [-1.0 + sum(weights.get(t, 0.0) for t in split.split(text.lower()) if t) for text in texts]
+            return np.column_stack([np.zeros(len(z)), np.asarray(z, dtype=np.float64)])
+        return model
+
+
+class OnnxTextClassifier:
+    """Loader for a fine-tuned two-label transformer exported to ONNX.
+
+    The session and the word-piece tokenizer are built once per worker;
+    each batch is padded to its longest text (at most 512 ids) and the
+    model's first output is taken as the logits.
+    """
+
+    def __init__(self, model_path: str, vocab: dict[str, int], max_length: int = 512, device: str = "cpu"):
+        self.model_path, self.vocab, self.max_length, self.device = model_path, vocab, max_length, device
+
+    def __call__(self) -> LogitsModel:
+        import onnxruntime as ort
+        from hazardlens.functions.wordpiece import build_tokenizer
+        providers = ["CUDAExecutionProvider", "CPUExecutionProvider"] if self.device == "cuda" else ["CPUExecutionProvider"]
+        session = ort.InferenceSession(self.model_path, providers=providers)
+        tokenizer = build_tokenizer(self.vocab, self.max_length)
+        tokenizer.enable_padding(pad_id=self.vocab["[PAD]"], pad_token="[PAD]")
+        names = {i.name for i in session.get_inputs()}
+
+        def model(texts: list[str]) -> np.ndarray:
+            enc = tokenizer.encode_batch(texts)
+            feed = {"input_ids": np.asarray([e.ids for e in enc], dtype=np.int64),
+                    "attention_mask": np.asarray([e.attention_mask for e in enc], dtype=np.int64)}
+            return session.run(None, {k: v for k, v in feed.items() if k in names})[0]
+        return model

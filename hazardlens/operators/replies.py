@@ -18,6 +18,7 @@ from typing import Callable, Iterator, Protocol
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hazardlens.functions.strictjson import NONE_TEXT, parse_replies
 
@@ -109,7 +110,8 @@ def generate_replies(df: DataFrame, client_factory: Callable[[], ReplyClient], *
     """
     prompt_col = "_prompt"
     prepared = df.withColumn(prompt_col, build_prompt(F.col(text_col)))
-    schema = prepared.schema.add("status_code", "int").add("response", "string").add("latency_ms", "int")
+    schema = (prepared.schema.add("status_code", T.IntegerType()).add("response", T.StringType())
+              .add("latency_ms", T.IntegerType()))
 
     def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()

@@ -49,7 +49,7 @@ def to_results(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def detect_events_keyed(messages: DataFrame, classifier: Classifier, extractor: Extractor) -> DataFrame:
     """Result rows that keep their message key (topic, partition, offset, timestamp)."""
     positives = classify_positives(kept_posts(messages), classifier)
-    return to_results(extractor.extract(positives), keep=KEY)
+    return to_results(extractor.extract(positives), keep=[c for c in KEY if c in messages.columns])
 
 
 def detect_events(messages: DataFrame, classifier: Classifier, extractor: Extractor) -> DataFrame:

@@ -345,3 +345,152 @@ def snapshot_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, ids only in the snapshot files or only on the topic."""
     t = Tables(spark, data_dir)
     return publish.snapshot_topic_reconcile(t.snapshot_files, t.topic_messages)
+
+
+# -- word pieces -----------------------------------------------------------------------
+
+def _tokenized(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hazardlens.functions.wordpiece import load_vocab, tokenize_column
+    t = Tables(spark, data_dir)
+    vocab = load_vocab(t.token_vocab)
+    posts = kept_posts(t.topic_messages)
+    return posts.withColumn("_tok", tokenize_column(F.col("text"), vocab)), vocab
+
+
+def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word-piece ids and attention mask of every kept message, at most 512 ids."""
+    tok, _ = _tokenized(spark, data_dir)
+    return tok.select("partition", "offset", F.col("_tok.input_ids").alias("input_ids"),
+                      F.col("_tok.attention_mask").alias("attention_mask"))
+
+
+def truncated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages longer than the classifier's 512-id input, with their full length."""
+    tok, _ = _tokenized(spark, data_dir)
+    return (tok.select("partition", "offset", "id", F.col("_tok.full_length").alias("full_length"))
+            .filter(F.col("full_length") > 512))
+
+
+def unknown_token_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of unknown word pieces among the classifier's input ids."""
+    from hazardlens.functions.text import utc_date
+    tok, vocab = _tokenized(spark, data_dir)
+    ids = F.col("_tok.input_ids")
+    per_msg = tok.select(utc_date(F.col("timestamp")).alias("day"),
+                         (F.size(ids) - 2).alias("pieces"),
+                         F.size(F.filter(ids, lambda i: i == F.lit(vocab["[UNK]"]))).alias("unknown"))
+    agg = per_msg.groupBy("day").agg(F.sum("pieces").cast("bigint").alias("pieces"),
+                                     F.sum("unknown").cast("bigint").alias("unknown"))
+    return agg.withColumn("rate", F.when(F.col("pieces") > 0, F.col("unknown") / F.col("pieces")))
+
+
+# -- model-backed stages -------------------------------------------------------------------
+
+def classify_text(spark: SparkSession, data_dir: str, loader=None, model_key: str | None = None) -> DataFrame:
+    """Batched model inference over every kept message, the model loaded once per worker.
+
+    ``loader`` builds the supplied fine-tuned classifier inside each worker
+    (see :class:`hazardlens.operators.classify.OnnxTextClassifier`); without
+    one, the weighted lexicon runs as the batch model.
+    """
+    from hazardlens.operators.classify import BatchModelClassifier, LexiconLogits
+    t = Tables(spark, data_dir)
+    if loader is None:
+        lexicon = Lexicon.from_table(t.hazard_terms)
+        loader, model_key = LexiconLogits(lexicon.weights), "lexicon"
+    clf = BatchModelClassifier(loader, model_key or "classifier")
+    scored = clf.classify(kept_posts(t.topic_messages).select("partition", "offset", "id", "text"))
+    return scored.select("partition", "offset", "id", "prediction", "confidence", "model_error")
+
+
+def generate_replies(spark: SparkSession, data_dir: str, client_factory=None, concurrency: int = 4) -> DataFrame:
+    """One extractor request per positive message, with status, raw reply and latency.
+
+    ``client_factory`` builds the client inside each task (for a served
+    model, :class:`hazardlens.operators.replies.HttpReplyClient`); without
+    one, the offline dictionary client answers.
+    """
+    from hazardlens.operators.replies import DictionaryReplyClient, generate_replies as call_model
+    t = Tables(spark, data_dir)
+    classifier, _ = _models(t)
+    if client_factory is None:
+        lexicon, gazetteer = Lexicon.from_table(t.hazard_terms), Gazetteer.from_table(t.place_names)
+        client = DictionaryReplyClient(lexicon.hazards, gazetteer.first_names, gazetteer.max_tokens)
+
+        def client_factory():
+            return client
+    positives = detect_plan.classify_positives(kept_posts(t.topic_messages), classifier)
+    replies_df = call_model(positives.select("partition", "offset", "id", "text"), client_factory,
+                            concurrency=concurrency)
+    return replies_df.select("partition", "offset", "id", "status_code", "response", "latency_ms")
+
+
+# -- end to end and streaming ------------------------------------------------------------
+
+def run_daily(spark: SparkSession, data_dir: str, run_date=None, root: str | None = None) -> DataFrame:
+    """Pages fetched on one date to snapshot, messages and results; defaults to the latest fetch day."""
+    from hazardlens.functions.text import utc_date
+    from hazardlens.plans.daily import run_daily as run_one_day
+    t = Tables(spark, data_dir)
+    day = run_date or t.feed_pages.agg(F.max(utc_date(F.col("fetched_at")))).first()[0]
+    classifier, extractor = _models(t)
+    return run_one_day(spark, t.feed_pages, classifier, extractor, day, root or scratch_path(spark, "daily"))
+
+
+def _topic_stream(spark: SparkSession, t: Tables):
+    from hazardlens.streaming.jobs import read_stream
+    return read_stream(spark, t.data_dir, file_glob="topic_messages.parquet",
+                       schema=t.topic_messages.schema)
+
+
+def detect_events_incremental(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Streaming detection run until caught up; the results folder holds each message's rows once."""
+    from hazardlens.streaming.jobs import detect_events_incremental as run
+    t = Tables(spark, data_dir)
+    root = root or scratch_path(spark, "detect-stream")
+    classifier, extractor = _models(t)
+    run(_topic_stream(spark, t), classifier, extractor, f"{root}/results", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/results")
+
+
+def stream_dedupe_within_watermark(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Kept messages on the stream minus copies of an id republished within four days."""
+    from hazardlens.streaming.jobs import stream_dedupe_within_watermark as run
+    t = Tables(spark, data_dir)
+    root = root or scratch_path(spark, "dedupe-stream")
+    run(_topic_stream(spark, t), f"{root}/posts", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/posts").select("partition", "offset", "id", "text", "timestamp")
+
+
+def stream_hourly_hazard_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Hourly disaster-type counts maintained in streaming window state."""
+    from hazardlens.streaming.jobs import latest_window_counts, stream_hourly_hazard_counts as run
+    t = Tables(spark, data_dir)
+    root = root or scratch_path(spark, "hourly-stream")
+    classifier, extractor = _models(t)
+    run(_topic_stream(spark, t), classifier, extractor, f"{root}/counts", f"{root}/checkpoint")
+    return latest_window_counts(spark, f"{root}/counts")
+
+
+def stream_results_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The results table after the stream merged every micro-batch into it by post id."""
+    from hazardlens.sources.sinks import VersionedTable
+    from hazardlens.streaming.jobs import stream_results_upsert as run
+    t = Tables(spark, data_dir)
+    root = root or scratch_path(spark, "upsert-stream")
+    table = VersionedTable(spark, f"{root}/event_reports")
+    if not table.exists():
+        table.commit(t.event_reports.select(*detect_plan.RESULT_COLUMNS))
+    classifier, extractor = _models(t)
+    run(_topic_stream(spark, t), classifier, extractor, table, f"{root}/checkpoint")
+    return table.read()
+
+
+def stream_posts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every snapshot file's records published as JSON messages by a file stream."""
+    from hazardlens.streaming.jobs import read_stream, stream_posts as run
+    t = Tables(spark, data_dir)
+    root = root or scratch_path(spark, "posts-stream")
+    files = read_stream(spark, t.data_dir, file_glob="snapshot_files.parquet", schema=t.snapshot_files.schema)
+    run(files.select("path", "content"), f"{root}/topic", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/topic").select("path", "record", "id", "text")
