@@ -161,3 +161,14 @@ class OnnxTextClassifier:
                     "attention_mask": np.asarray([e.attention_mask for e in enc], dtype=np.int64)}
             return session.run(None, {k: v for k, v in feed.items() if k in names})[0]
         return model
+
+
+# DuckDB SQL for class and confidence of logged logits.
+LOGITS_TO_PREDICTION_SQL = """
+SELECT post_id, scored_at, model_version,
+       CASE WHEN ok AND b > a THEN 1 ELSE 0 END AS prediction,
+       CASE WHEN ok THEN round(1.0 / (1.0 + exp(-abs(b - a))), 4) ELSE 0.0 END AS confidence
+FROM (SELECT *, logits[1] AS a, logits[2] AS b,
+             coalesce(len(logits) = 2 AND logits[1] IS NOT NULL AND logits[2] IS NOT NULL, false) AS ok
+      FROM model_logits)
+"""

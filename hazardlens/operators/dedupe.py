@@ -66,3 +66,18 @@ def merge_results(target: DataFrame, incoming: DataFrame) -> DataFrame:
     keyed = latest_result_per_id(candidates)
     nulls = candidates.filter(F.col("ID").isNull())
     return keyed.unionByName(nulls)
+
+
+# DuckDB SQL for the current row per post id of the results table (views named after the tables).
+RESULTS_LATEST_PER_ID_SQL = """
+SELECT ID, TWEET, DISASTER, LOCATION, CONFIDENCE, PROCESSING_TIMESTAMP, copies
+FROM (
+  SELECT *,
+         row_number() OVER (PARTITION BY ID ORDER BY PROCESSING_TIMESTAMP DESC, CONFIDENCE DESC,
+                            TWEET ASC NULLS FIRST, DISASTER ASC NULLS FIRST, LOCATION ASC NULLS FIRST) AS rn,
+         count(*) OVER (PARTITION BY ID) AS copies
+  FROM event_reports
+  WHERE ID IS NOT NULL
+)
+WHERE rn = 1
+"""

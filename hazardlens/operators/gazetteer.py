@@ -159,3 +159,21 @@ def resolve_locations(locations: DataFrame, place_names: DataFrame, location_col
                    F.count_distinct("place_id").cast("int").alias("matches")))
     countries = place_ancestry(place_names).select("place_id", "country_id")
     return linked.join(countries, "place_id", "left")
+
+
+# DuckDB SQL for the gazetteer walk: depth, root, first country and root-to-place path.
+PLACE_ANCESTRY_SQL = """
+WITH RECURSIVE walk(place_id, cur, depth, root_id, country_id, path, seen) AS (
+  SELECT place_id, parent_id, 0, place_id, CASE WHEN kind = 'country' THEN place_id END, [name], [place_id]
+  FROM place_names
+  UNION ALL
+  SELECT w.place_id, p.parent_id, w.depth + 1, p.place_id,
+         coalesce(w.country_id, CASE WHEN p.kind = 'country' THEN p.place_id END),
+         list_prepend(p.name, w.path), list_append(w.seen, p.place_id)
+  FROM walk w JOIN place_names p ON p.place_id = w.cur
+  WHERE NOT list_contains(w.seen, p.place_id)
+)
+SELECT place_id, CAST(depth AS INTEGER) AS depth, root_id, country_id, path
+FROM (SELECT *, row_number() OVER (PARTITION BY place_id ORDER BY depth DESC) AS rn FROM walk)
+WHERE rn = 1
+"""

@@ -50,3 +50,23 @@ def reply_latency_percentiles(llm_replies: DataFrame, percents=(50, 90, 99)) ->
         aggs.append(F.min(F.when(F.col("cum") * 100 >= F.col("n") * p, F.col("latency_ms"))).cast("int").alias(f"p{p}"))
     return cum.groupBy(*key).agg(*aggs).select(*key, F.col("requests").cast("bigint"),
                                                *[f"p{p}" for p in percents])
+
+
+# DuckDB SQL for nearest-rank latency percentiles of successful requests per model and UTC day.
+REPLY_LATENCY_PERCENTILES_SQL = """
+WITH ok AS (
+  SELECT model, CAST(timezone('UTC', requested_at) AS DATE) AS day, latency_ms
+  FROM (SELECT DISTINCT ON (reply_id) * FROM llm_replies)
+  WHERE status_code = 200
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY model, day ORDER BY latency_ms) AS r,
+         count(*) OVER (PARTITION BY model, day) AS n
+  FROM ok
+)
+SELECT model, day, max(n) AS requests,
+       min(CASE WHEN r * 100 >= n * 50 THEN latency_ms END) AS p50,
+       min(CASE WHEN r * 100 >= n * 90 THEN latency_ms END) AS p90,
+       min(CASE WHEN r * 100 >= n * 99 THEN latency_ms END) AS p99
+FROM ranked
+GROUP BY model, day
+"""

@@ -174,3 +174,27 @@ def topic_results_reconcile(results: DataFrame, reports: DataFrame, messages: Da
               .select("id", F.lit("orphan_result").alias("side"), F.lit(0).cast("bigint").alias("messages"),
                       "reports"))
     return missing.unionByName(orphan)
+
+
+# DuckDB SQL for the stored-confidence histogram in tenths per disaster value.
+CONFIDENCE_HISTOGRAM_SQL = """
+SELECT disaster,
+       CAST(CASE WHEN c4 >= 0.5 AND c4 <= 1.0 THEN least(floor(c4 * 10), 9) / 10 END AS DOUBLE) AS bucket,
+       count(*) AS rows
+FROM (SELECT DISASTER AS disaster, CAST(round(CAST(CONFIDENCE AS DOUBLE), 4) AS DECIMAL(10, 4)) AS c4
+      FROM event_reports)
+GROUP BY ALL
+"""
+
+# Unicode white space as Python's str.strip() sees it, for DuckDB's trim().
+_WS_CODES = [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, 8192, 8193, 8194, 8195, 8196, 8197, 8198,
+             8199, 8200, 8201, 8202, 8232, 8233, 8239, 8287, 12288]
+_WS_SQL = " || ".join(f"chr({c})" for c in _WS_CODES)
+
+# DuckDB SQL for the canonical hazard of each distinct DISASTER value.
+NORMALIZE_HAZARD_TYPES_SQL = f"""
+SELECT r.DISASTER AS raw, h.hazard AS canonical, count(*) AS rows
+FROM event_reports r
+LEFT JOIN hazard_terms h ON h.term = lower(trim(r.DISASTER, {_WS_SQL}))
+GROUP BY ALL
+"""
