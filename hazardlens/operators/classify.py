@@ -89,8 +89,9 @@ class BatchModelClassifier:
         loader, key, batch_size = self.loader, self.key, self.batch_size
         blank_col = "_blank"
         prepared = df.withColumn(blank_col, F.coalesce(is_blank(F.col(text_col)), F.lit(True)))
-        schema = (prepared.schema.add("prediction", T.IntegerType()).add("confidence", T.DoubleType())
-                  .add("model_error", T.BooleanType()))
+        schema = T.StructType(prepared.schema.fields + [
+            T.StructField("prediction", T.IntegerType()), T.StructField("confidence", T.DoubleType()),
+            T.StructField("model_error", T.BooleanType())])
 
         def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             model = _load_once(key, loader)

@@ -110,8 +110,9 @@ def generate_replies(df: DataFrame, client_factory: Callable[[], ReplyClient], *
     """
     prompt_col = "_prompt"
     prepared = df.withColumn(prompt_col, build_prompt(F.col(text_col)))
-    schema = (prepared.schema.add("status_code", T.IntegerType()).add("response", T.StringType())
-              .add("latency_ms", T.IntegerType()))
+    schema = T.StructType(prepared.schema.fields + [
+        T.StructField("status_code", T.IntegerType()), T.StructField("response", T.StringType()),
+        T.StructField("latency_ms", T.IntegerType())])
 
     def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
