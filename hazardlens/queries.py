@@ -238,7 +238,7 @@ def train_disaster_classifier(spark: SparkSession, data_dir: str, model_path: st
     """Held-out predictions of a classifier trained on the hand labels; the model is saved."""
     t = Tables(spark, data_dir)
     _, predictions = quality.train_disaster_classifier(
-        t.labeled_posts, model_path or scratch_path(spark, "disaster-classifier"))
+        t.labeled_posts, model_path or scratch_path(spark, "disaster-classifier"), Lexicon.from_table(t.hazard_terms))
     return predictions
 
 
@@ -249,13 +249,15 @@ def score_posts_trained(spark: SparkSession, data_dir: str, model_path: str | No
     if model_path:
         model = PipelineModel.load(model_path)
     else:
-        model, _ = quality.train_disaster_classifier(t.labeled_posts, scratch_path(spark, "disaster-classifier"))
+        model, _ = quality.train_disaster_classifier(t.labeled_posts, scratch_path(spark, "disaster-classifier"),
+                                                     Lexicon.from_table(t.hazard_terms))
     return quality.score_posts_trained(t.topic_messages, model)
 
 
 def tune_classifier_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated choice of regularisation and feature-space size."""
-    return quality.tune_classifier_cv(Tables(spark, data_dir).labeled_posts, spark)
+    t = Tables(spark, data_dir)
+    return quality.tune_classifier_cv(t.labeled_posts, spark, lexicon=Lexicon.from_table(t.hazard_terms))
 
 
 # -- extractor log ------------------------------------------------------------------
