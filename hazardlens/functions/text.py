@@ -34,6 +34,17 @@ def word_tokens(c: Column) -> Column:
     return F.filter(F.split(F.lower(c), _NON_WORD), lambda t: t != "")
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``body(v)`` with ``value`` computed once and bound to the lambda variable ``v``.
+
+    Catalyst may inline a column's defining expression into every place that
+    references it (for example when pushing a filter below a projection).
+    Binding an array once keeps an expensive input, such as a text's tokens,
+    from being recomputed inside every lookup that uses it.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar day of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardlens.functions.text import strip_ws, word_tokens
+from hazardlens.functions.text import bind, strip_ws, word_tokens
 from hazardlens.operators.lexicon import ModelLoadError, constant_map
 
 # Largest name index shipped inside the plan as a constant map.
@@ -62,9 +62,21 @@ class Gazetteer:
                    all_names={r.key: list(r.names) for r in rows},
                    max_tokens=max((r.ntok for r in rows), default=0))
 
-    def _run_lookup(self, mapping: Column, toks: Column, i: Column, length: int) -> Column:
+    def keys_of_length(self, length: int) -> list[str]:
+        return sorted(k for k in self.first_names if k.count(" ") == length - 1)
+
+    def _run_lookup(self, mapping: Column, value_type: str, toks: Column, i: Column, length: int) -> Column:
+        """Value for the run of ``length`` tokens at ``i``.
+
+        Map lookups scan keys linearly, so the run is first tested against the
+        keys of that length with ``isin``, which Catalyst turns into a hash
+        set; only actual hits reach the map.
+        """
+        keys = self.keys_of_length(length)
+        if not keys:
+            return F.lit(None).cast(value_type)
         key = F.array_join(F.slice(toks, i + 1, length), " ")
-        return F.when(i + length <= F.size(toks), F.try_element_at(mapping, key))
+        return F.when((i + length <= F.size(toks)) & key.isin(keys), F.try_element_at(mapping, key))
 
     def first_place(self, toks: Column) -> Column:
         """Name of the match that starts earliest, then is longest, then has the smallest place_id."""
@@ -73,12 +85,14 @@ class Gazetteer:
         names = constant_map(self.first_names, "string")
         lengths = list(range(self.max_tokens, 0, -1))
 
-        def best_at(i: Column) -> Column:
-            found = [self._run_lookup(names, toks, i, n) for n in lengths]
+        def best_at(ts: Column, i: Column) -> Column:
+            found = [self._run_lookup(names, "string", ts, i, n) for n in lengths]
             return F.coalesce(*found) if len(found) > 1 else found[0]
 
-        starts = F.transform(toks, lambda _t, i: best_at(i))
-        return F.get(F.filter(starts, lambda x: x.isNotNull()), 0)
+        def first(ts: Column) -> Column:
+            starts = F.transform(ts, lambda _t, i: best_at(ts, i))
+            return F.get(F.filter(starts, lambda x: x.isNotNull()), 0)
+        return bind(toks, first)
 
     def all_places(self, toks: Column) -> Column:
         """Distinct stored names of every place matched anywhere, sorted."""
@@ -87,12 +101,13 @@ class Gazetteer:
         names = constant_map(self.all_names, "array<string>")
         lengths = list(range(1, self.max_tokens + 1))
 
-        def all_at(i: Column) -> Column:
-            found = [F.coalesce(self._run_lookup(names, toks, i, n), F.array().cast("array<string>"))
+        def all_at(ts: Column, i: Column) -> Column:
+            found = [F.coalesce(self._run_lookup(names, "array<string>", ts, i, n), F.array().cast("array<string>"))
                      for n in lengths]
             return F.concat(*found) if len(found) > 1 else found[0]
 
-        return F.array_sort(F.array_distinct(F.flatten(F.transform(toks, lambda _t, i: all_at(i)))))
+        return bind(toks, lambda ts: F.array_sort(F.array_distinct(
+            F.flatten(F.transform(ts, lambda _t, i: all_at(ts, i))))))
 
 
 def place_ancestry(place_names: DataFrame, checkpoint_every: int = 4) -> DataFrame:

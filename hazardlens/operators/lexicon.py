@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardlens.functions.text import is_blank, round_half_up, word_tokens
+from hazardlens.functions.text import bind, is_blank, round_half_up, word_tokens
 
 # Largest lexicon shipped inside the plan as a constant map.
 MAX_INLINE_TERMS = 100_000
@@ -61,13 +61,18 @@ class Lexicon:
     def logit(self, tokens: Column) -> Column:
         """z = -1 + the weight of every token occurrence that is a term."""
         weights = self.weight_map()
+        terms = sorted(self.weights)
+        # isin becomes a hash-set test, so the linear map lookup runs only for real terms.
         return F.aggregate(tokens, F.lit(-1.0),
-                           lambda acc, t: acc + F.coalesce(F.try_element_at(weights, t), F.lit(0.0)))
+                           lambda acc, t: acc + F.when(t.isin(terms), F.try_element_at(weights, t))
+                           .otherwise(F.lit(0.0)))
 
     def hazards_of(self, tokens: Column) -> Column:
         """Hazard types of the tokens that are hazard terms, in text order."""
         hazards = self.hazard_map()
-        return F.filter(F.transform(tokens, lambda t: F.try_element_at(hazards, t)), lambda h: h.isNotNull())
+        terms = sorted(self.hazards)
+        return bind(tokens, lambda ts: F.filter(
+            F.transform(ts, lambda t: F.when(t.isin(terms), F.try_element_at(hazards, t))), lambda h: h.isNotNull()))
 
     def first_hazard(self, tokens: Column) -> Column:
         return F.get(self.hazards_of(tokens), 0)

@@ -52,8 +52,6 @@ class DictionaryExtractor:
         self.gazetteer = gazetteer
 
     def extract(self, df: DataFrame, text_col: str = "text") -> DataFrame:
-        toks = "_toks"
-        return (df.withColumn(toks, word_tokens(F.col(text_col)))
-                .withColumn("DISASTER", F.coalesce(self.lexicon.first_hazard(F.col(toks)), F.lit(NONE_TEXT)))
-                .withColumn("LOCATION", F.coalesce(self.gazetteer.first_place(F.col(toks)), F.lit(NONE_TEXT)))
-                .drop(toks))
+        toks = word_tokens(F.col(text_col))
+        return (df.withColumn("DISASTER", F.coalesce(self.lexicon.first_hazard(toks), F.lit(NONE_TEXT)))
+                .withColumn("LOCATION", F.coalesce(self.gazetteer.first_place(toks), F.lit(NONE_TEXT))))

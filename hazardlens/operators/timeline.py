@@ -61,8 +61,11 @@ def event_sessions(results: DataFrame, gap_hours: float = 6.0) -> DataFrame:
             .select(F.col("LOCATION").alias("location"), F.col("DISASTER").alias("disaster"),
                     F.col(TS).alias("ts"), F.col("ID").alias("id"))
             .withColumn("hour", utc_hour(F.col("ts"))))
-    chunks = rows.groupBy(*key, "hour").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"),
-                                            F.count(F.lit(1)).alias("n"))
+    # One pass over the rows: both branches below reuse this aggregate's shuffle.
+    per_id = rows.groupBy(*key, "hour", "id").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"),
+                                                 F.count(F.lit(1)).alias("n"))
+    chunks = per_id.groupBy(*key, "hour").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"),
+                                              F.sum("n").alias("n"))
     order = Window.partitionBy(*key).orderBy("hour")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_hi = F.lag("hi").over(order)
@@ -71,8 +74,8 @@ def event_sessions(results: DataFrame, gap_hours: float = 6.0) -> DataFrame:
     chunks = starts.withColumn("session", F.max(F.when(F.col("opens"), F.col("lo"))).over(running))
     sessions = chunks.groupBy(*key, "session").agg(
         F.min("lo").alias("start"), F.max("hi").alias("end"), F.sum("n").alias("reports"))
-    hourly_ids = rows.filter(F.col("id").isNotNull()).select(*key, "hour", "id").distinct()
-    ids = (hourly_ids.join(chunks.select(*key, "hour", "session"), key + ["hour"])
+    ids = (per_id.filter(F.col("id").isNotNull()).select(*key, "hour", "id")
+           .join(chunks.select(*key, "hour", "session"), key + ["hour"])
            .select(*key, "session", "id").distinct()
            .groupBy(*key, "session").agg(F.count(F.lit(1)).alias("distinct_ids")))
     return (sessions.join(ids, key + ["session"], "left")
