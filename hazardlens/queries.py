@@ -24,8 +24,15 @@ from hazardlens.sources.messages import kept_posts, quarantine_messages
 from hazardlens.sources.tables import Tables
 
 
+_MODELS: dict[tuple[str, str], tuple] = {}
+
+
 def _models(t: Tables):
-    return detect_plan.standard_models(t.hazard_terms, t.place_names)
+    """The lexicon classifier and dictionary extractor, loaded once per application and folder."""
+    key = (t.spark.sparkContext.applicationId, t.data_dir)
+    if key not in _MODELS:
+        _MODELS[key] = detect_plan.standard_models(t.hazard_terms, t.place_names)
+    return _MODELS[key]
 
 
 # -- the flagship and its merges ---------------------------------------------

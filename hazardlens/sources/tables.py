@@ -20,8 +20,22 @@ TABLE_NAMES = (
 )
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan over the cluster when it yields fewer partitions than cores.
+
+    A small table stored as one row group scans as one task; spreading it
+    lets the per-row work after the scan use every core.  Large inputs scan
+    as many splits and are returned unchanged, so no shuffle is added at
+    scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"), min_partitions)
 
 
 class Tables:

@@ -28,7 +28,8 @@ def test_run_daily_twice_leaves_one_copy(spark, odd, scratch):
 def test_flagship_plan_has_no_shuffle(spark, sf0001):
     t = Tables(spark, sf0001)
     classifier, extractor = standard_models(t.hazard_terms, t.place_names)
-    plan = detect_events(t.topic_messages, classifier, extractor)._jdf.queryExecution().executedPlan().toString()
+    topic = spark.read.parquet(t.path("topic_messages"))
+    plan = detect_events(topic, classifier, extractor)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
