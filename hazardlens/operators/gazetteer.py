@@ -8,13 +8,14 @@ map; matching a post is then a set of codegen'd array expressions.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardlens.functions.text import bind, strip_ws, word_tokens
-from hazardlens.operators.lexicon import ModelLoadError, constant_map
+from hazardlens.functions.text import strip_ws, word_tokens
+from hazardlens.operators.lexicon import ModelLoadError
 
 # Largest name index shipped inside the plan as a constant map.
 MAX_INLINE_KEYS = 500_000
@@ -65,49 +66,59 @@ class Gazetteer:
     def keys_of_length(self, length: int) -> list[str]:
         return sorted(k for k in self.first_names if k.count(" ") == length - 1)
 
-    def _run_lookup(self, mapping: Column, value_type: str, toks: Column, i: Column, length: int) -> Column:
-        """Value for the run of ``length`` tokens at ``i``.
+    # The matchers are emitted as one SQL expression: a single call builds the
+    # whole plan fragment, however many keys the gazetteer holds.
+    def _lookup_sql(self, map_sql: str, ts: str, i: str, length: int) -> str | None:
+        """Value for the run of ``length`` tokens at ``i``, or NULL.
 
         Map lookups scan keys linearly, so the run is first tested against the
-        keys of that length with ``isin``, which Catalyst turns into a hash
-        set; only actual hits reach the map.
+        keys of that length with IN, which Catalyst turns into a hash set;
+        only actual hits reach the map.
         """
         keys = self.keys_of_length(length)
         if not keys:
-            return F.lit(None).cast(value_type)
-        key = F.array_join(F.slice(toks, i + 1, length), " ")
-        return F.when((i + length <= F.size(toks)) & key.isin(keys), F.try_element_at(mapping, key))
+            return None
+        run = f"array_join(slice({ts}, {i} + 1, {length}), ' ')"
+        in_list = ", ".join(sql_string(k) for k in keys)
+        return (f"CASE WHEN {i} + {length} <= size({ts}) AND {run} IN ({in_list}) "
+                f"THEN try_element_at({map_sql}, {run}) END")
 
-    def first_place(self, toks: Column) -> Column:
+    def first_place(self, text_col: str) -> Column:
         """Name of the match that starts earliest, then is longest, then has the smallest place_id."""
-        if self.max_tokens == 0:
+        lookups = [self._lookup_sql(constant_map_sql(self.first_names, "string"), "ts", "i", n)
+                   for n in range(self.max_tokens, 0, -1)]
+        lookups = [x for x in lookups if x]
+        if not lookups:
             return F.lit(None).cast("string")
-        names = constant_map(self.first_names, "string")
-        lengths = list(range(self.max_tokens, 0, -1))
+        best = lookups[0] if len(lookups) == 1 else f"coalesce({', '.join(lookups)})"
+        body = f"get(filter(transform(ts, (t, i) -> {best}), x -> x IS NOT NULL), 0)"
+        return F.expr(f"get(transform(array({tokens_sql(text_col)}), ts -> {body}), 0)")
 
-        def best_at(ts: Column, i: Column) -> Column:
-            found = [self._run_lookup(names, "string", ts, i, n) for n in lengths]
-            return F.coalesce(*found) if len(found) > 1 else found[0]
-
-        def first(ts: Column) -> Column:
-            starts = F.transform(ts, lambda _t, i: best_at(ts, i))
-            return F.get(F.filter(starts, lambda x: x.isNotNull()), 0)
-        return bind(toks, first)
-
-    def all_places(self, toks: Column) -> Column:
+    def all_places(self, text_col: str) -> Column:
         """Distinct stored names of every place matched anywhere, sorted."""
-        if self.max_tokens == 0:
+        map_sql = constant_map_sql(self.all_names, "array<string>")
+        lookups = [self._lookup_sql(map_sql, "ts", "i", n) for n in range(1, self.max_tokens + 1)]
+        lookups = [f"coalesce({x}, CAST(array() AS array<string>))" for x in lookups if x]
+        if not lookups:
             return F.array().cast("array<string>")
-        names = constant_map(self.all_names, "array<string>")
-        lengths = list(range(1, self.max_tokens + 1))
+        at = lookups[0] if len(lookups) == 1 else f"concat({', '.join(lookups)})"
+        body = f"array_sort(array_distinct(flatten(transform(ts, (t, i) -> {at}))))"
+        return F.expr(f"get(transform(array({tokens_sql(text_col)}), ts -> {body}), 0)")
+
+
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def constant_map_sql(mapping: dict, value_type: str) -> str:
+    """SQL for a map literal that Catalyst folds once at planning time."""
+    return f"from_json({sql_string(json.dumps(mapping, ensure_ascii=False))}, 'map<string,{value_type}>')"
 
-        def all_at(ts: Column, i: Column) -> Column:
-            found = [F.coalesce(self._run_lookup(names, "array<string>", ts, i, n), F.array().cast("array<string>"))
-                     for n in lengths]
-            return F.concat(*found) if len(found) > 1 else found[0]
 
-        return bind(toks, lambda ts: F.array_sort(F.array_distinct(
-            F.flatten(F.transform(ts, lambda _t, i: all_at(ts, i))))))
+def tokens_sql(text_col: str) -> str:
+    """SQL for the word tokens of a column, as :func:`hazardlens.functions.text.word_tokens`."""
+    return f"filter(split(lower(`{text_col}`), '[^a-z0-9_]+'), w -> w != '')"
 
 
 def place_ancestry(place_names: DataFrame, checkpoint_every: int = 4) -> DataFrame:

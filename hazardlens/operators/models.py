@@ -54,4 +54,4 @@ class DictionaryExtractor:
     def extract(self, df: DataFrame, text_col: str = "text") -> DataFrame:
         toks = word_tokens(F.col(text_col))
         return (df.withColumn("DISASTER", F.coalesce(self.lexicon.first_hazard(toks), F.lit(NONE_TEXT)))
-                .withColumn("LOCATION", F.coalesce(self.gazetteer.first_place(toks), F.lit(NONE_TEXT))))
+                .withColumn("LOCATION", F.coalesce(self.gazetteer.first_place(text_col), F.lit(NONE_TEXT))))

@@ -47,7 +47,7 @@ def lexicon_logit_sql(weights: dict[str, float]) -> str:
 
 
 def classifier_pipeline(num_features: int = 1 << 14, reg_param: float = 0.01, elastic_net: float = 0.0,
-                        max_iter: int = 30, lexicon_weights: dict[str, float] | None = None) -> Pipeline:
+                        max_iter: int = 20, lexicon_weights: dict[str, float] | None = None) -> Pipeline:
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern="[^a-z0-9_]+", gaps=True,
                            toLowercase=True, minTokenLength=1)
     bigrams = NGram(n=2, inputCol="words", outputCol="bigrams")
@@ -87,7 +87,7 @@ def score_with_model(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def tune_by_cross_validation(rows: DataFrame, folds: int = 3, seed: int = 7,
-                             reg_params=(0.01, 0.1), feature_bits=(12, 14),
+                             reg_params=(0.01, 0.1), feature_bits=(14,),
                              lexicon_weights: dict[str, float] | None = None):
     """k-fold cross-validation over regularisation and feature-space size, by area under ROC."""
     data = rows.select(F.coalesce(F.col("text"), F.lit("")).alias("text"), F.col("label").cast("double"))

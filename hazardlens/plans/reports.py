@@ -114,7 +114,7 @@ def hazard_term_cooccurrence(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def multi_location_posts(posts: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """Posts naming two or more distinct gazetteer places, anywhere in the text."""
-    places = gazetteer.all_places(word_tokens(F.col("text")))
+    places = gazetteer.all_places("text")
     return (posts.select("id", places.alias("places"))
             .withColumn("n", F.size("places").cast("int"))
             .filter(F.col("n") >= 2))

@@ -241,23 +241,38 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.threshold_sweep(t.labeled_posts, Lexicon.from_table(t.hazard_terms))
 
 
+def _model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where this application keeps the classifier trained on a folder's hand labels."""
+    import hashlib
+    from hazardlens.session import checkpoint_root
+    digest = hashlib.sha1(f"{spark.sparkContext.applicationId}:{data_dir}".encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/disaster-classifier-{digest}"
+
+
 def train_disaster_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Held-out predictions of a classifier trained on the hand labels; the model is saved."""
     t = Tables(spark, data_dir)
     _, predictions = quality.train_disaster_classifier(
-        t.labeled_posts, model_path or scratch_path(spark, "disaster-classifier"), Lexicon.from_table(t.hazard_terms))
+        t.labeled_posts, model_path or _model_path(spark, data_dir), Lexicon.from_table(t.hazard_terms))
     return predictions
 
 
 def score_posts_trained(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Every kept message scored by the classifier trained on the hand labels."""
+    """Every kept message scored by the classifier trained on the hand labels.
+
+    Loads the model from ``model_path``, or the one this application trained
+    on the folder, training it first when there is none.
+    """
     from pyspark.ml import PipelineModel
+    from py4j.protocol import Py4JJavaError
     t = Tables(spark, data_dir)
-    if model_path:
-        model = PipelineModel.load(model_path)
-    else:
-        model, _ = quality.train_disaster_classifier(t.labeled_posts, scratch_path(spark, "disaster-classifier"),
-                                                     Lexicon.from_table(t.hazard_terms))
+    path = model_path or _model_path(spark, data_dir)
+    try:
+        model = PipelineModel.load(path)
+    except (Py4JJavaError, Exception):
+        if model_path:
+            raise
+        model, _ = quality.train_disaster_classifier(t.labeled_posts, path, Lexicon.from_table(t.hazard_terms))
     return quality.score_posts_trained(t.topic_messages, model)
 
 

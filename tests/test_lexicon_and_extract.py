@@ -60,13 +60,13 @@ def test_extractor_tie_breaks(spark):
         (2, "Old", "city", None, []),
         (3, "Liñheim", "city", None, ["Linheim"]),
         (4, "Liñheim", "city", None, []),
+        (5, "O'Hara \\ Bay", "city", None, []),
     ], "place_id long, name string, kind string, parent_id long, aliases array<string>")
     gaz = Gazetteer.from_table(places)
-    df = spark.createDataFrame([("flood in old town",), ("linheim and Liñheim",), ("nothing here",)], "text string")
-    from hazardlens.functions.text import word_tokens
-    got = [r.p for r in df.select(gaz.first_place(word_tokens(F.col("text"))).alias("p")).collect()]
-    assert got == ["Old Town", "Liñheim", None]
-    multi = [r.p for r in df.select(gaz.all_places(word_tokens(F.col("text"))).alias("p")).collect()]
+    df = spark.createDataFrame([("flood in old town",), ("linheim and Liñheim",), ("nothing here",), ("storm near o hara bay",)], "text string")
+    got = [r.p for r in df.select(gaz.first_place("text").alias("p")).collect()]
+    assert got == ["Old Town", "Liñheim", None, "O'Hara \\ Bay"]
+    multi = [r.p for r in df.select(gaz.all_places("text").alias("p")).collect()]
     assert multi[0] == ["Old", "Old Town"]
     assert multi[1] == ["Liñheim"]
 
