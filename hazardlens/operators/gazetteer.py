@@ -78,9 +78,15 @@ class Gazetteer:
         keys = self.keys_of_length(length)
         if not keys:
             return None
+        head = f"get({ts}, {i})"
+        if length == 1:
+            in_list = ", ".join(sql_string(k) for k in keys)
+            return f"CASE WHEN {head} IN ({in_list}) THEN try_element_at({map_sql}, {head}) END"
+        starts = ", ".join(sql_string(k) for k in sorted({k.split(" ", 1)[0] for k in keys}))
         run = f"array_join(slice({ts}, {i} + 1, {length}), ' ')"
         in_list = ", ".join(sql_string(k) for k in keys)
-        return (f"CASE WHEN {i} + {length} <= size({ts}) AND {run} IN ({in_list}) "
+        # The cheap test on the first token avoids building the run string at most positions.
+        return (f"CASE WHEN {head} IN ({starts}) AND {i} + {length} <= size({ts}) AND {run} IN ({in_list}) "
                 f"THEN try_element_at({map_sql}, {run}) END")
 
     def first_place(self, text_col: str) -> Column:

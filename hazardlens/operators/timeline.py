@@ -61,9 +61,9 @@ def event_sessions(results: DataFrame, gap_hours: float = 6.0) -> DataFrame:
             .select(F.col("LOCATION").alias("location"), F.col("DISASTER").alias("disaster"),
                     F.col(TS).alias("ts"), F.col("ID").alias("id"))
             .withColumn("hour", utc_hour(F.col("ts"))))
-    # One pass over the rows: both branches below reuse this aggregate's shuffle.
+    # One pass over the rows; the small aggregate feeds both branches below.
     per_id = rows.groupBy(*key, "hour", "id").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"),
-                                                 F.count(F.lit(1)).alias("n"))
+                                                 F.count(F.lit(1)).alias("n")).checkpoint()
     chunks = per_id.groupBy(*key, "hour").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"),
                                               F.sum("n").alias("n"))
     order = Window.partitionBy(*key).orderBy("hour")
