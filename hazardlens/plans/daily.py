@@ -31,13 +31,18 @@ def run_daily(spark: SparkSession, feed_pages: DataFrame, classifier: Classifier
     snapshot = page_posts(pages).select("page_id", "pos", "id", "text", "ingest_date", "fetched_at")
     write_daily_snapshot(snapshot, f"{root}/snapshot")
 
-    posts = spark.read.parquet(f"{root}/snapshot").filter(F.col("ingest_date") == day)
+    posts = _read_back(spark, f"{root}/snapshot", snapshot).filter(F.col("ingest_date") == day)
     messages = (encode_messages(posts)
                 .select(F.col("fetched_at").alias("timestamp"), "value", day.alias("publish_date")))
     overwrite_partitions(messages, f"{root}/topic", ["publish_date"])
 
-    published = spark.read.parquet(f"{root}/topic").filter(F.col("publish_date") == day)
-    results = detect_events(published.select("timestamp", "value"), classifier, extractor)
-    overwrite_partitions(results.withColumn("run_date", day), f"{root}/results", ["run_date"])
+    published = _read_back(spark, f"{root}/topic", messages).filter(F.col("publish_date") == day)
+    results = detect_events(published.select("timestamp", "value"), classifier, extractor).withColumn("run_date", day)
+    overwrite_partitions(results, f"{root}/results", ["run_date"])
 
-    return spark.read.parquet(f"{root}/results").filter(F.col("run_date") == day).drop("run_date")
+    return _read_back(spark, f"{root}/results", results).filter(F.col("run_date") == day).drop("run_date")
+
+
+def _read_back(spark: SparkSession, path: str, written: DataFrame) -> DataFrame:
+    """Read a stage's output with the schema it was written with, so an empty day reads as no rows."""
+    return spark.read.schema(written.schema).parquet(path)

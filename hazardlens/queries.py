@@ -452,11 +452,15 @@ def generate_replies(spark: SparkSession, data_dir: str, client_factory=None, co
 # -- end to end and streaming ------------------------------------------------------------
 
 def run_daily(spark: SparkSession, data_dir: str, run_date=None, root: str | None = None) -> DataFrame:
-    """Pages fetched on one date to snapshot, messages and results; defaults to the latest fetch day."""
+    """Pages fetched on one date to snapshot, messages and results.
+
+    Defaults to the latest UTC day with a usable page (status 200, non-empty markup).
+    """
     from hazardlens.functions.text import utc_date
     from hazardlens.plans.daily import run_daily as run_one_day
+    from hazardlens.sources.pages import usable_pages
     t = Tables(spark, data_dir)
-    day = run_date or t.feed_pages.agg(F.max(utc_date(F.col("fetched_at")))).first()[0]
+    day = run_date or usable_pages(t.feed_pages).agg(F.max(utc_date(F.col("fetched_at")))).first()[0]
     classifier, extractor = _models(t)
     return run_one_day(spark, t.feed_pages, classifier, extractor, day, root or scratch_path(spark, "daily"))
 
@@ -474,7 +478,8 @@ def detect_events_incremental(spark: SparkSession, data_dir: str, root: str | No
     root = root or scratch_path(spark, "detect-stream")
     classifier, extractor = _models(t)
     run(_topic_stream(spark, t), classifier, extractor, f"{root}/results", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/results")
+    schema = detect_plan.detect_events(t.topic_messages, classifier, extractor).schema
+    return spark.read.schema(schema).parquet(f"{root}/results")
 
 
 def stream_dedupe_within_watermark(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -483,7 +488,8 @@ def stream_dedupe_within_watermark(spark: SparkSession, data_dir: str, root: str
     t = Tables(spark, data_dir)
     root = root or scratch_path(spark, "dedupe-stream")
     run(_topic_stream(spark, t), f"{root}/posts", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/posts").select("partition", "offset", "id", "text", "timestamp")
+    schema = kept_posts(t.topic_messages).schema
+    return spark.read.schema(schema).parquet(f"{root}/posts").select("partition", "offset", "id", "text", "timestamp")
 
 
 def stream_hourly_hazard_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -517,4 +523,7 @@ def stream_posts(spark: SparkSession, data_dir: str, root: str | None = None) ->
     root = root or scratch_path(spark, "posts-stream")
     files = read_stream(spark, t.data_dir, file_glob="snapshot_files.parquet", schema=t.snapshot_files.schema)
     run(files.select("path", "content"), f"{root}/topic", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/topic").select("path", "record", "id", "text")
+    from hazardlens.sources.messages import encode_messages
+    from hazardlens.sources.snapshots import snapshot_records
+    schema = encode_messages(snapshot_records(t.snapshot_files.select("path", "content"))).schema
+    return spark.read.schema(schema).parquet(f"{root}/topic").select("path", "record", "id", "text")
