@@ -18,7 +18,7 @@ from hazardlens.functions.text import strip_ws, word_tokens
 from hazardlens.operators.lexicon import ModelLoadError
 
 # Largest name index shipped inside the plan as a constant map.
-MAX_INLINE_KEYS = 500_000
+MAX_INLINE_KEYS = 100_000
 
 
 def place_labels(place_names: DataFrame) -> DataFrame:
