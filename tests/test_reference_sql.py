@@ -9,6 +9,7 @@ from hazardlens import queries as Q
 from hazardlens.operators.classify import LOGITS_TO_PREDICTION_SQL
 from hazardlens.operators.dedupe import RESULTS_LATEST_PER_ID_SQL
 from hazardlens.operators.gazetteer import PLACE_ANCESTRY_SQL
+from hazardlens.plans.quality import EVALUATE_CLASSIFIER_SQL
 from hazardlens.plans.replies import REPLY_LATENCY_PERCENTILES_SQL
 from hazardlens.plans.reports import CONFIDENCE_HISTOGRAM_SQL, NORMALIZE_HAZARD_TYPES_SQL
 from hazardlens.sources.tables import TABLE_NAMES
@@ -20,6 +21,7 @@ CASES = [
     ("reply_latency_percentiles", REPLY_LATENCY_PERCENTILES_SQL),
     ("place_ancestry", PLACE_ANCESTRY_SQL),
     ("normalize_hazard_types", NORMALIZE_HAZARD_TYPES_SQL),
+    ("evaluate_classifier", EVALUATE_CLASSIFIER_SQL),
 ]
 
 
