@@ -58,31 +58,30 @@ def near_duplicate_pairs(posts: DataFrame, threshold: float = 0.8, k: int = 3) -
             .select("id_a", "id_b", (F.col("inter") / F.col("union")).cast("double").alias("jaccard")))
 
 
-def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
-                         max_iterations: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b") -> DataFrame:
     """(id, cluster_id, size): each node labelled with the smallest id of its component.
 
-    Minimum-label propagation over the undirected edges, one join and one
-    aggregation per round, until no label changes.  Labels are checkpointed
-    every round, so the lineage stays one round deep.
+    Every round points the neighbours of a node at the smallest of them, larger and smaller ones in turn, until all point
+    at their component's smallest node.  Distances shrink by a constant factor a round, so long chains take few rounds.
+    Minima are aggregated before the join, so a node with very many neighbours doesn't land in one task.
     """
-    both = (edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-            .unionByName(edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))))
-    both = both.checkpoint()
-    labels = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label")).withColumnRenamed("u", "id")
-    labels = labels.checkpoint()
-    for _ in range(max_iterations):
-        spread = (both.join(labels.withColumnRenamed("id", "v"), "v")
-                  .groupBy("u").agg(F.min("label").alias("nl")).withColumnRenamed("u", "id"))
-        updated = (labels.join(spread, "id", "left")
-                   .select("id", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                           (F.col("nl") < F.col("label")).alias("changed")))
-        updated = updated.checkpoint()
-        changed = updated.filter(F.col("changed")).limit(1).count()
-        labels = updated.select("id", "label")
-        if not changed:
+    ends = edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")).filter("u <> v").distinct()
+    links, seen = ends.checkpoint(), None
+    while True:
+        # Larger neighbours of each node move to the smallest neighbour, the node itself included.
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+        large = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        # Then each node and its smaller neighbours do.
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(least, "u").filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(least.select("u", F.col("m").alias("v"))).distinct())
+        links = small.checkpoint()
+        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == seen:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("cluster_id"), "size")
+        seen = now
+    labels = links.select(F.col("u").alias("id"), F.col("v").alias("cluster_id"))
+    labels = labels.unionByName(links.select(F.col("v").alias("id"), F.col("v").alias("cluster_id")).distinct())
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "cluster_id").select("id", "cluster_id", "size")
