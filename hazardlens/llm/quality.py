@@ -45,8 +45,8 @@ class Rule:
 
 # Bounds leave room for lists, code and short notes; what lies outside is markup debris, menus or generated filler.
 RULES = (
-    Rule("too_few_words", "n_words", least=10),
-    Rule("repeated_passages", "n_repeat_words", "n_words", most=0.2),
+    Rule("no_words", "n_words", least=1),
+    Rule("repeated_passages", "n_repeat_words", "n_words", most=0.5),
     Rule("word_length", "word_chars", "n_words", least=2, most=14),
     Rule("symbols", "n_symbols", "n_words", most=0.25),
     Rule("stop_words", "n_stop_words", "n_words", least=0.05, slack=1),
@@ -82,50 +82,48 @@ def repeated_words(words: Column, k: int = 5) -> Column:
     return bound(runs, count)
 
 
-def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns in ``keep`` and the text statistics that rules can name, one row per row of ``docs``."""
-    raw = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split("text", "\n", -1), lambda x: F.length(F.translate(x, SPACES, "")) > 0)
-    found = docs.select(*keep, raw.alias("text"), words_of(raw).alias("words"))
-    parts = found.select(*keep, "text", "words", lines.alias("lines"))
-    bare = F.lower(F.translate(F.col("text"), ".,;:!?\"'()", ""))
-    stop = F.filter(F.split(bare, "[" + SPACES + "]+"), lambda w: w.isin(STOP_WORDS))
-    return parts.select(
-        *keep,
-        F.size("words").cast("long").alias("n_words"),
-        F.length(F.translate("text", SPACES, "")).cast("long").alias("word_chars"),
-        (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-        F.size("lines").cast("long").alias("n_lines"),
-        F.size(stop).cast("long").alias("n_stop_words"),
-        (F.length("text") - F.length(F.translate("text", "!", ""))).cast("long").alias("n_exclamations"),
-    )
+def statistics(text: Column) -> Column:
+    """A struct of the text's statistics that rules can name.
 
+    Words and lines are bound inside the expression, so a filter that Spark moves to the scan splits the text only once.
+    """
+    def of(text: Column, words: Column, lines: Column) -> Column:
+        bare = F.lower(F.translate(text, ".,;:!?\"'()", ""))
+        return F.struct(*[c.cast("long").alias(name) for name, c in {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.translate(text, SPACES, "")),
+            "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_repeat_words": repeated_words(words),
+            "n_lines": F.size(lines),
+            "n_stop_words": F.size(F.filter(F.split(bare, "[" + SPACES + "]+"), lambda w: w.isin(STOP_WORDS))),
+            "n_exclamations": F.length(text) - F.length(F.translate(text, "!", "")),
+        }.items()])
+
+    lines = lambda t: F.filter(F.split(t, "\n", -1), lambda x: F.length(F.translate(x, SPACES, "")) > 0)
+    return bound(F.coalesce(text, F.lit("")), lambda t: bound(words_of(t), lambda w: bound(lines(t), lambda x: of(t, w, x))))
 
-def failed(rule: Rule) -> Column:
-    part, whole = F.col(rule.part), F.col(rule.whole) if rule.whole else F.lit(1)
-    tests = [part + rule.slack < F.lit(rule.least) * whole] if rule.least is not None else []
-    tests += [part - rule.slack > F.lit(rule.most) * whole] if rule.most is not None else []
-    return reduce(lambda a, b: a | b, tests, F.lit(False)) & (whole > 0)
 
+def failed_rules(found: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """The names of the rules that a text with these statistics breaks."""
+    def fails(rule: Rule) -> Column:
+        part, whole = found[rule.part], found[rule.whole] if rule.whole else F.lit(1)
+        tests = [part + rule.slack < F.lit(rule.least) * whole] if rule.least is not None else []
+        tests += [part - rule.slack > F.lit(rule.most) * whole] if rule.most is not None else []
+        return reduce(lambda a, b: a | b, tests, F.lit(False)) & (whole > 0)
 
-def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``measured`` with ``failed_rules``, the names of the rules that a document breaks, and ``kept``."""
-    broken = F.array_compact(F.array(*[F.when(failed(r), F.lit(r.name)) for r in rules]))
-    return measured.withColumn("failed_rules", broken).withColumn("kept", F.size("failed_rules") == 0)
+    return F.array_compact(F.array(*[F.when(fails(r), F.lit(r.name)) for r in rules]))
 
 
-def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The rows of ``docs`` that break no rule, with their own columns only."""
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    measured = measure(rows, "row.text", ("row",))
-    return judge(measured, rules).filter("kept").select("row.*")
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that break no rule."""
+    return docs.filter(bound(statistics(docs[text]), lambda found: F.size(failed_rules(found, rules)) == 0))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics and verdict for every document, with exact integer tests for the two base rules."""
-    judged = judge(measure(read(spark, folder, "documents")))
+    found = read(spark, folder, "documents").select("doc_id", statistics(F.col("text")).alias("found"))
+    judged = found.select("doc_id", "found.*", failed_rules(F.col("found")).alias("failed_rules"))
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         base.alias("base_failed"), (~base & F.col("kept")).alias("kept"), "failed_rules")
+                         base.alias("base_failed"), (~base & (F.size("failed_rules") == 0)).alias("kept"), "failed_rules")
