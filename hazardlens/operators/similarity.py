@@ -58,26 +58,34 @@ def near_duplicate_pairs(posts: DataFrame, threshold: float = 0.8, k: int = 3) -
             .select("id_a", "id_b", (F.col("inter") / F.col("union")).cast("double").alias("jaccard")))
 
 
-def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b") -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
+                         rows_per_task: int = 250_000) -> DataFrame:
     """(id, cluster_id, size): each node labelled with the smallest id of its component.
 
     Every round points the neighbours of a node at the smallest of them, larger and smaller ones in turn, until all point
     at their component's smallest node.  Distances shrink by a constant factor a round, so long chains take few rounds.
-    Minima are aggregated before the join, so a node with very many neighbours doesn't land in one task.
+    Minima are aggregated before the join, so a node with very many neighbours doesn't land in one task.  The number of
+    tasks follows the number of edges, whatever the session's shuffle partitions.
     """
-    ends = edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")).filter("u <> v").distinct()
-    links, seen = ends.checkpoint(), None
-    while True:
+    def mark(links: DataFrame) -> tuple:
+        return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+    links = (edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
+             .filter("u <> v").distinct().checkpoint())
+    seen = mark(links)
+    tasks = 1 + seen[0] // rows_per_task
+    while seen[0]:
         # Larger neighbours of each node move to the smallest neighbour, the node itself included.
-        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-        large = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).coalesce(tasks)
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).coalesce(tasks)
+        large = (both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .coalesce(tasks).distinct().coalesce(tasks))
         # Then each node and its smaller neighbours do.
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        least = large.groupBy("u").agg(F.min("v").alias("m")).coalesce(tasks)
         small = (large.join(least, "u").filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .unionByName(least.select("u", F.col("m").alias("v"))).distinct())
-        links = small.checkpoint()
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+                 .unionByName(least.select("u", F.col("m").alias("v"))))
+        links = small.coalesce(tasks).distinct().coalesce(tasks).checkpoint()
+        now = mark(links)
         if now == seen:
             break
         seen = now
