@@ -54,7 +54,7 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     empty = (at == len(shingles)) | (least >> np.uint64(56) != np.arange(REGISTERS, dtype=np.uint64))
     least = least & np.uint64((1 << 56) - 1)
     if empty.any():
-        least[empty] = [mix64(shingles ^ s).min() >> np.uint64(8) for s in _SEEDS[empty]]
+        least[empty] = mix64(shingles ^ _SEEDS[empty, None]).min(axis=1) >> np.uint64(8)
     part, size = np.frexp(least.astype(np.float64) + 1)
     return ((57 - size) << MANTISSA | ((part - 0.5) * (2 << MANTISSA)).astype(np.int64)).astype("<u2")
 
@@ -87,15 +87,18 @@ def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets joined by chains of pairs with at least ``percent`` of their union in common."""
+    """(first, other) links between each set and the first one that it is joined to.
+
+    Sets are joined by chains of pairs with at least ``percent`` of their union in common.
+    """
     sizes = np.array([len(s) for s in sets])
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
     own = np.split(codes, np.cumsum(sizes)[:-1])
     owner = np.repeat(np.arange(len(sets)), sizes)
     marked, left, links = np.zeros(codes.max() + 1, bool), np.ones(len(sets), bool), []
     while left.any():
-        reached = [int(left.argmax())]
-        left[reached[0]] = False
+        first = int(left.argmax())
+        left[first], reached = False, [first]
         while reached:
             node = reached.pop()
             if (~left[owner]).sum() * 4 > len(owner):
@@ -105,7 +108,7 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
             marked[own[node]] = False
             near = np.flatnonzero(left & (100 * common >= percent * (sizes + sizes[node] - common)))
             left[near] = False
-            links += [(node, int(i)) for i in near]
+            links += [(first, int(i)) for i in near]
             reached += near.tolist()
     return links
 
@@ -128,7 +131,7 @@ def _confirmed(nodes: DataFrame, texts: DataFrame, families: DataFrame, words: i
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for _, family in rows.groupby("family"):
+        for _, family in rows.sort_values("node").groupby("family"):
             ids = family["node"].to_numpy()
             links = spanning_links([shingle_set(t, words) for t in family["text"]], percent)
             found += [(ids[a], ids[b]) for a, b in links]
