@@ -32,10 +32,10 @@ from hazardlens.llm.wordhash import word_hashes
 
 CONTEXTS = 8
 END = np.uint64(0x5EED)
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 1_000_000
 STRENGTH = 1.0
-PASSES = 3
-BURN_IN, SAMPLES = 2, 3
+PASSES = 2
+BURN_IN, SAMPLES = 1, 2
 COUNTS = [f"n{u}" for u in range(CONTEXTS)]
 
 
@@ -133,7 +133,7 @@ class Franchise:
                 seated += step
                 done = seated >= n
                 if done.any():
-                    tables.ravel()[at[done]] = own[done]
+                    np.put(tables, at[done], own[done])
                     at, n, weight, seated, own = (x[~done] for x in (at, n, weight, seated, own))
             if sweep >= BURN_IN:
                 total += tables
@@ -231,10 +231,10 @@ def score(docs: DataFrame) -> DataFrame:
             part["score"] = logs[own, place % CONTEXTS]
             parts.append(merged([part]))
             size += len(parts[-1])
-            if size > 2_000_000:
+            if size > 1_000_000:
                 parts = [merged(parts)]
                 size = len(parts[0])
-                if size > 1_000_000:
+                if size > 500_000:
                     yield sent(parts[0])
                     parts, size = [], 0
         if parts:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hazardlens.llm.common import WORD, read
+from hazardlens.llm.common import WORD, read, stored
 
 BLOCK_DOCUMENTS = 512
 SHARD_BLOCKS = 64
@@ -82,17 +82,23 @@ def _fitting(rows: pd.DataFrame) -> pd.DataFrame:
                          "chosen": [rows["key"].to_numpy()[orders[best, :n]]]})
 
 
-def plan_mix(docs: DataFrame, weigh: Weigh = in_turn, share: float = 1.5, most: float = 2.0, seed: int = 7) -> DataFrame:
-    """(row, size, source_size, target, shards) for each row of ``docs``, which needs ``doc_id``, ``source``, ``text``.
+def sized(docs: DataFrame, keep: list[str], seed: int = 7) -> DataFrame:
+    """``row`` with the columns in ``keep``, and what planning needs: ``source``, ``size`` in words, and a hash ``key``."""
+    return docs.select(F.struct(*[docs[c] for c in keep]).alias("row"), docs["source"].alias("source"),
+                       word_count(docs["text"]).alias("size"),
+                       F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]).alias("key"))
 
+
+def plan_mix(documents: DataFrame, sizes_only: DataFrame, weigh: Weigh = in_turn, share: float = 1.5, most: float = 2.0,
+             seed: int = 7) -> DataFrame:
+    """(row, size, source_size, target, shards) for each of the ``sized`` documents.
+
+    ``sizes_only`` has the same documents' ``source``, ``size`` and ``key``, stored, as it is read several times.
     ``shards`` has the output shard of each copy that the mix takes; ``share`` is its size relative to all documents, and
     ``most`` the largest target relative to its source.
     """
-    spark = docs.sparkSession
-    sized = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["source"].alias("source"),
-                        word_count(docs["text"]).alias("size"),
-                        F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]).alias("key"))
-    totals = sized.groupBy("source").agg(F.count("*").alias("n"), F.sum("size").alias("words")).collect()
+    spark = documents.sparkSession
+    totals = sizes_only.groupBy("source").agg(F.count("*").alias("n"), F.sum("size").alias("words")).collect()
     totals.sort(key=lambda r: (r.source is None, (r.source or "").encode("utf-32-be")))
     sizes = [r.words for r in totals]
     targets = share_out(sizes, weigh([r.source for r in totals]), share * sum(sizes), most)
@@ -102,8 +108,9 @@ def plan_mix(docs: DataFrame, weigh: Weigh = in_turn, share: float = 1.5, most:
         [(i, r.source, r.words, t, b, p, t - p * r.words)
          for i, (r, t, b, p) in enumerate(zip(totals, targets, blocks, passes, strict=True))],
         "no int, of string, source_size long, target double, blocks long, passes int, rest double")
-    rows = (sized.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("of")))
-            .withColumn("block", F.pmod(F.col("key"), F.col("blocks"))))
+    in_blocks = lambda df: (df.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("of")))
+                            .withColumn("block", F.pmod(F.col("key"), F.col("blocks"))))
+    rows = in_blocks(sizes_only)
 
     # The blocks of the last pass, and what is lacking where one of them would be too much.
     sums = rows.groupBy("no", "block", "rest").agg(F.sum("size").alias("words"))
@@ -131,20 +138,22 @@ def plan_mix(docs: DataFrame, weigh: Weigh = in_turn, share: float = 1.5, most:
               .groupBy("no", "block").agg(F.sort_array(F.collect_list(F.struct("extra", "shard"))).alias("draws"))
               .join(chosen, ["no", "block"], "left"))
     taken = F.filter("draws", lambda d: ~d["extra"] | F.col("chosen").isNull() | F.array_contains("chosen", F.col("key")))
-    return (rows.join(placed, ["no", "block"], "left")
+    return (in_blocks(documents).join(placed, ["no", "block"], "left")
             .select("row", "size", "source_size", "target",
                     F.coalesce(F.transform(taken, lambda d: d["shard"]), F.array().cast("array<bigint>")).alias("shards")))
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed documents with the columns of ``docs``, a row for each copy taken, shuffled within their shards."""
-    planned = plan_mix(docs, **options).select("row", F.posexplode("shards").alias("copy", "shard"))
-    ordered = planned.withColumn("place", F.xxhash64("shard", "copy", "row.doc_id", "row.text"))
+    rows = sized(docs, docs.columns)
+    planned = plan_mix(rows, stored(rows.drop("row"), "sizes"), **options)
+    drawn = planned.select("row", F.posexplode("shards").alias("copy", "shard"))
+    ordered = drawn.withColumn("place", F.xxhash64("shard", "copy", "row.doc_id", "row.text"))
     return ordered.repartition("shard").sortWithinPartitions("shard", "place").select("row.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix takes, beside its source's size and target."""
-    docs = read(spark, folder, "documents").select("doc_id", "source", "text")
-    return plan_mix(docs).select("row.doc_id", "size", "source_size", "target",
-                                 (F.size("shards") * F.col("size")).alias("taken"), "shards")
+    rows = stored(sized(read(spark, folder, "documents"), ["doc_id"]), "sizes")
+    return plan_mix(rows, rows.drop("row")).select("row.doc_id", "size", "source_size", "target",
+                                                   (F.size("shards") * F.col("size")).alias("taken"), "shards")

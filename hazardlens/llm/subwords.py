@@ -15,7 +15,9 @@ from tokenizers import Tokenizer
 
 # White space as Unicode has it; Python's \s also has the four separators from 1C to 1F.
 PARTS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-CACHED = 1 << 18
+CACHED = 1 << 19
+# A word of Latin letters and what may follow it: at most two pre-tokens, which need no normalizer.
+PLAIN = re.compile(r"([ \n]?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -33,14 +35,37 @@ def whole_tokens(definition: str) -> frozenset[str]:
     return frozenset(t for i, t, e in zip(ids, texts, found, strict=True) if e.ids == [i] and len(PARTS.findall(t)) == 1)
 
 
+def _byte_letters() -> list[str]:
+    """The letter that byte-level vocabularies write for each byte: itself if printable, else the next from U+0100."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return [chr(b) if b in printable else chr(0x100 + others.index(b)) for b in range(256)]
+
+
 class Subwords:
-    """Encodes texts part by part."""
+    """Encodes texts part by part with a byte-level tokenizer.
+
+    Rare words make up most distinct parts, so plain ones go straight to the tokenizer's merges.
+    """
 
     def __init__(self, definition: str, whole: frozenset[str] = frozenset()):
         tokenizer, self.whole = Tokenizer.from_str(definition), whole
-        ids = lambda part: tokenizer.encode(part, add_special_tokens=False).ids
-        self._count = lru_cache(CACHED)(lambda part: len(ids(part)))
-        self._ids = lru_cache(CACHED)(lambda part: np.array(ids(part), "<u4").tobytes())
+        # With a normalizer, white space is dropped and case ignored; without, a single space belongs to its word.
+        folds, model, letters = tokenizer.normalizer is not None, tokenizer.model, _byte_letters()
+        packed = lambda ids: np.array(ids, "<u4").tobytes()
+        library = lru_cache(1 << 12)(lambda part: packed(tokenizer.encode(part, add_special_tokens=False).ids))
+        merged = lru_cache(CACHED // 2)(
+            lambda word: packed([t.id for t in model.tokenize("".join([letters[b] for b in word.encode()]))]))
+
+        def encode(part: str) -> bytes:
+            plain = PLAIN.fullmatch(part)
+            if not plain or plain[1] == "\n" and not folds:
+                return packed(tokenizer.encode(part, add_special_tokens=False).ids)
+            word = merged(plain[2].lower() if folds else plain[1] + plain[2])
+            return word + library(plain[3]) if plain[3] else word
+
+        self._ids = lru_cache(CACHED)(encode)
+        self._count = lru_cache(CACHED)(lambda part: len(encode(part)) // 4)
 
     def count(self, text: str) -> int:
         """The number of tokens; parts known to be whole tokens count one each, only the others are merged."""
