@@ -51,7 +51,8 @@ class Subwords:
     def __init__(self, definition: str, whole: frozenset[str] = frozenset()):
         tokenizer, self.whole = Tokenizer.from_str(definition), whole
         # With a normalizer, white space is dropped and case ignored; without, a single space belongs to its word.
-        folds, model, letters = tokenizer.normalizer is not None, tokenizer.model, _byte_letters()
+        self.folds = folds = tokenizer.normalizer is not None
+        model, letters = tokenizer.model, _byte_letters()
         packed = lambda ids: np.array(ids, "<u4").tobytes()
         library = lru_cache(1 << 12)(lambda part: packed(tokenizer.encode(part, add_special_tokens=False).ids))
         merged = lru_cache(CACHED // 2)(
@@ -75,4 +76,6 @@ class Subwords:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        return b"".join(map(self._ids, PARTS.findall(text)))
+        # str.split is faster; it differs in the four separators alone.
+        splits = self.folds and not any(c in text for c in "\x1c\x1d\x1e\x1f")
+        return b"".join(map(self._ids, text.split() if splits else PARTS.findall(text)))
