@@ -80,7 +80,7 @@ def train(labelled: DataFrame, features: int = 1 << 14) -> Transformer | str:
             return seen[0] if seen else "allow"
         return Pipeline(stages=[
             HashingTF(inputCol="grams", outputCol="features", numFeatures=features, binary=True),
-            LogisticRegression(maxIter=25, regParam=0.01, threshold=0.7, predictionCol="blocked"),
+            LogisticRegression(maxIter=25, regParam=0.01, threshold=0.85, predictionCol="blocked"),
         ]).fit(rows)
     finally:
         rows.unpersist()
@@ -89,7 +89,7 @@ def train(labelled: DataFrame, features: int = 1 << 14) -> Transformer | str:
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """A small table of made addresses (``url``, ``verdict``).
 
-    Both kinds come alone and joined in pairs, in the same frames of subdomain, ending and path, so that only the names
+    Both kinds come alone and joined in pairs, in all the same frames of subdomain, ending and path, so that only the names
     differ.  Ordinary sites also have invented names, blends of two words.
     """
     frames = [(sub, end, path) for sub, path in (("", "/en/1"), ("www.", "/de/2.html"), ("blog.", "/fr/3/"), ("m.", "/"))
@@ -101,7 +101,7 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
     for step in (3, 5, 11, 13):
         names["allow"] += [a[:3] + b[1:] for a, b in zip(ALLOWED_WORDS, ALLOWED_WORDS[step:] + ALLOWED_WORDS[:step])]
     rows = [(f"https://{sub}{name}.example.{end}{path}", verdict) for verdict, many in names.items()
-            for i, name in enumerate(many) for sub, end, path in (frames[i % 12], frames[(5 * i + 7) % 12])]
+            for name in many for sub, end, path in frames]
     return spark.range(1).select(F.explode(F.split(F.lit(" ".join(map("|".join, rows))), " ")).alias("row")).select(
         F.split_part("row", F.lit("|"), F.lit(1)).alias("url"), F.split_part("row", F.lit("|"), F.lit(2)).alias("verdict"))
 
