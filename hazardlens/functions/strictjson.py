@@ -10,13 +10,17 @@ parse failure gives ``None`` for both; a valid non-object gives NULL for both.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-FENCE = "```"
+# A fenced block, whose opening may name its language.
+FENCED = re.compile(r"```(?:json)?(?P<body>.*?)(?:```|\Z)", re.DOTALL)
+# Half of a character outside the basic plane; such text can't be written as UTF-8.
+HALF = re.compile("[\ud800-\udfff]")
 NONE_TEXT = "None"
 REPLY_SCHEMA = T.StructType([
     T.StructField("location", T.StringType()),
@@ -29,23 +33,19 @@ def _reject_constant(name: str):
     raise ValueError(f"non-standard JSON constant {name}")
 
 
-def unwrap_reply(text: str) -> str:
-    """Strip outer white space and keep the first fenced block, minus a lower-case json tag."""
-    text = text.strip()
-    if FENCE in text:
-        text = text.split(FENCE)[1]
-        if text.startswith("json"):
-            text = text[4:]
-    return text
+def json_part(reply: str) -> str:
+    """What a reply holds between its first two fences, or after an unclosed one; all of it when it has none."""
+    reply = reply.strip()
+    fenced = FENCED.search(reply)
+    return fenced["body"] if fenced else reply
 
 
 def _field(obj: dict, key: str):
     if key not in obj or obj[key] is None:
         return None
     value = obj[key]
-    if isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return HALF.sub("\N{REPLACEMENT CHARACTER}", text)
 
 
 def parse_reply(status, response) -> tuple[str | None, str | None, bool]:
@@ -53,7 +53,7 @@ def parse_reply(status, response) -> tuple[str | None, str | None, bool]:
     if status is None or pd.isna(status) or int(status) != 200 or response is None:
         return NONE_TEXT, NONE_TEXT, False
     try:
-        value = json.loads(unwrap_reply(response), parse_constant=_reject_constant)
+        value = json.loads(json_part(response), parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return NONE_TEXT, NONE_TEXT, False
     if not isinstance(value, dict):

@@ -119,23 +119,6 @@ class BatchModelClassifier:
         return prepared.mapInPandas(score, schema).drop(blank_col)
 
 
-class LexiconLogits:
-    """Loader for the weighted lexicon as a batch model: logits [0, z] per text."""
-
-    def __init__(self, weights: dict[str, float]):
-        self.weights = weights
-
-    def __call__(self) -> LogitsModel:
-        import re
-        split = re.compile("[^a-z0-9_]+")
-        weights = self.weights
-
-        def model(texts: list[str]) -> np.ndarray:
-            z = [-1.0 + sum(weights.get(t, 0.0) for t in split.split(text.lower()) if t) for text in texts]
-            return np.column_stack([np.zeros(len(z)), np.asarray(z, dtype=np.float64)])
-        return model
-
-
 class OnnxTextClassifier:
     """Loader for a fine-tuned two-label transformer exported to ONNX.
 

@@ -13,7 +13,7 @@ import time
 import urllib.error
 import urllib.request
 from concurrent.futures import ThreadPoolExecutor
-from typing import Callable, Iterator, Protocol
+from typing import Callable, Iterator, Protocol, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -22,31 +22,12 @@ from pyspark.sql import types as T
 
 from hazardlens.functions.strictjson import NONE_TEXT, parse_replies
 
-# The instruction sent with every post; the post text goes between the quotes.
-PROMPT_PREFIX = (
-    "Read the social-media post below and report the real-world event it describes.\n"
-    "- location: where it happened, as specific as the post allows; when only a state or province "
-    "is named, also give its country.\n"
-    "- disaster: the kind of event, for example flood, earthquake, landslide, drought, storm, "
-    "wildfire or traffic accident.\n"
-    'Use "None" for anything the post does not say.\n\n'
-    'Post: "'
-)
-PROMPT_SUFFIX = (
-    '"\n\nAnswer with one JSON object and nothing else, exactly like '
-    '{"location": "...", "disaster": "..."}'
-)
-
-
-def build_prompt(text: Column) -> Column:
-    return F.concat(F.lit(PROMPT_PREFIX), text, F.lit(PROMPT_SUFFIX))
-
-
-def sentence_of(prompt: str) -> str:
-    """The post text inside a prompt built by :func:`build_prompt`."""
-    if prompt.startswith(PROMPT_PREFIX) and prompt.endswith(PROMPT_SUFFIX):
-        return prompt[len(PROMPT_PREFIX):len(prompt) - len(PROMPT_SUFFIX)]
-    return prompt
+def build_prompt(text: Column, hazards: Sequence[str]) -> Column:
+    """A request to label one post with a hazard from the lexicon and a place that the gazetteer can look up."""
+    task = {"task": "label_post", "hazard_choices": [*sorted(hazards), NONE_TEXT],
+            "place": f"one place name as a gazetteer lists it, or {NONE_TEXT}",
+            "reply": "a JSON object with the string fields disaster and location"}
+    return F.concat(F.lit(json.dumps(task, ensure_ascii=False) + "\n"), F.to_json(F.struct(text.alias("post"))))
 
 
 class ReplyClient(Protocol):
@@ -77,31 +58,8 @@ class HttpReplyClient:
             return None, None
 
 
-class DictionaryReplyClient:
-    """Offline extractor that answers like a language model, from the lexicon and gazetteer.
-
-    It needs no service, so the extraction job can run anywhere; its
-    answers equal the dictionary extractor's.
-    """
-
-    def __init__(self, hazards: dict[str, str], places: dict[str, str], max_tokens: int):
-        self.hazards, self.places, self.max_tokens = hazards, places, max_tokens
-
-    def __call__(self, prompt: str) -> tuple[int | None, str | None]:
-        import re
-        toks = [t for t in re.split("[^a-z0-9_]+", sentence_of(prompt).lower()) if t]
-        disaster = next((self.hazards[t] for t in toks if t in self.hazards), NONE_TEXT)
-        location = NONE_TEXT
-        for i in range(len(toks)):
-            hit = next((self.places[k] for n in range(self.max_tokens, 0, -1) if i + n <= len(toks)
-                        for k in [" ".join(toks[i:i + n])] if k in self.places), None)
-            if hit is not None:
-                location = hit
-                break
-        return 200, json.dumps({"location": location, "disaster": disaster}, ensure_ascii=False)
-
-
-def generate_replies(df: DataFrame, client_factory: Callable[[], ReplyClient], *, text_col: str = "text",
+def generate_replies(df: DataFrame, client_factory: Callable[[], ReplyClient],
+                     hazards: Sequence[str], *, text_col: str = "text",
                      concurrency: int = 4) -> DataFrame:
     """Add ``status_code``, ``response`` and ``latency_ms`` from one extractor call per row.
 
@@ -109,7 +67,7 @@ def generate_replies(df: DataFrame, client_factory: Callable[[], ReplyClient], *
     load on the service is (tasks running) x ``concurrency``.
     """
     prompt_col = "_prompt"
-    prepared = df.withColumn(prompt_col, build_prompt(F.col(text_col)))
+    prepared = df.withColumn(prompt_col, build_prompt(F.col(text_col), hazards))
     schema = T.StructType(prepared.schema.fields + [
         T.StructField("status_code", T.IntegerType()), T.StructField("response", T.StringType()),
         T.StructField("latency_ms", T.IntegerType())])

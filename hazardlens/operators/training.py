@@ -22,9 +22,9 @@ from hazardlens.functions.text import is_blank
 
 
 def training_rows(labeled_posts: DataFrame) -> DataFrame:
-    """Labelled rows with a label, identical repeated rows once."""
-    return (labeled_posts.filter(F.col("label").isNotNull())
-            .select("post_id", "text", F.col("label").cast("int").alias("label")).distinct())
+    """Labelled rows with a label, identical repeated rows once; a post labelled twice is two rows."""
+    return (labeled_posts.filter(F.col("label").isNotNull()).distinct()
+            .select("post_id", "text", F.col("label").cast("int").alias("label")))
 
 
 def held_out(rows: DataFrame) -> DataFrame:

@@ -70,14 +70,14 @@ def tune_classifier_cv(labeled_posts: DataFrame, spark, folds: int = 3, lexicon:
 def _evaluate_classifier_sql() -> str:
     from hazardlens.plans.reports import _WS_SQL
     return f"""
-WITH r AS (SELECT DISTINCT post_id, text, label FROM labeled_posts WHERE label IS NOT NULL),
-t AS (SELECT r.post_id, r.text, r.label, u.tok
+WITH r AS (SELECT row_number() OVER () AS n, * FROM (SELECT DISTINCT * FROM labeled_posts WHERE label IS NOT NULL)),
+t AS (SELECT r.n, u.tok
       FROM r, unnest(regexp_split_to_array(lower(r.text), '[^a-z0-9_]+')) AS u(tok)),
-s AS (SELECT post_id, text, label, sum(h.weight) AS w
+s AS (SELECT n, sum(h.weight) AS w
       FROM t JOIN hazard_terms h ON h.term = t.tok
-      GROUP BY post_id, text, label),
+      GROUP BY n),
 z AS (SELECT r.label, r.text, -1 + coalesce(s.w, 0) AS z
-      FROM r LEFT JOIN s ON s.post_id = r.post_id AND s.text = r.text AND s.label = r.label)
+      FROM r LEFT JOIN s ON s.n = r.n)
 SELECT label, CASE WHEN trim(text, {_WS_SQL}) <> '' AND z > 0 THEN 1 ELSE 0 END AS prediction, count(*) AS posts
 FROM z
 GROUP BY ALL

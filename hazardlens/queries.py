@@ -408,47 +408,6 @@ def unknown_token_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("rate", F.when(F.col("pieces") > 0, F.col("unknown") / F.col("pieces")))
 
 
-# -- model-backed stages -------------------------------------------------------------------
-
-def classify_text(spark: SparkSession, data_dir: str, loader=None, model_key: str | None = None) -> DataFrame:
-    """Batched model inference over every kept message, the model loaded once per worker.
-
-    ``loader`` builds the supplied fine-tuned classifier inside each worker
-    (see :class:`hazardlens.operators.classify.OnnxTextClassifier`); without
-    one, the weighted lexicon runs as the batch model.
-    """
-    from hazardlens.operators.classify import BatchModelClassifier, LexiconLogits
-    t = Tables(spark, data_dir)
-    if loader is None:
-        lexicon = Lexicon.from_table(t.hazard_terms)
-        loader, model_key = LexiconLogits(lexicon.weights), "lexicon"
-    clf = BatchModelClassifier(loader, model_key or "classifier")
-    scored = clf.classify(kept_posts(t.topic_messages).select("partition", "offset", "id", "text"))
-    return scored.select("partition", "offset", "id", "prediction", "confidence", "model_error")
-
-
-def generate_replies(spark: SparkSession, data_dir: str, client_factory=None, concurrency: int = 4) -> DataFrame:
-    """One extractor request per positive message, with status, raw reply and latency.
-
-    ``client_factory`` builds the client inside each task (for a served
-    model, :class:`hazardlens.operators.replies.HttpReplyClient`); without
-    one, the offline dictionary client answers.
-    """
-    from hazardlens.operators.replies import DictionaryReplyClient, generate_replies as call_model
-    t = Tables(spark, data_dir)
-    classifier, _ = _models(t)
-    if client_factory is None:
-        lexicon, gazetteer = Lexicon.from_table(t.hazard_terms), Gazetteer.from_table(t.place_names)
-        client = DictionaryReplyClient(lexicon.hazards, gazetteer.first_names, gazetteer.max_tokens)
-
-        def client_factory():
-            return client
-    positives = detect_plan.classify_positives(kept_posts(t.topic_messages), classifier)
-    replies_df = call_model(positives.select("partition", "offset", "id", "text"), client_factory,
-                            concurrency=concurrency)
-    return replies_df.select("partition", "offset", "id", "status_code", "response", "latency_ms")
-
-
 # -- end to end and streaming ------------------------------------------------------------
 
 def run_daily(spark: SparkSession, data_dir: str, run_date=None, root: str | None = None) -> DataFrame:
@@ -467,8 +426,7 @@ def run_daily(spark: SparkSession, data_dir: str, run_date=None, root: str | Non
 
 def _topic_stream(spark: SparkSession, t: Tables):
     from hazardlens.streaming.jobs import read_stream
-    return read_stream(spark, t.data_dir, file_glob="topic_messages.parquet",
-                       schema=t.topic_messages.schema)
+    return read_stream(spark, t.path("topic_messages"), schema=t.topic_messages.schema)
 
 
 def detect_events_incremental(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -521,7 +479,7 @@ def stream_posts(spark: SparkSession, data_dir: str, root: str | None = None) ->
     from hazardlens.streaming.jobs import read_stream, stream_posts as run
     t = Tables(spark, data_dir)
     root = root or scratch_path(spark, "posts-stream")
-    files = read_stream(spark, t.data_dir, file_glob="snapshot_files.parquet", schema=t.snapshot_files.schema)
+    files = read_stream(spark, t.path("snapshot_files"), schema=t.snapshot_files.schema)
     run(files.select("path", "content"), f"{root}/topic", f"{root}/checkpoint")
     from hazardlens.sources.messages import encode_messages
     from hazardlens.sources.snapshots import snapshot_records

@@ -61,3 +61,7 @@ def test_logits_cases(spark):
     got = [(r.prediction, r.confidence) for r in logits_to_prediction(df).collect()]
     assert got == [(1, 0.8808), (0, 0.8808), (0, 0.5), (1, 1.0), (0, 0.0), (0, 0.0), (0, 0.0), (0, 0.0)]
     assert all(not math.isnan(c) for _p, c in got)
+
+
+def test_half_an_escaped_emoji_is_replaced():
+    assert parse_reply(200, '{"location": "Old \\ud83d Town", "disaster": ["\\ud83d"]}') == ("Old � Town", '["�"]', True)
