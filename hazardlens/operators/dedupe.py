@@ -1,9 +1,9 @@
 """Keep-one-row-per-key operators, written as partial aggregations.
 
-Choosing one row per key with ``min(struct(order..., payload...))`` runs as a
-hash aggregate with a map-side partial step, so a hot key (a pinned post can
-carry a tenth of all messages) is reduced inside every task before the
-shuffle instead of landing whole on one reducer, as a window would.
+``min(struct(order..., payload...))`` has a map-side partial step, so a hot
+key (a pinned post can carry a tenth of all messages) is reduced inside every
+task before the shuffle instead of landing whole on one reducer, as a window
+would.
 """
 
 from __future__ import annotations
@@ -14,25 +14,23 @@ from pyspark.sql import functions as F
 RESULT_COLUMNS = ["ID", "TWEET", "DISASTER", "LOCATION", "CONFIDENCE", "PROCESSING_TIMESTAMP"]
 
 
-def earliest_per_id(posts: DataFrame, id_col: str = "id", count_col: str | None = None) -> DataFrame:
-    """One row per non-NULL id: the earliest (timestamp, partition, offset).
+def earliest_per_id(posts: DataFrame, count_col: str | None = None, per: tuple[str, ...] = ()) -> DataFrame:
+    """One row per non-NULL id (and ``per`` columns): the earliest (timestamp, partition, offset).
 
-    Rows with a NULL id are never merged and pass through unchanged.  When
-    ``count_col`` is given it holds the number of rows behind each output row.
+    Messages with a NULL id are never merged: their own key stands in for the
+    id, in the same grouping.  When ``count_col`` is given it holds the number
+    of rows behind each output row.
     """
     order = ["timestamp", "partition", "offset"]
-    payload = [c for c in posts.columns if c not in order and c != id_col]
-    with_id = posts.filter(F.col(id_col).isNotNull())
+    keys = ["id", *per]
+    payload = [c for c in posts.columns if c not in order and c not in keys]
+    message = F.struct(*[c for c in ("topic", *order) if c in posts.columns])
     aggs = [F.min(F.struct(*order, *payload)).alias("_first")]
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
-    chosen = with_id.groupBy(id_col).agg(*aggs)
-    cols = [F.col(f"_first.{c}").alias(c) for c in order + payload]
-    chosen = chosen.select(id_col, *cols, *([count_col] if count_col else []))
-    nulls = posts.filter(F.col(id_col).isNull())
-    if count_col:
-        nulls = nulls.withColumn(count_col, F.lit(1).cast("bigint"))
-    return chosen.unionByName(nulls.select(*chosen.columns))
+    chosen = posts.groupBy(*keys, F.when(F.col("id").isNull(), message).alias("_message")).agg(*aggs)
+    return chosen.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order + payload],
+                         *([count_col] if count_col else []))
 
 
 def latest_result_per_id(results: DataFrame, copies_col: str | None = None) -> DataFrame:

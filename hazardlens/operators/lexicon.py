@@ -87,7 +87,8 @@ class Lexicon:
         """
         blank = is_blank(F.col(text_col))
         z = F.when(~blank, self.logit(word_tokens(F.col(text_col))))
-        return (df.withColumn("z", z)
+        # From a generator, so that a filter on the class doesn't have Spark score the text again.
+        return (df.select("*", F.inline(F.array(F.struct(z.alias("z")))))
                 .withColumn("prediction", F.when(F.col("z") > 0, 1).otherwise(0))
                 .withColumn("confidence", F.when(F.col("z").isNull(), F.lit(0.0))
                             .otherwise(sigmoid_abs_confidence(F.col("z")))))

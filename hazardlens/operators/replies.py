@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from hazardlens.functions.strictjson import NONE_TEXT, parse_replies
 
+
 def build_prompt(text: Column, hazards: Sequence[str]) -> Column:
     """A request to label one post with a hazard from the lexicon and a place that the gazetteer can look up."""
     task = {"task": "label_post", "hazard_choices": [*sorted(hazards), NONE_TEXT],
@@ -107,11 +108,12 @@ def parse_reply_columns(df: DataFrame, status_col: str = "status_code", response
 class ModelExtractor:
     """Extractor stage that asks a language model and parses its replies strictly."""
 
-    def __init__(self, client_factory: Callable[[], ReplyClient], concurrency: int = 4):
-        self.client_factory, self.concurrency = client_factory, concurrency
+    def __init__(self, client_factory: Callable[[], ReplyClient], hazards: Sequence[str], concurrency: int = 4):
+        self.client_factory, self.hazards, self.concurrency = client_factory, hazards, concurrency
 
     def extract(self, df: DataFrame, text_col: str = "text") -> DataFrame:
-        replies = generate_replies(df, self.client_factory, text_col=text_col, concurrency=self.concurrency)
+        replies = generate_replies(df, self.client_factory, self.hazards, text_col=text_col,
+                                   concurrency=self.concurrency)
         parsed = parse_reply_columns(replies)
-        return (parsed.withColumn("DISASTER", F.col("disaster")).withColumn("LOCATION", F.col("location"))
-                .drop("status_code", "response", "latency_ms", "location", "disaster", "parsed"))
+        return (parsed.withColumnsRenamed({"disaster": "DISASTER", "location": "LOCATION"})
+                .drop("status_code", "response", "latency_ms", "parsed"))

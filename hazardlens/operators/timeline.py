@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlens.functions.text import MICROS_PER_HOUR, utc_date, utc_hour
+from hazardlens.operators.gazetteer import place_ancestry
 
 TS = "PROCESSING_TIMESTAMP"
 
@@ -57,9 +58,10 @@ def event_sessions(results: DataFrame, gap_hours: float = 6.0) -> DataFrame:
         raise ValueError("gap_hours below one hour needs a finer chunk than an hour")
     gap = int(gap_hours * MICROS_PER_HOUR)
     key = ["location", "disaster"]
-    rows = (results.filter(F.col("LOCATION") != "None")
-            .select(F.col("LOCATION").alias("location"), F.col("DISASTER").alias("disaster"),
-                    F.col(TS).alias("ts"), F.col("ID").alias("id"))
+    report = F.struct(F.col("LOCATION").alias("location"), F.col("DISASTER").alias("disaster"),
+                      F.col(TS).alias("ts"), F.col("ID").alias("id"))
+    # Filtered inside a generator: Spark would copy the search for places into a plain filter and run it twice.
+    rows = (results.select(F.inline(F.filter(F.array(report), lambda r: r["location"] != "None")))
             .withColumn("hour", utc_hour(F.col("ts"))))
     # One pass over the rows; the small aggregate feeds both branches below.
     per_id = rows.groupBy(*key, "hour", "id").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"),
@@ -83,6 +85,33 @@ def event_sessions(results: DataFrame, gap_hours: float = 6.0) -> DataFrame:
                     F.coalesce(F.col("distinct_ids"), F.lit(0)).cast("bigint").alias("distinct_ids")))
 
 
+def country_episodes(episodes: DataFrame, place_names: DataFrame, gap_hours: float = 6.0) -> DataFrame:
+    """Episodes of single places joined to episodes of their country, to see disasters that strike several places.
+
+    An episode continues the country's current one when it starts at most
+    ``gap_hours`` after the latest end so far.  A name shared by several
+    places means the one with the smallest id; places outside any country are
+    left out.
+    """
+    named = place_names.select("place_id", "name")
+    homes = (named.join(place_ancestry(place_names).select("place_id", "country_id"), "place_id")
+             .groupBy(F.col("name").alias("location")).agg(F.min(F.struct("place_id", "country_id")).alias("home"))
+             .select("location", "home.country_id").filter(F.col("country_id").isNotNull()))
+    countries = named.select(F.col("place_id").alias("country_id"), F.col("name").alias("country"))
+    key = ["country_id", "disaster"]
+    order = Window.partitionBy(*key).orderBy("start", "end", "location")
+    latest = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.unix_micros("start") - F.unix_micros(latest)
+    opened = (episodes.join(homes, "location")
+              .withColumn("opens", F.when(latest.isNull() | (gap > int(gap_hours * MICROS_PER_HOUR)), F.col("start"))))
+    merged = (opened.withColumn("episode", F.max("opens").over(order))
+              .groupBy(*key, "episode")
+              .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.count_distinct("location").alias("places"),
+                   F.count(F.lit(1)).alias("episodes"), F.sum("reports").alias("reports")))
+    return merged.join(countries, "country_id").select("country_id", "country", "disaster", "start", "end", "places",
+                                                       "episodes", "reports")
+
+
 def sliding_surge_alerts(results: DataFrame, width_hours: int = 6, lag_hours: int = 24,
                          min_reports: int = 10, factor: float = 3.0) -> DataFrame:
     """Six-hour windows whose reports reach ``factor`` times the same window a day earlier.

@@ -1,10 +1,8 @@
 """Training, scoring and tuning a disaster classifier on hand labels with Spark MLlib.
 
-Features are word unigrams and bigrams (tokens as the lexicon sees them),
-hashed and IDF-weighted, plus the weighted-lexicon logit of the text when a
-lexicon is given (computed by a SQL stage inside the pipeline, so a saved
-model carries its lexicon); the model is a logistic regression.  Fitting,
-cross-validation and scoring are all distributed MLlib stages.
+Features are the words of a text (tokens as the lexicon sees them), hashed,
+each counted once; the model is a logistic regression on the text alone.
+Fitting, cross-validation and scoring are all distributed MLlib stages.
 """
 
 from __future__ import annotations
@@ -12,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
@@ -36,40 +34,23 @@ def train_split(rows: DataFrame) -> DataFrame:
     return rows.filter(~F.col("post_id").rlike("[0-9]$"))
 
 
-def lexicon_logit_sql(weights: dict[str, float]) -> str:
-    """SQL expression for z = -1 + the weight of every token occurrence that is a term."""
-    def quote(t: str) -> str:
-        return "'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    entries = ", ".join(f"{quote(t)}, CAST({w!r} AS DOUBLE)" for t, w in sorted(weights.items()))
-    tokens = "filter(split(lower(text), '[^a-z0-9_]+'), t -> t != '')"
-    return (f"aggregate({tokens}, CAST(-1 AS DOUBLE), "
-            f"(acc, t) -> acc + coalesce(try_element_at(map({entries}), t), CAST(0 AS DOUBLE)))")
-
-
-def classifier_pipeline(num_features: int = 1 << 14, reg_param: float = 0.01, elastic_net: float = 0.0,
-                        max_iter: int = 20, lexicon_weights: dict[str, float] | None = None) -> Pipeline:
+def classifier_pipeline(num_features: int = 1 << 14, reg_param: float = 0.05, max_iter: int = 50) -> Pipeline:
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern="[^a-z0-9_]+", gaps=True,
                            toLowercase=True, minTokenLength=1)
-    bigrams = NGram(n=2, inputCol="words", outputCol="bigrams")
-    tf1 = HashingTF(inputCol="words", outputCol="tf1", numFeatures=num_features)
-    tf2 = HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=num_features)
-    idf1 = IDF(inputCol="tf1", outputCol="idf1")
-    idf2 = IDF(inputCol="tf2", outputCol="idf2")
-    stages = [words, bigrams, tf1, tf2, idf1, idf2]
-    inputs = ["idf1", "idf2"]
-    if lexicon_weights:
-        stages.append(SQLTransformer(statement=f"SELECT *, {lexicon_logit_sql(lexicon_weights)} AS lexicon_z "
-                                               "FROM __THIS__"))
-        inputs.append("lexicon_z")
-    features = VectorAssembler(inputCols=inputs, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                            elasticNetParam=elastic_net, maxIter=max_iter)
-    return Pipeline(stages=stages + [features, lr])
+    present = HashingTF(inputCol="words", outputCol="features", numFeatures=num_features, binary=True)
+    return Pipeline(stages=[words, present, LogisticRegression(regParam=reg_param, maxIter=max_iter)])
+
+
+def _examples(rows: DataFrame) -> DataFrame:
+    return rows.select(F.coalesce(F.col("text"), F.lit("")).alias("text"), F.col("label").cast("double")).cache()
 
 
 def fit_classifier(rows: DataFrame, **params) -> PipelineModel:
-    data = rows.select(F.coalesce(F.col("text"), F.lit("")).alias("text"), F.col("label").cast("double"))
-    return classifier_pipeline(**params).fit(data.cache())
+    data = _examples(rows)
+    try:
+        return classifier_pipeline(**params).fit(data)
+    finally:
+        data.unpersist()
 
 
 def score_with_model(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -86,22 +67,20 @@ def score_with_model(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.withColumn("prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0))
 
 
-def tune_by_cross_validation(rows: DataFrame, folds: int = 3, seed: int = 7,
-                             reg_params=(0.01, 0.1), feature_bits=(14,),
-                             lexicon_weights: dict[str, float] | None = None):
+def tune_by_cross_validation(rows: DataFrame, folds: int = 3, seed: int = 7, reg_params=(0.01, 0.05, 0.2),
+                             feature_bits=(10, 14)):
     """k-fold cross-validation over regularisation and feature-space size, by area under ROC."""
-    data = rows.select(F.coalesce(F.col("text"), F.lit("")).alias("text"), F.col("label").cast("double"))
-    pipeline = classifier_pipeline(lexicon_weights=lexicon_weights)
-    lr = pipeline.getStages()[-1]
-    tf1, tf2 = pipeline.getStages()[2], pipeline.getStages()[3]
-    grid = (ParamGridBuilder().addGrid(lr.regParam, list(reg_params))
-            .addGrid(tf1.numFeatures, [1 << b for b in feature_bits])
-            .addGrid(tf2.numFeatures, [1 << b for b in feature_bits]).build())
-    grid = [g for g in grid if g[tf1.numFeatures] == g[tf2.numFeatures]]
+    pipeline = classifier_pipeline()
+    _, words, model = pipeline.getStages()
+    grid = (ParamGridBuilder().addGrid(model.regParam, list(reg_params))
+            .addGrid(words.numFeatures, [1 << b for b in feature_bits]).build())
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid,
                         evaluator=BinaryClassificationEvaluator(labelCol="label"),
                         numFolds=folds, seed=seed, parallelism=4)
-    fitted = cv.fit(data.cache())
-    results = [(float(g[lr.regParam]), int(g[tf1.numFeatures]), float(m))
-               for g, m in zip(grid, fitted.avgMetrics)]
+    data = _examples(rows)
+    try:
+        fitted = cv.fit(data)
+    finally:
+        data.unpersist()
+    results = [(float(g[model.regParam]), int(g[words.numFeatures]), float(m)) for g, m in zip(grid, fitted.avgMetrics)]
     return fitted, results

@@ -71,12 +71,13 @@ def unseen_results(messages: DataFrame, reports: DataFrame, classifier: Classifi
                    extractor: Extractor) -> DataFrame:
     """Results whose post id is not yet in the results table, one per id.
 
+    Republished copies are reduced first, so a pinned post joins as one row.
     The anti-join against the table's ids runs before inference, so posts
     already reported are never scored again; of the rest, the earliest
     positive message per id is kept.  NULL ids never match and are all kept.
     """
     known = reports.select(F.col("ID").alias("id")).filter(F.col("id").isNotNull()).distinct()
-    fresh = kept_posts(messages).join(known, "id", "left_anti")
+    fresh = earliest_per_id(kept_posts(messages), per=("text",)).join(known, "id", "left_anti")
     positives = classify_positives(fresh, classifier)
     first = earliest_per_id(positives.select(*KEY, "id", "text", "prediction", "confidence"))
     return to_results(extractor.extract(first))

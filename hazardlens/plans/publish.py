@@ -18,10 +18,8 @@ def day_records(snapshot_files: DataFrame, run_date: dt.date | str) -> DataFrame
     return snapshot_records(files_for_day(snapshot_files, run_date))
 
 
-def publish_day(snapshot_files: DataFrame, run_date: dt.date | str, topic: str, *, fmt: str = "parquet",
-                options: dict | None = None) -> int:
-    """Publish one message per record of the day's files; returns the number sent."""
-    records = day_records(snapshot_files, run_date)
+def publish_records(records: DataFrame, topic: str, *, fmt: str = "parquet", options: dict | None = None) -> int:
+    """Publish one message per record; returns the number sent."""
     messages = encode_messages(records).select("value", F.current_timestamp().alias("timestamp"))
     return publish_messages(messages, topic, fmt=fmt, options=options)
 

@@ -36,18 +36,17 @@ def threshold_sweep(labeled_posts: DataFrame, lexicon: Lexicon, thresholds=THRES
         F.when((F.col("tp") + F.col("fn")) > 0, F.col("tp") / (F.col("tp") + F.col("fn"))).alias("recall"))
 
 
-def train_disaster_classifier(labeled_posts: DataFrame, model_path: str | None = None,
-                              lexicon: Lexicon | None = None) -> tuple[PipelineModel, DataFrame]:
+def train_disaster_classifier(labeled_posts: DataFrame, model_path: str) -> tuple[PipelineModel, DataFrame]:
     """Fit on posts whose id does not end in a digit; predict the held-out rest.
 
-    Returns the fitted model (saved to ``model_path`` when given) and one row
-    per held-out (post_id, label) with prediction and probability.
+    Returns the model as saved to ``model_path`` and one row per held-out
+    (post_id, label) with prediction and probability.
     """
     rows = training_rows(labeled_posts)
-    model = fit_classifier(train_split(rows), lexicon_weights=lexicon.weights if lexicon else None)
-    if model_path:
-        model.write().overwrite().save(model_path)
-    test = held_out(rows).select("post_id", "label", "text")
+    fit_classifier(train_split(rows)).write().overwrite().save(model_path)
+    model = PipelineModel.load(model_path)
+    # A post labelled twice alike gives one row; of its texts, which should agree, the smallest counts.
+    test = held_out(rows).groupBy("post_id", "label").agg(F.min("text").alias("text"))
     scored = score_with_model(model, test)
     return model, scored.select("post_id", "label", "prediction", "probability")
 
@@ -58,10 +57,10 @@ def score_posts_trained(messages: DataFrame, model: PipelineModel) -> DataFrame:
     return score_with_model(model, posts).select("partition", "offset", "id", "prediction", "probability")
 
 
-def tune_classifier_cv(labeled_posts: DataFrame, spark, folds: int = 3, lexicon: Lexicon | None = None) -> DataFrame:
+def tune_classifier_cv(labeled_posts: DataFrame, spark, folds: int = 3) -> DataFrame:
     """Mean cross-validated area under ROC of each setting, best first."""
     rows = train_split(training_rows(labeled_posts))
-    _, results = tune_by_cross_validation(rows, folds=folds, lexicon_weights=lexicon.weights if lexicon else None)
+    _, results = tune_by_cross_validation(rows, folds=folds)
     best = max(r[2] for r in results)
     table = spark.createDataFrame(results, "reg_param double, num_features int, mean_auc double")
     return table.withColumn("best", F.col("mean_auc") == F.lit(best)).orderBy(F.col("mean_auc").desc())

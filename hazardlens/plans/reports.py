@@ -7,6 +7,8 @@ aggregated rows, never the raw messages.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from hazardlens.operators.dedupe import earliest_per_id
 from hazardlens.operators.gazetteer import Gazetteer, resolve_locations
 from hazardlens.operators.lexicon import Lexicon
 from hazardlens.sources.messages import decode_messages, kept_posts
+from hazardlens.sources.pages import page_posts
+from hazardlens.sources.snapshots import snapshot_records
 
 
 def first_posts(messages: DataFrame) -> DataFrame:
@@ -23,6 +27,24 @@ def first_posts(messages: DataFrame) -> DataFrame:
     return earliest_per_id(posts.select("timestamp", "partition", "offset", "id", "text"))
 
 
+STAGES = ["crawled", "filed", "published", "scored", "extracted", "reported"]
+
+
+def trace_posts(feed_pages: DataFrame, snapshot_files: DataFrame, messages: DataFrame, model_logits: DataFrame,
+                llm_replies: DataFrame, event_reports: DataFrame) -> DataFrame:
+    """Rows of every post id at each stage from crawl to result, and the last stage it reached.
+
+    Repeated rows count, but copies of one logged request count once.
+    """
+    ids = [page_posts(feed_pages).select("id"), snapshot_records(snapshot_files).select("id"),
+           decode_messages(messages.select("value")).select("id"), model_logits.select("post_id"),
+           llm_replies.select("reply_id", "post_id").distinct().select("post_id"), event_reports.select("ID")]
+    rows = reduce(DataFrame.union, [df.toDF("id").withColumn("stage", F.lit(s)) for s, df in zip(STAGES, ids)])
+    counts = (rows.filter(F.col("id") != "").groupBy("id")
+              .agg(*[F.count(F.when(F.col("stage") == s, 1)).alias(s) for s in STAGES]))
+    return counts.withColumn("last_stage", F.coalesce(*[F.when(F.col(s) > 0, s) for s in reversed(STAGES)]))
+
+
 # -- topic health ---------------------------------------------------------------
 
 def cross_day_repeats(messages: DataFrame) -> DataFrame:

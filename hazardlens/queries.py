@@ -3,12 +3,15 @@
 Each function takes a session and the folder holding the tables as Parquet
 (``<dir>/<table>.parquet``) and returns the job's result as a DataFrame,
 without collecting it.  Jobs that write (results, snapshots, messages,
-checkpoints) do so under the session's checkpoint folder unless told
-otherwise.
+checkpoints) do so under ``root``, by default a fresh folder in the session's
+checkpoint folder, and return what they wrote.  The tables they read stay as
+they are.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,41 +24,51 @@ from hazardlens.plans import crawl, publish, quality, replies, reports
 from hazardlens.plans import detect as detect_plan
 from hazardlens.session import scratch_path
 from hazardlens.sources.messages import kept_posts, quarantine_messages
+from hazardlens.sources.sinks import VersionedTable, append_results
 from hazardlens.sources.tables import Tables
 
 
-_MODELS: dict[tuple[str, str], tuple] = {}
+log = logging.getLogger(__name__)
 
 
 def _models(t: Tables):
-    """The lexicon classifier and dictionary extractor, loaded once per application and folder."""
-    key = (t.spark.sparkContext.applicationId, t.data_dir)
-    if key not in _MODELS:
-        _MODELS[key] = detect_plan.standard_models(t.hazard_terms, t.place_names)
-    return _MODELS[key]
+    """The lexicon classifier and dictionary extractor, as the tables hold them now."""
+    return detect_plan.standard_models(t.hazard_terms, t.place_names)
+
+
+def _events(t: Tables) -> DataFrame:
+    return detect_plan.detect_events(t.topic_messages, *_models(t))
+
+
+def _appended(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows`` as read back from the new folder they are appended to."""
+    append_results(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 # -- the flagship and its merges ---------------------------------------------
 
-def detect_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic to result rows: decode, drop empty text, classify, keep positives, extract."""
-    t = Tables(spark, data_dir)
-    classifier, extractor = _models(t)
-    return detect_plan.detect_events(t.topic_messages, classifier, extractor)
+def detect_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Topic to appended result rows: decode, drop empty text, classify, keep positives, extract."""
+    return _appended(_events(Tables(spark, data_dir)), f"{root or scratch_path(spark, 'detect')}/results")
 
 
-def append_unseen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Results for post ids the results table does not hold yet, one per id."""
+def append_unseen_ids(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Appends results for post ids the results table does not hold yet, one per id."""
     t = Tables(spark, data_dir)
     classifier, extractor = _models(t)
-    return detect_plan.unseen_results(t.topic_messages, t.event_reports, classifier, extractor)
+    rows = detect_plan.unseen_results(t.topic_messages, t.event_reports, classifier, extractor)
+    return _appended(rows, f"{root or scratch_path(spark, 'unseen')}/results")
 
 
-def upsert_event_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_event_reports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The results table after merging the topic's results into it by post id."""
     t = Tables(spark, data_dir)
     classifier, extractor = _models(t)
-    return detect_plan.upsert_results(t.event_reports, t.topic_messages, classifier, extractor)
+    table = VersionedTable(spark, f"{root or scratch_path(spark, 'upsert')}/event_reports")
+    reports = table.read() if table.exists() else t.event_reports
+    table.commit(detect_plan.upsert_results(reports, t.topic_messages, classifier, extractor))
+    return table.read()
 
 
 def results_latest_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +79,10 @@ def results_latest_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- decoding, scoring, extraction ---------------------------------------------
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that cannot yield a post text, with the first reason that applies."""
-    return quarantine_messages(Tables(spark, data_dir).topic_messages)
+def quarantine_bad_messages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Sets messages that cannot yield a post text apart, with the first reason that applies."""
+    bad = quarantine_messages(Tables(spark, data_dir).topic_messages)
+    return _appended(bad, f"{root or scratch_path(spark, 'quarantine')}/messages")
 
 
 def lexicon_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +111,7 @@ def search_posts(spark: SparkSession, data_dir: str, term: str = "disaster") ->
 def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per post id: the first arrival, with the number of copies."""
     posts = kept_posts(Tables(spark, data_dir).topic_messages)
-    first = earliest_per_id(posts.select("timestamp", "partition", "offset", "id", "text"), count_col="copies")
+    first = earliest_per_id(posts, count_col="copies")
     return first.select("partition", "offset", "id", "text", F.col("timestamp").alias("first_seen"), "copies")
 
 
@@ -106,33 +120,45 @@ def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_hazard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detected reports per UTC day and disaster type, with distinct posts and places."""
-    return timeline.daily_hazard_counts(detect_events(spark, data_dir))
+    return timeline.daily_hazard_counts(_events(Tables(spark, data_dir)))
 
 
 def first_report_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """First report and follow-up count per place, disaster type and day."""
-    return timeline.first_report_per_event(detect_events(spark, data_dir))
+    return timeline.first_report_per_event(_events(Tables(spark, data_dir)))
 
 
 def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of one disaster at one place, split by quiet gaps of more than six hours."""
-    return timeline.event_sessions(detect_events(spark, data_dir), gap_hours=6)
+    return timeline.event_sessions(_events(Tables(spark, data_dir)), gap_hours=6)
+
+
+def location_episode_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes of single places rolled up to episodes of their country."""
+    return timeline.country_episodes(event_sessions(spark, data_dir), Tables(spark, data_dir).place_names)
 
 
 def hourly_hazard_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detected reports in whole UTC hours per disaster type."""
-    return timeline.hourly_counts(detect_events(spark, data_dir))
+    return timeline.hourly_counts(_events(Tables(spark, data_dir)))
 
 
 def sliding_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-hour windows where a disaster type triples against the same window a day earlier."""
-    return timeline.sliding_surge_alerts(detect_events(spark, data_dir))
+    return timeline.sliding_surge_alerts(_events(Tables(spark, data_dir)))
 
 
 def topic_results_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive topic posts the results table lacks, and result ids the topic never carried."""
     t = Tables(spark, data_dir)
-    return reports.topic_results_reconcile(detect_events(spark, data_dir), t.event_reports, t.topic_messages)
+    return reports.topic_results_reconcile(_events(t), t.event_reports, t.topic_messages)
+
+
+def trace_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post id with its rows at each stage from crawl to result."""
+    t = Tables(spark, data_dir)
+    return reports.trace_posts(t.feed_pages, t.snapshot_files, t.topic_messages, t.model_logits, t.llm_replies,
+                               t.event_reports)
 
 
 # -- topic health -------------------------------------------------------------------
@@ -252,9 +278,7 @@ def _model_path(spark: SparkSession, data_dir: str) -> str:
 def train_disaster_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Held-out predictions of a classifier trained on the hand labels; the model is saved."""
     t = Tables(spark, data_dir)
-    _, predictions = quality.train_disaster_classifier(
-        t.labeled_posts, model_path or _model_path(spark, data_dir), Lexicon.from_table(t.hazard_terms))
-    return predictions
+    return quality.train_disaster_classifier(t.labeled_posts, model_path or _model_path(spark, data_dir))[1]
 
 
 def score_posts_trained(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -264,22 +288,20 @@ def score_posts_trained(spark: SparkSession, data_dir: str, model_path: str | No
     on the folder, training it first when there is none.
     """
     from pyspark.ml import PipelineModel
-    from py4j.protocol import Py4JJavaError
     t = Tables(spark, data_dir)
     path = model_path or _model_path(spark, data_dir)
-    try:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if model_path or folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         model = PipelineModel.load(path)
-    except (Py4JJavaError, Exception):
-        if model_path:
-            raise
-        model, _ = quality.train_disaster_classifier(t.labeled_posts, path, Lexicon.from_table(t.hazard_terms))
+    else:
+        model, _ = quality.train_disaster_classifier(t.labeled_posts, path)
     return quality.score_posts_trained(t.topic_messages, model)
 
 
 def tune_classifier_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated choice of regularisation and feature-space size."""
     t = Tables(spark, data_dir)
-    return quality.tune_classifier_cv(t.labeled_posts, spark, lexicon=Lexicon.from_table(t.hazard_terms))
+    return quality.tune_classifier_cv(t.labeled_posts, spark)
 
 
 # -- extractor log ------------------------------------------------------------------
@@ -301,9 +323,12 @@ def reply_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- crawl ---------------------------------------------------------------------------
 
-def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored search pages to the daily post snapshot rows."""
-    return crawl.ingest_pages(Tables(spark, data_dir).feed_pages)
+def ingest_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stored search pages to the post snapshot, written by day."""
+    posts = crawl.ingest_pages(Tables(spark, data_dir).feed_pages)
+    folder = f"{root or scratch_path(spark, 'ingest')}/snapshot"
+    crawl.write_daily_snapshot(posts, folder)
+    return spark.read.schema(posts.schema).parquet(folder)
 
 
 def count_page_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,16 +373,22 @@ def latest_crawl_day(snapshot_files: DataFrame):
     return snapshot_files.agg(F.max("crawled_on")).first()[0]
 
 
-def publish_day(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
-    """Records of one day's snapshot files, as published; defaults to the latest crawl day."""
+def publish_day(spark: SparkSession, data_dir: str, run_date=None, root: str | None = None) -> DataFrame:
+    """Publishes the records of one day's snapshot files, by default the latest, and logs how many were sent."""
     t = Tables(spark, data_dir)
     day = run_date or latest_crawl_day(t.snapshot_files)
-    return publish.day_records(t.snapshot_files, day)
+    root = root or scratch_path(spark, "publish")
+    records = _appended(publish.day_records(t.snapshot_files, day), f"{root}/records")
+    log.info("published %d messages for %s", publish.publish_records(records, f"{root}/topic"), day)
+    return records
 
 
-def validate_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pre-publish checks of every snapshot file."""
-    return publish.validate_snapshot_files(Tables(spark, data_dir).snapshot_files)
+def validate_snapshot_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Pre-publish checks of every snapshot file; files that fail go on a quarantine list."""
+    root = root or scratch_path(spark, "validate")
+    checks = _appended(publish.validate_snapshot_files(Tables(spark, data_dir).snapshot_files), f"{root}/checks")
+    publish.write_quarantine_list(checks, f"{root}/quarantine")
+    return checks
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,7 +493,6 @@ def stream_hourly_hazard_counts(spark: SparkSession, data_dir: str, root: str |
 
 def stream_results_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The results table after the stream merged every micro-batch into it by post id."""
-    from hazardlens.sources.sinks import VersionedTable
     from hazardlens.streaming.jobs import stream_results_upsert as run
     t = Tables(spark, data_dir)
     root = root or scratch_path(spark, "upsert-stream")

@@ -2,24 +2,17 @@
 
 A message value is UTF-8 JSON ``{"id": ..., "text": ...}``.  Decoding uses
 Spark's JSON reader, which accepts single-quoted strings and rejects raw
-control characters inside strings; a corrupt-record column tells malformed
-payloads apart from well-formed objects that lack a text.
+control characters inside strings.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_CORRUPT = "_corrupt"
-_PAYLOAD_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("text", T.StringType()),
-    T.StructField(_CORRUPT, T.StringType()),
-])
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+from hazardlens.functions.text import bind
 
+_POSTS = "array<struct<id:string,text:string>>"
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
@@ -40,8 +33,34 @@ def read_messages(spark: SparkSession, source: str, *, fmt: str = "parquet",
     return spark.read.format(fmt).options(**(options or {})).load(source)
 
 
-def _payload(value: Column) -> Column:
-    return F.from_json(value.cast("string"), _PAYLOAD_SCHEMA, _JSON_OPTIONS)
+def _decoded(value: Column) -> Column:
+    """The value as a struct of ``id``, ``text`` and ``decode_status``, parsed once.
+
+    The value is read as the first of two elements of a JSON array.  Anything
+    after its object, or a second object, then breaks the array.
+    """
+    text = value.cast("string")
+    array = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), _POSTS)
+
+    def judged(pair: Column) -> Column:
+        post = F.get(pair, 0)
+        whole = F.coalesce(F.size(pair) == 2, F.lit(False)) & post.isNotNull() & F.is_valid_utf8(text)
+        status = (F.when(value.isNull(), "null_value")
+                  .when(~whole, "malformed")
+                  .when(post["text"].isNull(), "no_text")
+                  .when(post["text"] == "", "empty_text")
+                  .otherwise("ok"))
+        return F.struct(F.when(whole, _as_written(post["id"], text)).alias("id"),
+                        F.when(whole, post["text"]).alias("text"), status.alias("decode_status"))
+
+    return bind(array, judged)
+
+
+def _as_written(number: Column, text: Column) -> Column:
+    """An id as the JSON spells it; the parser rewrites fractions such as 1.50."""
+    written = F.regexp_extract(text, r"""["']id["']\s*:\s*(-?[0-9][0-9.eE+-]*)""", 1)
+    rewritten = number.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$")
+    return F.when(rewritten & (written.try_cast("double") == number.try_cast("double")), written).otherwise(number)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -51,22 +70,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     object, cut off, or bad UTF-8), ``no_text`` (text absent or JSON null) or
     ``empty_text``.  White-space-only text and a missing id are ``ok``.
     A numeric id keeps its JSON spelling as text.
+
+    The fields come out of a generator: filters on them stay above it, where a
+    projection would have Spark copy the JSON parse into every condition.
     """
-    p = "_p"
-    decoded = messages.withColumn(p, _payload(F.col("value")))
-    valid_utf8 = F.is_valid_utf8(F.col("value").cast("string"))
-    malformed = (F.col(p).isNull() | F.col(f"{p}.{_CORRUPT}").isNotNull() | ~valid_utf8)
-    status = (F.when(F.col("value").isNull(), "null_value")
-              .when(malformed, "malformed")
-              .when(F.col(f"{p}.text").isNull(), "no_text")
-              .when(F.col(f"{p}.text") == "", "empty_text")
-              .otherwise("ok"))
-    ok_shape = F.col("value").isNotNull() & ~malformed
-    return (decoded
-            .withColumn("id", F.when(ok_shape, F.col(f"{p}.id")))
-            .withColumn("text", F.when(ok_shape, F.col(f"{p}.text")))
-            .withColumn("decode_status", status)
-            .drop(p))
+    return messages.select("*", F.inline(F.array(_decoded(F.col("value")))))
 
 
 def kept_posts(messages: DataFrame) -> DataFrame:
@@ -75,10 +83,9 @@ def kept_posts(messages: DataFrame) -> DataFrame:
     Projects the message key, timestamp, id and text only, so the scan reads
     just the columns the job needs.
     """
-    cols = [c for c in ("topic", "partition", "offset", "timestamp", "value") if c in messages.columns]
-    decoded = decode_messages(messages.select(*cols))
-    return (decoded.filter(F.col("text").isNotNull() & (F.col("text") != ""))
-            .select(*[c for c in cols if c != "value"], "id", "text"))
+    cols = [c for c in ("topic", "partition", "offset", "timestamp") if c in messages.columns]
+    good = F.filter(F.array(_decoded(F.col("value"))), lambda m: m["decode_status"] == "ok")
+    return messages.select(*cols, F.inline(good)).drop("decode_status")
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:

@@ -23,6 +23,17 @@ def test_run_daily_twice_leaves_one_copy(spark, odd, scratch):
     assert snap.count() == snap.dropDuplicates(["page_id", "pos"]).count()
     other = run_daily(spark, t.feed_pages, classifier, extractor, day - dt.timedelta(days=1), scratch).count()
     assert spark.read.parquet(f"{scratch}/results").count() == len(second) + other
+    # A rerun whose pages are all gone leaves no old rows at any stage, and other days stay.
+    assert run_daily(spark, t.feed_pages.filter("status = -1"), classifier, extractor, day, scratch).count() == 0
+    assert spark.read.parquet(f"{scratch}/results").count() == other
+    assert spark.read.parquet(f"{scratch}/snapshot").filter(F.col("ingest_date") == day).count() == 0
+
+
+def test_topic_is_parsed_and_scored_once(spark, sf0001):
+    t = Tables(spark, sf0001)
+    events = detect_events(t.topic_messages, *standard_models(t.hazard_terms, t.place_names))
+    plan = events._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
 
 
 def test_flagship_plan_has_no_shuffle(spark, sf0001):
@@ -42,9 +53,10 @@ def test_extractor_sees_positives_once(spark, sf0001):
     def factory():
         def client(prompt):
             acc.add(1)
-            return 200, '{"location": "None", "disaster": "None"}'
+            return 200, '{"location": "Aa", "disaster": "flood"}'
         return client
-    out = ModelExtractor(factory).extract(classify_positives(kept_posts(t.topic_messages), classifier)).collect()
+    out = ModelExtractor(factory, ["flood"]).extract(classify_positives(kept_posts(t.topic_messages), classifier)).collect()
+    assert {(r.DISASTER, r.LOCATION) for r in out} == {("flood", "Aa")}
     positives = classify_positives(kept_posts(t.topic_messages), classifier).count()
     assert len(out) == positives and acc.value == positives
 

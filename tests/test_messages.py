@@ -18,6 +18,12 @@ CASES = [
     (b'{"id":"a","text":"a\nb"}', "malformed", None, None),
     (b'[{"id":"a","text":"x"}]', "malformed", None, None),
     (b"null", "malformed", None, None),
+    (b'{"id":"a","text":"x"} and more', "malformed", None, None),
+    (b'{"id":"a","text":"x"}{"id":"b","text":"y"}', "malformed", None, None),
+    (b'{"id":"a","text":"x"},{"id":"b","text":"y"}', "malformed", None, None),
+    (b'{"id":1.50,"text":"x"}', "ok", "1.50", "x"),
+    (b'{"id":"1.50","text":"x"}', "ok", "1.50", "x"),
+    (b"", "malformed", None, None),
     (b"\xff\xfe{}", "malformed", None, None),
     (None, "null_value", None, None),
 ]

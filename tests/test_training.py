@@ -9,7 +9,7 @@ from hazardlens.sources.tables import Tables
 def test_trained_classifier_beats_threshold_and_lexicon(spark, sf001, scratch):
     t = Tables(spark, sf001)
     lexicon = Lexicon.from_table(t.hazard_terms)
-    model, predictions = train_disaster_classifier(t.labeled_posts, f"{scratch}/model", lexicon)
+    model, predictions = train_disaster_classifier(t.labeled_posts, f"{scratch}/model")
     rows = predictions.collect()
     assert rows and all((r.prediction == 1) == (r.probability > 0.5) for r in rows)
     accuracy = sum(r.prediction == r.label for r in rows) / len(rows)
@@ -20,5 +20,7 @@ def test_trained_classifier_beats_threshold_and_lexicon(spark, sf001, scratch):
     from pyspark.ml import PipelineModel
     reloaded = PipelineModel.load(f"{scratch}/model")
     scored = score_posts_trained(t.topic_messages, reloaded)
-    blank = scored.join(t.topic_messages.select("partition", "offset"), ["partition", "offset"])
-    assert blank.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+    assert scored.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+    labels = held_out(training_rows(t.labeled_posts)).select(F.col("post_id").alias("id"), "label").distinct()
+    agreed = scored.join(labels, "id").agg(F.avg((F.col("prediction") == F.col("label")).cast("int"))).first()[0]
+    assert agreed >= 0.85, agreed
