@@ -1,15 +1,16 @@
 """Language-model scores of whole texts from a hierarchical Pitman-Yor model learnt on the rest of the corpus.
 
-The model is a Chinese restaurant franchise.  Every context, the class of the previous word, has a restaurant in which
-the words after it sit at tables; each table sends one customer to the restaurant that all contexts share.  How many
-tables a word has is sampled by Gibbs sweeps, and probabilities are averaged over the samples.  What a restaurant leaves
-to new words is the probability of a word never seen.
+The model is a Chinese restaurant franchise.  Every word has a restaurant in which the words after it sit at tables; each
+table sends one customer to the restaurant that all contexts share.  How many tables a word has is sampled by Gibbs
+sweeps, and probabilities are taken at the mean over the samples.  What the shared restaurant leaves to new words is the
+probability of a word never seen.
 
-A word's seating depends on other words only through the restaurants' total tables.  So a task can seat its own words
-completely, and only these few totals go to the driver between passes.
+The franchise is a table of word pairs.  A pair's seating depends on others only through the total tables of its
+restaurant and of its word, so a sweep sums these up, joins them to the pairs and seats all pairs side by side.  A pair
+that occurs once has one table, whatever the rest does, and takes no part in the sweeps.
 
-Texts aren't joined word by word.  They are turned into an index first: for each chunk of texts and each word, where the
-word occurs.  The index meets the model on the word, and each task sums up what its words add to each text.
+Texts aren't joined word by word.  They are turned into an index first: for each chunk of texts and each word pair, where
+the pair occurs.  The index meets the model on the pair, and each task sums up what its pairs add to each text.
 
 Null texts count as empty; an empty text is one end token.  Repeated rows count as often as they occur and are scored
 alike.  Rows without an id are learnt from.  Other columns are ignored.
@@ -18,7 +19,6 @@ alike.  Rows without an id are learnt from.  Other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -30,13 +30,10 @@ from pyspark.sql import functions as F
 from hazardlens.llm.common import read, stored
 from hazardlens.llm.wordhash import word_hashes
 
-CONTEXTS = 8
 END = np.uint64(0x5EED)
-CHUNK_WORDS = 1_000_000
+CHUNK_WORDS = 2_000_000
 STRENGTH = 1.0
-PASSES = 2
-BURN_IN, SAMPLES = 1, 2
-COUNTS = [f"n{u}" for u in range(CONTEXTS)]
+BURN_IN, SAMPLES = 2, 3
 
 
 def _binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -46,37 +43,31 @@ def _binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 
 def _index_of(chunk: int, words: list[np.ndarray], train: np.ndarray) -> dict[str, pa.Array]:
-    """One row for each word of some texts: its count in training texts by context, and text and context of each place."""
-    sizes = np.array([len(w) for w in words])
+    """One row for each word pair of some texts: its count in training texts, and the text of each place."""
     word = np.concatenate(words)
     before = np.concatenate([[END], word[:-1]])  # a text's first word follows the last one's end
-    context = (before % np.uint64(CONTEXTS)).astype(np.int64)
-    text = np.repeat(np.arange(len(words)), sizes)
-    order = np.argsort(word, kind="stable")
-    word, context, text = word[order], context[order], text[order]
-    ends = np.append(np.flatnonzero(word[1:] != word[:-1]) + 1, len(word))
-    group = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-    counts = np.bincount(group * CONTEXTS + context, train[text], len(ends) * CONTEXTS).astype(np.int32)
-    return {"chunk": pa.array(np.full(len(ends), chunk)), "word": pa.array(word[ends - 1].view(np.int64)),
-            "places": _binary((text * CONTEXTS + context).astype("<u4"), ends),
-            **{n: pa.array(c) for n, c in zip(COUNTS, counts.reshape(-1, CONTEXTS).T, strict=True)}}
+    text = np.repeat(np.arange(len(words)), [len(w) for w in words])
+    order = np.lexsort((before, word))
+    word, before, text = word[order], before[order], text[order]
+    ends = np.append(np.flatnonzero((word[1:] != word[:-1]) | (before[1:] != before[:-1])) + 1, len(word))
+    counts = np.add.reduceat(train[text].astype(np.int64), np.concatenate([[0], ends[:-1]]))
+    return {"chunk": pa.array(np.full(len(ends), chunk)), "before": pa.array(before[ends - 1].view(np.int64)),
+            "word": pa.array(word[ends - 1].view(np.int64)), "n": pa.array(counts), "places": _binary(text.astype("<u4"), ends)}
 
 
 def index_words(docs: DataFrame) -> DataFrame:
-    """The word index of rows (doc_id, text, held_out), and a row for each text, with ``word`` null and its own ``row``.
+    """The index of word pairs of rows (doc_id, text, held_out), and a row for each text, with ``word`` null and its own ``row``.
 
     ``chunk`` is the ``row`` of a chunk's first text.
     """
     kind = dict(docs.dtypes)["doc_id"]
-    schema = (f"chunk long, word long, places binary, {', '.join(n + ' int' for n in COUNTS)}, "
+    schema = (f"chunk long, before long, word long, n long, places binary, "
               f"doc_id {kind}, held_out boolean, row long, n_tokens long")
+    names = ["chunk", "before", "word", "n", "places", "doc_id", "held_out", "row", "n_tokens"]
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 36
-        names = None
         for batch in batches:
-            types = dict(zip([*"cwp", *COUNTS], [pa.int64(), pa.int64(), pa.binary(), *[pa.int32()] * CONTEXTS]))
-            names = ["chunk", "word", "places", *COUNTS, "doc_id", "held_out", "row", "n_tokens"]
             start, words, size = 0, [], 0
             for i, text in enumerate(batch["text"]):
                 words.append(np.append(word_hashes(text.as_py()), END))
@@ -89,7 +80,7 @@ def index_words(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch([*index.values(), pa.nulls(n, batch["doc_id"].type), pa.nulls(n, pa.bool_()),
                                        pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], names)
                 n = len(words)
-                yield pa.record_batch([*[pa.nulls(n, t) for t in types.values()], batch["doc_id"].slice(start, n), held,
+                yield pa.record_batch([*[pa.nulls(n, x.type) for x in index.values()], batch["doc_id"].slice(start, n), held,
                                        pa.array(np.arange(row, row + n)), pa.array([len(w) for w in words], pa.int64())],
                                       names)
                 row, start, words, size = row + n, i + 1, [], 0
@@ -97,84 +88,74 @@ def index_words(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "held_out").mapInArrow(made, schema)
 
 
-@dataclass(frozen=True)
-class Franchise:
-    """Totals of the restaurants: ``customers`` and ``tables`` by context, distinct ``words``, and discounts."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    words: int
-    discount: float
-    shared_discount: float
-
-    def shared(self, tables: np.ndarray) -> np.ndarray:
-        """The shared restaurant's probability of words with so many customers there."""
-        return (tables - self.shared_discount) / (STRENGTH + self.tables.sum())
-
-    def new_word(self) -> float:
-        return (STRENGTH + self.shared_discount * self.words) / (STRENGTH + self.tables.sum())
-
-    def seat(self, counts: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-        """The mean number of tables of each word (row) in each context (column), by Gibbs sweeps.
-
-        Customers are seated one at a time at first, then in steps of a twentieth of those seated.
-        """
-        tables, total = (counts > 0).astype(float), np.zeros(counts.shape)
-        opens = STRENGTH + self.discount * self.tables
-        for sweep in range(BURN_IN + SAMPLES):
-            pull = opens * self.shared(np.maximum(tables.sum(axis=1, keepdims=True), 1))
-            at = np.flatnonzero(counts > 1)
-            n, weight = counts.ravel()[at].astype(float), pull.ravel()[at]
-            seated, own = np.ones(len(at)), np.ones(len(at))
-            tables = (counts > 0).astype(float)
-            while len(at):
-                step = np.minimum(np.maximum(1, seated // 20), n - seated)
-                own += rng.binomial(step.astype(np.int64), weight / (weight + seated - self.discount * own))
-                seated += step
-                done = seated >= n
-                if done.any():
-                    np.put(tables, at[done], own[done])
-                    at, n, weight, seated, own = (x[~done] for x in (at, n, weight, seated, own))
-            if sweep >= BURN_IN:
-                total += tables
-        return total / SAMPLES
-
-    def predict(self, counts: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        """The probability of each word in each context, averaged over the samples behind the mean ``tables``."""
-        shared = self.shared(tables.sum(axis=1, keepdims=True))
-        own = counts - self.discount * tables + (STRENGTH + self.discount * self.tables) * shared
-        return own / (STRENGTH + self.customers)
-
-    def predict_new(self) -> np.ndarray:
-        return (STRENGTH + self.discount * self.tables) * self.new_word() / (STRENGTH + self.customers)
-
-
-def _seated(franchise: Franchise, batch: pd.DataFrame, turn: int) -> tuple[np.ndarray, np.ndarray]:
-    counts = batch[COUNTS].to_numpy(np.int64)
-    return counts, franchise.seat(counts, np.random.default_rng([turn, int(batch["word"].iloc[0]) & 0xFFFFFFFF]))
-
-
-def learn(counts: DataFrame) -> Franchise:
-    """Fits the restaurants' totals to a table of words with their counts by context."""
-    once = lambda n: sum((F.col(c) == n).cast("long") for c in COUNTS)
-    total = sum(F.col(c) for c in COUNTS)
-    sums = counts.agg(F.count("*").alias("words"), *[F.sum(c).alias(c) for c in COUNTS],
-                      *[F.sum((F.col(c) > 0).cast("long")).alias("t" + c) for c in COUNTS],
-                      F.sum(once(1)).alias("one"), F.sum(once(2)).alias("two"),
-                      F.sum((total == 1).cast("long")).alias("rare"), F.sum((total == 2).cast("long")).alias("pair")).first()
-    discount = lambda one, two: min(0.95, max(0.05, (one or 0) / max(1, (one or 0) + 2 * (two or 0))))
-    of = lambda prefix: np.array([sums[prefix + c] or 0 for c in COUNTS], float)
-    found = Franchise(of(""), of("t"), sums["words"], discount(sums["one"], sums["two"]),
-                      discount(sums["rare"], sums["pair"]))
-    for turn in range(PASSES if sums["words"] else 0):
-        def tables(batches: Iterator[pd.DataFrame], now: Franchise = found, turn: int = turn) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                if len(batch):
-                    yield pd.DataFrame([_seated(now, batch, turn)[1].sum(axis=0)], columns=COUNTS)
-
-        sums = counts.mapInPandas(tables, ", ".join(c + " double" for c in COUNTS)).agg(*[F.sum(c) for c in COUNTS]).first()
-        found = Franchise(found.customers, np.array(sums, float), found.words, found.discount, found.shared_discount)
-    return found
+def seat(n: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+    """A sample of the tables that ``n`` customers of each pair take, where ``pull`` is the weight of a new table.
+
+    Customers are seated one at a time at first, then in steps of a twentieth of those seated.
+    """
+    tables, at = np.ones(len(n)), np.flatnonzero(n > 1)
+    n, pull, seated, own = n[at].astype(float), pull[at], np.ones(len(at)), np.ones(len(at))
+    while len(at):
+        step = np.minimum(np.maximum(1, seated // 20), n - seated)
+        own += rng.binomial(step.astype(np.int64), pull / (pull + seated - discount * own))
+        seated += step
+        done = seated >= n
+        if done.any():
+            tables[at[done]] = own[done]
+            at, n, pull, seated, own = (x[~done] for x in (at, n, pull, seated, own))
+    return tables
+
+
+def _discount(one: int | None, two: int | None) -> float:
+    return min(0.95, max(0.05, (one or 0) / max(1, (one or 0) + 2 * (two or 0))))
+
+
+def learn(pairs: DataFrame) -> DataFrame:
+    """The model of a table of word pairs (before, word, n); pairs with ``n`` = 0 are predicted but not learnt from.
+
+    Returns before, word, the log10 probability ``score`` of the word there, and ``base``, that under smoothed word counts.
+    """
+    once = lambda c, n: F.count_if(F.col(c) == n)
+    sums = pairs.agg(F.sum("n").alias("n"), once("n", 1).alias("one"), once("n", 2).alias("two")).first()
+    words = pairs.groupBy("word").agg(F.sum("n").alias("n"))
+    kinds = words.agg(F.count_if(F.col("n") > 0).alias("all"), once("n", 1).alias("one"), once("n", 2).alias("two")).first()
+    discount, shared_discount = _discount(sums["one"], sums["two"]), _discount(kinds["one"], kinds["two"])
+
+    # Tables of pairs that occur once never change, so each pair seated anew carries their number along.
+    ones = lambda key: pairs.filter("n = 1").groupBy(key).agg(F.count("*").alias(f"{key}_ones"))
+    many = stored(pairs.filter("n > 1").join(ones("before"), "before", "left").join(ones("word"), "word", "left")
+                  .select("before", "word", "n", F.coalesce("before_ones", F.lit(0)).alias("before_ones"),
+                          F.coalesce("word_ones", F.lit(0)).alias("word_ones"), F.lit(1.0).alias("tables"),
+                          F.lit(0.0).alias("total")), "seated")
+    columns = many.columns
+    for sweep in range(BURN_IN + SAMPLES):
+        shared = STRENGTH + sums["one"] + (many.agg(F.sum("tables")).first()[0] or 0)
+
+        def seated(batches: Iterator[pd.DataFrame], sweep: int = sweep, shared: float = shared) -> Iterator[pd.DataFrame]:
+            for part, x in enumerate(batches):
+                rng = np.random.default_rng([sweep, TaskContext.get().partitionId(), part])
+                pull = (STRENGTH + discount * x["before_tables"]) * (x["word_tables"] - shared_discount) / shared
+                x["tables"] = seat(x["n"].to_numpy(), pull.to_numpy(), discount, rng)
+                x["total"] += x["tables"] * (sweep >= BURN_IN)
+                yield x[columns]
+
+        tables = lambda key, now=many: now.groupBy(key).agg(F.sum("tables").alias("sum"))
+        met = (many.join(tables("before"), "before").withColumn("before_tables", F.col("sum") + F.col("before_ones")).drop("sum")
+               .join(tables("word"), "word").withColumn("word_tables", F.col("sum") + F.col("word_ones")))
+        many = stored(met.select(*columns, "before_tables", "word_tables").mapInPandas(seated, many.schema), "seated")
+
+    every = (pairs.filter("n < 2").select("before", "word", "n", F.col("n").cast("double").alias("tables"))
+             .unionByName(many.select("before", "word", "n", (F.col("total") / SAMPLES).alias("tables"))))
+    contexts = every.groupBy("before").agg(F.sum("n").alias("customers"), F.sum("tables").alias("before_tables"))
+    words = every.groupBy("word").agg(F.sum("n").alias("word_n"), F.sum("tables").alias("word_tables"))
+    shared = STRENGTH + sums["one"] + (many.agg(F.sum("total")).first()[0] or 0) / SAMPLES
+    back = F.when(F.col("word_n") > 0, F.col("word_tables") - shared_discount).otherwise(
+        STRENGTH + shared_discount * kinds["all"]) / shared
+    own = F.col("n") - discount * F.col("tables") + (STRENGTH + discount * F.col("before_tables")) * back
+    base = F.log10((F.col("word_n") + 0.5) / ((sums["n"] or 0) + 0.5 * (kinds["all"] + 1)))
+    return every.join(contexts, "before").join(words, "word").select(
+        "before", "word", (F.col("word_n") > 0).alias("known"), base.alias("base"),
+        F.log10(own / (STRENGTH + F.col("customers"))).alias("score"))
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -184,22 +165,10 @@ def score(docs: DataFrame) -> DataFrame:
     """
     index = stored(index_words(docs), "words")
     places = index.filter("word is not null")
-    counts = stored(places.groupBy("word").agg(*[F.sum(c).alias(c) for c in COUNTS])
-                    .filter(" + ".join(COUNTS) + " > 0"), "counts")
-    franchise = learn(counts)
-    n, v = int(franchise.customers.sum()), franchise.words
-
-    def model(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                seen, tables = _seated(franchise, batch, PASSES)
-                logs = np.log10(franchise.predict(seen, tables)).astype("<f4")
-                yield pd.DataFrame({"word": batch["word"], "n": seen.sum(axis=1), "logs": [x.tobytes() for x in logs]})
-
-    unknown = np.log10(franchise.predict_new()).astype("<f4").tobytes()
-    met = (places.select("word", "chunk", "places")
-           .join(counts.mapInPandas(model, "word long, n long, logs binary"), "word", "left")
-           .select("chunk", "places", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("logs", F.lit(unknown)).alias("logs")))
+    pairs = stored(places.groupBy("before", "word").agg(F.sum("n").alias("n")), "pairs")
+    n = pairs.agg(F.sum("n")).first()[0] or 0
+    met = (places.select("before", "word", "chunk", "places").join(learn(pairs), ["before", "word"])
+           .select("chunk", "places", "known", "base", "score"))
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def merged(parts: list[np.ndarray]) -> np.ndarray:
@@ -222,13 +191,10 @@ def score(docs: DataFrame) -> DataFrame:
                 continue
             found = [np.frombuffer(p.as_buffer(), "<u4") for p in batch["places"]]
             own = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            place, seen = np.concatenate(found).astype(np.int64), batch["n"].to_numpy()
-            logs = np.frombuffer(b"".join(batch["logs"].to_pylist()), "<f4").reshape(-1, CONTEXTS)
-            part = np.zeros(len(place), [("row", "i8"), ("known", "i8"), ("base", "f8"), ("score", "f8")])
-            part["row"] = batch["chunk"].to_numpy()[own] + place // CONTEXTS
-            part["known"] = (seen > 0)[own]
-            part["base"] = np.log10((seen + 0.5) / (n + 0.5 * (v + 1)))[own]
-            part["score"] = logs[own, place % CONTEXTS]
+            part = np.zeros(len(own), [("row", "i8"), ("known", "i8"), ("base", "f8"), ("score", "f8")])
+            part["row"] = batch["chunk"].to_numpy()[own] + np.concatenate(found)
+            for name in ("known", "base", "score"):
+                part[name] = batch[name].to_numpy(zero_copy_only=False)[own]
             parts.append(merged([part]))
             size += len(parts[-1])
             if size > 1_000_000:

@@ -177,6 +177,16 @@ def test_scores_against_counts(spark, sf0001):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_scores_know_which_word_follows_which(spark):
+    # Made-up words: each first word has a second word of its own, and all words are equally frequent.
+    texts = [(i, f"first{i} second{i}", False) for i in range(40) for _ in range(5)]
+    texts += [(100 + i, f"first{i} second{i}", True) for i in range(40)]
+    texts += [(200 + i, f"first{i} second{(i + k) % 40}", True) for i in range(40) for k in range(1, 40)]
+    scored = lm.score(spark.createDataFrame(texts, "doc_id long, text string, held_out boolean"))
+    best = {r.doc_id: r.best for r in scored.groupBy("doc_id").agg(F.max("score").alias("best")).collect()}
+    assert all(best[100 + i] > best[200 + i] + 1 for i in range(40))
+
+
 def test_vector_search_recall(spark, sf0001):
     table = spark.read.parquet(os.path.join(sf0001, "embeddings.parquet")).select("vec_id", "embedding")
     bad = spark.createDataFrame([(-1, None), (-2, [0.0] * 64), (-3, [float("nan")] * 64)], table.schema)
