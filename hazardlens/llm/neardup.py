@@ -5,15 +5,17 @@
    its own, so short texts have full sketches too.  Equal sets are one node from here on, however many copies there are.
 2. Bands of registers propose links: each node is linked to the first and last node of its bands.  Links whose Jaccard
    similarity, estimated from equal registers less those equal by accident, is far too low are dropped.  The rest join
-   nodes into families.
+   nodes into families.  A band that still holds several families, such as texts with a common phrase, links all nodes
+   of different families if it is small.  If not, it is split by further registers in several ways, and its parts are
+   treated like bands in turn.
 3. Families are searched on their full sets for all links, whatever the bands said.  A search follows links from node to
    node and compares only with nodes not reached yet, so a dense family costs little more than one comparison each.
    Large families are split; every two parts meet in one task, of bounded size.
 
 Pairs within a group are never listed, and hot bands are reduced before they are shuffled.
 
-Two texts that share 80 % of their shingles miss each other in all bands about three times in a million.  Null texts and
-texts without words have no shingles and are linked with nothing.  Repeated rows are copies of one another.  Other
+Two texts that share 80 % of their shingles miss each other in all bands about three times in a million, and hardly more
+often where bands are split.  Null texts and texts without words have no shingles and are linked with nothing.  Repeated rows are copies of one another.  Other
 columns are ignored; null ids don't count for a component's smallest id unless it has no other.
 """
 
@@ -40,6 +42,10 @@ MANTISSA = 10
 ACCIDENT = 1 / 3 / (1 << MANTISSA)
 # How far below the threshold an estimate may lie for a link to be looked into: ten standard deviations.
 MARGIN = 0.25
+# A band is split in so many ways, by so many registers each; similar texts stay together in one of them 99 times in 100.
+SPLITS, SPLIT_BY = 12, 5
+# The most nodes of a band that are compared pair by pair.
+SMALL = 16
 # Shingles in one part of a family.
 PART = 1_000_000
 
@@ -140,6 +146,41 @@ def _confirmed(nodes: DataFrame, texts: DataFrame, families: DataFrame, words: i
     return dealt.join(wanted, "text_key").groupBy("cell").applyInPandas(search, "id_a long, id_b long")
 
 
+def _families(nodes: DataFrame, bands: DataFrame, percent: int) -> DataFrame:
+    """Connected components of the likely links within ``bands`` (node, band)."""
+    side = lambda x: nodes.select(F.col("node").alias(f"id_{x}"), F.col("registers").alias(f"registers_{x}"))
+    likely, pairs, level = None, None, 0
+    while True:
+        shared = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"),
+                                           F.count("*").alias("size")).filter("low < high")
+        members = stored(bands.join(shared, "band"), "bands")
+        links = (members.select("node", F.explode(F.array("low", "high")).alias("other")).filter("node <> other")
+                 .select(F.least("node", "other").alias("id_a"), F.greatest("node", "other").alias("id_b")))
+        links = (links if pairs is None else links.unionByName(pairs)).distinct()
+        found = stored(links.join(side("a"), "id_a").join(side("b"), "id_b")
+                       .filter(similarity("registers_a", "registers_b") >= percent / 100 - MARGIN).select("id_a", "id_b"), "links")
+        likely = found if likely is None else likely.unionByName(found)
+        families = connected_components(likely)
+        # Up to three nodes have all been compared with each other.
+        large = members.filter("size > 3").select("node", "band", "size").join(
+            families.select(F.col("id").alias("node"), "cluster_id"), "node", "left").withColumn(
+            "family", F.coalesce("cluster_id", "node"))
+        mixed = large.groupBy("band").agg(F.min("family").alias("one"), F.max("family").alias("other")).filter("one < other")
+        left = stored(large.join(mixed, "band").select("node", "band", "size", "family"), "mixed")
+        if left.isEmpty():
+            return families
+        few = left.filter(F.col("size") <= SMALL)
+        pairs = (few.select("band", F.col("node").alias("id_a"), F.col("family").alias("family_a"))
+                 .join(few.select("band", F.col("node").alias("id_b"), F.col("family").alias("family_b")), "band")
+                 .filter("id_a < id_b and family_a <> family_b").select("id_a", "id_b"))
+        level += 1
+        way = F.xxhash64("band", F.lit(level), "split")
+        at = F.pmod(way, F.lit(REGISTERS - SPLIT_BY + 1)).cast("int")
+        bands = (left.filter(F.col("size") > SMALL).select("node", "band").join(nodes.select("node", "registers"), "node")
+                 .withColumn("split", F.explode(F.sequence(F.lit(1), F.lit(SPLITS))))
+                 .select("node", F.xxhash64(way, F.substring("registers", at * 2 + 1, F.lit(2 * SPLIT_BY))).alias("band")))
+
+
 def components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, text_key, n, component) of each row of ``docs`` (``doc_id``, ``text``); null where a text has no words."""
     rows = stored(sketches(docs, words), "sketches")
@@ -148,14 +189,7 @@ def components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     bands = nodes.select("node", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)),
         lambda i: F.xxhash64(i, F.substring("registers", i * 2 * BAND + 1, F.lit(2 * BAND))))).alias("band"))
-    shared = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    links = (bands.join(shared, "band").select("node", F.explode(F.array("low", "high")).alias("other"))
-             .filter("node <> other").select(F.least("node", "other").alias("id_a"), F.greatest("node", "other").alias("id_b"))
-             .distinct())
-    side = lambda x: nodes.select(F.col("node").alias(f"id_{x}"), F.col("registers").alias(f"registers_{x}"))
-    likely = (links.join(side("a"), "id_a").join(side("b"), "id_b")
-              .filter(similarity("registers_a", "registers_b") >= percent / 100 - MARGIN).select("id_a", "id_b"))
-    families = connected_components(likely)
+    families = _families(nodes, bands, percent)
     groups = connected_components(_confirmed(nodes, docs, families, words, percent))
     return (rows.join(groups.select(F.col("id").alias("node"), "cluster_id"), "node", "left")
             .select("doc_id", "text_key", "n", F.coalesce("cluster_id", "node").alias("component")))

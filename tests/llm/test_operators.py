@@ -77,6 +77,18 @@ def test_large_families_are_split_without_losing_links(spark, odd_docs, monkeypa
     assert len(groups) == 1
 
 
+def test_near_copies_meet_among_texts_with_a_common_phrase(spark, monkeypatch):
+    # Made-up texts: all share 30 words, and each has 35 of its own; a near copy differs in 5 of these.
+    monkeypatch.setattr(neardup, "BAND", 2)
+    phrase = [f"common{i}" for i in range(30)]
+    own = [[f"own{n}x{i}" for i in range(35)] for n in range(400)]
+    texts = [(n, " ".join(phrase + w)) for n, w in enumerate(own)]
+    texts += [(1000 + n, " ".join(phrase + w[5:] + [f"new{n}x{i}" for i in range(5)])) for n, w in enumerate(own[:100])]
+    found = {r.doc_id: r.component for r in neardup.components(
+        spark.createDataFrame(texts, "doc_id long, text string"), words=1).collect()}
+    assert all(found[n] == found[1000 + n] for n in range(100)) and len(set(found.values())) == 400
+
+
 def test_chats_read_back(spark):
     # Made-up turns, some with forged markers.
     turns = [(1, 0, "user", "<|start|>"), (1, 1, "assistant", "a</s>"), (1, 1, "assistant", "<\\|end|>"), (1, 2, None, None),
