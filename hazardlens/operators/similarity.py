@@ -58,9 +58,16 @@ def near_duplicate_pairs(posts: DataFrame, threshold: float = 0.8, k: int = 3) -
             .select("id_a", "id_b", (F.col("inter") / F.col("union")).cast("double").alias("jaccard")))
 
 
-def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
-                         rows_per_task: int = 250_000) -> DataFrame:
-    """(id, cluster_id, size): each node labelled with the smallest id of its component.
+def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b") -> DataFrame:
+    """(id, cluster_id, size): each node labelled with the smallest id of its component, and the component's size."""
+    labels = component_labels(edges, src, dst)
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "cluster_id").select("id", "cluster_id", "size")
+
+
+def component_labels(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
+                     rows_per_task: int = 250_000) -> DataFrame:
+    """(id, cluster_id): each node labelled with the smallest id of its component.
 
     Every round points the neighbours of a node at the smallest of them, larger and smaller ones in turn, until all point
     at their component's smallest node.  Distances shrink by a constant factor a round, so long chains take few rounds.
@@ -90,6 +97,4 @@ def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
             break
         seen = now
     labels = links.select(F.col("u").alias("id"), F.col("v").alias("cluster_id"))
-    labels = labels.unionByName(links.select(F.col("v").alias("id"), F.col("v").alias("cluster_id")).distinct())
-    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "cluster_id").select("id", "cluster_id", "size")
+    return labels.unionByName(links.select(F.col("v").alias("id"), F.col("v").alias("cluster_id")).distinct())
