@@ -24,15 +24,15 @@ from pyspark.sql import functions as F
 
 from hazardlens.llm.common import bound, read, stored
 
-# Words are runs of digits, lower-case letters and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What lies between words, which are runs of digits, lower-case letters and anything beyond ASCII.
+BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SPAN, GRAM = 10, 5
 
 
 def word_codes(text: Column) -> Column:
     """A hash for each word of a text, in order, with A-Z lower-cased."""
     lower = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.transform(F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
+    return F.transform(F.array_remove(F.split(lower, BETWEEN), ""), lambda w: F.xxhash64(w))
 
 
 def _windows(values: Column, size: int, use) -> Column:
