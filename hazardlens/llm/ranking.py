@@ -33,9 +33,11 @@ from hazardlens.llm.common import read, stored
 # Terms are runs of ASCII letters, lower-cased, of digits and of anything beyond ASCII; the rest become spaces.
 _LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 # Slots of a sketch for each distinct term.
-SLOTS = 16
+SLOTS = 8
 # The most query terms searched at once, and the most sketch lookups held in memory.
-BLOCK_TERMS, LOOKUPS = 50_000, 4_000_000
+BLOCK_TERMS, LOOKUPS = 50_000, 1_000_000
+# Texts that are indexed together.
+TEXTS = 500
 # Saturation in tenths, and the weight of a text's length in percent.
 K1, B = 8, 90
 LAST = 1 << 63
@@ -57,7 +59,7 @@ def sketch(terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def build_index(docs: DataFrame) -> DataFrame:
     """(doc_id, n, terms, counts, sketch) of each row of ``docs`` (doc_id, text) that has terms; ``n`` counts them all."""
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, len(b), TEXTS)):
             rows = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 found = term_hashes(text.as_py())
