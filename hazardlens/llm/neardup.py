@@ -14,8 +14,8 @@
 
 Pairs within a group are never listed, and hot bands are reduced before they are shuffled.
 
-Two texts that share 80 % of their shingles miss each other in all bands about three times in a million, and hardly more
-often where bands are split.  Null texts and texts without words have no shingles and are linked with nothing.  Repeated rows are copies of one another.  Other
+Two texts that share 80 % of their shingles miss each other in all bands about three times in a million, and two times in
+10,000 where all their bands are split.  Null texts and texts without words have no shingles and are linked with nothing.  Repeated rows are copies of one another.  Other
 columns are ignored; null ids don't count for a component's smallest id unless it has no other.
 """
 
@@ -33,7 +33,7 @@ from pyspark.sql.types import DoubleType
 
 from hazardlens.llm.common import read, stored
 from hazardlens.llm.wordhash import mix64, shingle_set
-from hazardlens.operators.similarity import connected_components
+from hazardlens.operators.similarity import component_labels
 
 REGISTERS = 256
 BAND = 6
@@ -42,8 +42,9 @@ MANTISSA = 10
 ACCIDENT = 1 / 3 / (1 << MANTISSA)
 # How far below the threshold an estimate may lie for a link to be looked into: ten standard deviations.
 MARGIN = 0.25
-# A band is split in so many ways, by so many registers each; similar texts stay together in one of them 99 times in 100.
-SPLITS, SPLIT_BY = 12, 5
+# A band is split in so many ways, by so many registers each.  Similar texts stay together in one of them 7 times in 10,
+# and share some ten bands that all repeat the test.
+SPLITS, SPLIT_BY = 3, 5
 # The most nodes of a band that are compared pair by pair.
 SMALL = 16
 # Shingles in one part of a family.
@@ -121,9 +122,10 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
 
 def _confirmed(nodes: DataFrame, texts: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
     """(id_a, id_b): links found on the full sets of each family."""
-    members = families.select(F.col("id").alias("node"), F.col("cluster_id").alias("family")).join(
-        nodes.select("node", "n", "text_key"), "node")
-    sizes = members.groupBy("family").agg(F.ceil(F.sum("n") / PART).alias("parts"), F.sum("n").alias("size"))
+    members = families.join(nodes.select("node", "n", "text_key"), "node")
+    sizes = stored(members.groupBy("family").agg(F.ceil(F.sum("n") / PART).alias("parts"), F.sum("n").alias("size"),
+                                                 F.count("*").alias("nodes")).filter("nodes > 1"), "families")
+    members = members.join(sizes.select("family"), "family", "left_semi")
     bins = max(1, (sizes.agg(F.sum("size")).first()[0] or 0) // PART)
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
     cell = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("family"), F.lit(bins))).otherwise(
@@ -146,10 +148,19 @@ def _confirmed(nodes: DataFrame, texts: DataFrame, families: DataFrame, words: i
     return dealt.join(wanted, "text_key").groupBy("cell").applyInPandas(search, "id_a long, id_b long")
 
 
+def _joined(families: DataFrame, links: DataFrame) -> DataFrame:
+    """``families`` (node, family) after joining those that ``links`` connect."""
+    side = lambda x: families.select(F.col("node").alias(f"id_{x}"), F.col("family").alias(f"family_{x}"))
+    between = links.join(side("a"), "id_a").join(side("b"), "id_b").filter("family_a <> family_b")
+    labels = stored(component_labels(between, "family_a", "family_b"), "labels")
+    return stored(families.join(labels.withColumnRenamed("id", "family"), "family", "left")
+                  .select("node", F.coalesce("cluster_id", "family").alias("family")), "families")
+
+
 def _families(nodes: DataFrame, bands: DataFrame, percent: int) -> DataFrame:
-    """Connected components of the likely links within ``bands`` (node, band)."""
+    """(node, family) of all nodes: connected components of the likely links within ``bands`` (node, band)."""
     side = lambda x: nodes.select(F.col("node").alias(f"id_{x}"), F.col("registers").alias(f"registers_{x}"))
-    likely, pairs, level = None, None, 0
+    families, pairs, level = nodes.select("node", F.col("node").alias("family")), None, 0
     while True:
         shared = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"),
                                            F.count("*").alias("size")).filter("low < high")
@@ -157,14 +168,12 @@ def _families(nodes: DataFrame, bands: DataFrame, percent: int) -> DataFrame:
         links = (members.select("node", F.explode(F.array("low", "high")).alias("other")).filter("node <> other")
                  .select(F.least("node", "other").alias("id_a"), F.greatest("node", "other").alias("id_b")))
         links = (links if pairs is None else links.unionByName(pairs)).distinct()
-        found = stored(links.join(side("a"), "id_a").join(side("b"), "id_b")
-                       .filter(similarity("registers_a", "registers_b") >= percent / 100 - MARGIN).select("id_a", "id_b"), "links")
-        likely = found if likely is None else likely.unionByName(found)
-        families = connected_components(likely)
+        likely = stored(links.join(side("a"), "id_a").join(side("b"), "id_b")
+                        .filter(similarity("registers_a", "registers_b") >= percent / 100 - MARGIN)
+                        .select("id_a", "id_b"), "links")
+        families = _joined(families, likely)
         # Up to three nodes have all been compared with each other.
-        large = members.filter("size > 3").select("node", "band", "size").join(
-            families.select(F.col("id").alias("node"), "cluster_id"), "node", "left").withColumn(
-            "family", F.coalesce("cluster_id", "node"))
+        large = members.filter("size > 3").select("node", "band", "size").join(families, "node")
         mixed = large.groupBy("band").agg(F.min("family").alias("one"), F.max("family").alias("other")).filter("one < other")
         left = stored(large.join(mixed, "band").select("node", "band", "size", "family"), "mixed")
         if left.isEmpty():
@@ -190,7 +199,7 @@ def components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
         F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)),
         lambda i: F.xxhash64(i, F.substring("registers", i * 2 * BAND + 1, F.lit(2 * BAND))))).alias("band"))
     families = _families(nodes, bands, percent)
-    groups = connected_components(_confirmed(nodes, docs, families, words, percent))
+    groups = component_labels(_confirmed(nodes, docs, families, words, percent))
     return (rows.join(groups.select(F.col("id").alias("node"), "cluster_id"), "node", "left")
             .select("doc_id", "text_key", "n", F.coalesce("cluster_id", "node").alias("component")))
 
