@@ -13,6 +13,7 @@ from typing import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,17 +125,22 @@ class OnnxTextClassifier:
 
     The session and the word-piece tokenizer are built once per worker;
     each batch is padded to its longest text (at most 512 ids) and the
-    model's first output is taken as the logits.
+    model's first output is taken as the logits.  ``model`` is a path that
+    every worker can open, or a broadcast of the file's bytes.
     """
 
-    def __init__(self, model_path: str, vocab: dict[str, int], max_length: int = 512, device: str = "cpu"):
-        self.model_path, self.vocab, self.max_length, self.device = model_path, vocab, max_length, device
+    def __init__(self, model: str | Broadcast, vocab: dict[str, int], max_length: int = 512, device: str = "cpu"):
+        self.model, self.vocab, self.max_length, self.device = model, vocab, max_length, device
 
     def __call__(self) -> LogitsModel:
         import onnxruntime as ort
         from hazardlens.functions.wordpiece import build_tokenizer
         providers = ["CUDAExecutionProvider", "CPUExecutionProvider"] if self.device == "cuda" else ["CPUExecutionProvider"]
-        session = ort.InferenceSession(self.model_path, providers=providers)
+        # Spark runs as many tasks as there are cores; each gets one thread.
+        options = ort.SessionOptions()
+        options.intra_op_num_threads = 1
+        source = self.model if isinstance(self.model, str) else self.model.value
+        session = ort.InferenceSession(source, options, providers=providers)
         tokenizer = build_tokenizer(self.vocab, self.max_length)
         tokenizer.enable_padding(pad_id=self.vocab["[PAD]"], pad_token="[PAD]")
         names = {i.name for i in session.get_inputs()}

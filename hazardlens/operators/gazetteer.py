@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlens.functions.text import strip_ws, word_tokens
-from hazardlens.operators.lexicon import ModelLoadError
+from hazardlens.operators.lexicon import TooLargeToInline
 
 # Largest name index shipped inside the plan as a constant map.
 MAX_INLINE_KEYS = 100_000
@@ -58,7 +58,7 @@ class Gazetteer:
     def from_table(cls, place_names: DataFrame, max_keys: int = MAX_INLINE_KEYS) -> "Gazetteer":
         rows = name_index(place_names).limit(max_keys + 1).collect()
         if len(rows) > max_keys:
-            raise ModelLoadError(f"gazetteer index larger than {max_keys} keys")
+            raise TooLargeToInline(f"gazetteer index larger than {max_keys} keys")
         return cls(first_names={r.key: r.first_name for r in rows},
                    all_names={r.key: list(r.names) for r in rows},
                    max_tokens=max((r.ntok for r in rows), default=0))

@@ -25,6 +25,10 @@ class ModelLoadError(RuntimeError):
     """The classifier could not be loaded; the job must fail."""
 
 
+class TooLargeToInline(ModelLoadError):
+    """The dictionary has more entries than a plan should carry; joins take over."""
+
+
 def constant_map(mapping: dict, value_type: str) -> Column:
     """A map literal that Catalyst folds once at planning time."""
     return F.from_json(F.lit(json.dumps(mapping, ensure_ascii=False)), f"map<string,{value_type}>")
@@ -47,7 +51,7 @@ class Lexicon:
         if not rows:
             raise ModelLoadError("the hazard lexicon is empty or unreadable")
         if len(rows) > max_terms:
-            raise ModelLoadError(f"lexicon larger than {max_terms} terms; use score_by_join")
+            raise TooLargeToInline(f"lexicon larger than {max_terms} terms")
         return cls(weights={r.term: float(r.weight) for r in rows},
                    hazards={r.term: r.hazard for r in rows if r.hazard is not None})
 

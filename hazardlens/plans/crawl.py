@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazardlens.functions.text import utc_date
 from hazardlens.sources.pages import page_posts, page_summaries, post_containers, usable_pages
 from hazardlens.sources.sinks import overwrite_partitions
+from hazardlens.sources.snapshots import name_date, read_csv_folder, snapshot_records, write_csv_days
 
 SNAPSHOT_COLUMNS = ["page_id", "pos", "id", "text", "ingest_date"]
 
@@ -23,6 +24,14 @@ def write_daily_snapshot(snapshot: DataFrame, target: str, fmt: str = "parquet")
     overwrite_partitions(snapshot, target, ["ingest_date"], fmt=fmt)
 
 
+def export_snapshot_csv(feed_pages: DataFrame, folder: str) -> DataFrame:
+    """Writes the daily snapshot as the CSV files that the publisher reads, and returns the records that they hold."""
+    posts = ingest_pages(feed_pages).checkpoint()
+    write_csv_days(posts, folder)
+    records = snapshot_records(read_csv_folder(posts.sparkSession, folder))
+    return records.select(name_date().alias("ingest_date"), "id", "text")
+
+
 def count_page_posts(feed_pages: DataFrame) -> DataFrame:
     return page_summaries(feed_pages).select(F.col("page_id").cast("bigint"), "containers", "kept", "linkless")
 

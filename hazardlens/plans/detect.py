@@ -11,21 +11,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazardlens.operators.bigdict import JoinedClassifier, JoinedExtractor
 from hazardlens.operators.dedupe import RESULT_COLUMNS, earliest_per_id, merge_results
 from hazardlens.operators.gazetteer import Gazetteer
-from hazardlens.operators.lexicon import Lexicon
+from hazardlens.operators.lexicon import MAX_INLINE_TERMS, Lexicon, TooLargeToInline
 from hazardlens.operators.models import Classifier, DictionaryExtractor, Extractor, LexiconClassifier
 from hazardlens.sources.messages import kept_posts, read_messages
-from hazardlens.sources.sinks import VersionedTable, append_results
+from hazardlens.sources.sinks import append_results
 
 KEY = ["topic", "partition", "offset", "timestamp"]
 
 
-def standard_models(hazard_terms: DataFrame, place_names: DataFrame) -> tuple[Classifier, Extractor]:
-    """The lexicon classifier and dictionary extractor; fails when the lexicon cannot load."""
-    lexicon = Lexicon.from_table(hazard_terms)
-    gazetteer = Gazetteer.from_table(place_names)
-    return LexiconClassifier(lexicon), DictionaryExtractor(lexicon, gazetteer)
+def standard_models(hazard_terms: DataFrame, place_names: DataFrame,
+                    max_inline: int = MAX_INLINE_TERMS) -> tuple[Classifier, Extractor]:
+    """The lexicon classifier and dictionary extractor; fails when the lexicon cannot load.
+
+    Dictionaries of up to ``max_inline`` entries become part of the plan; larger ones are joined.
+    """
+    try:
+        lexicon = Lexicon.from_table(hazard_terms, max_inline)
+        classifier = LexiconClassifier(lexicon)
+    except TooLargeToInline:
+        lexicon, classifier = None, JoinedClassifier(hazard_terms)
+    try:
+        gazetteer = Gazetteer.from_table(place_names, max_inline) if lexicon else None
+    except TooLargeToInline:
+        gazetteer = None
+    if gazetteer:
+        return classifier, DictionaryExtractor(lexicon, gazetteer)
+    return classifier, JoinedExtractor(hazard_terms, place_names)
 
 
 def classify_positives(posts: DataFrame, classifier: Classifier) -> DataFrame:
@@ -100,10 +114,3 @@ def upsert_results(reports: DataFrame, messages: DataFrame, classifier: Classifi
                    extractor: Extractor) -> DataFrame:
     """The results table after merging the topic's results into it by ID."""
     return merge_results(reports, detect_events(messages, classifier, extractor))
-
-
-def upsert_into_table(table: VersionedTable, messages: DataFrame, classifier: Classifier,
-                      extractor: Extractor) -> str:
-    """Rewrite a versioned results table with the merged rows; readers never see a partial table."""
-    merged = upsert_results(table.read(), messages, classifier, extractor)
-    return table.commit(merged)

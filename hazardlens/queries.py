@@ -11,6 +11,7 @@ they are.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,11 @@ from hazardlens.operators import similarity, timeline
 from hazardlens.operators.dedupe import earliest_per_id, latest_result_per_id
 from hazardlens.operators.gazetteer import Gazetteer, place_ancestry as ancestry
 from hazardlens.operators.lexicon import Lexicon
-from hazardlens.plans import crawl, publish, quality, replies, reports
+from hazardlens.plans import crawl, publish, quality, recovery, replies, reports, results_table, scoring
 from hazardlens.plans import detect as detect_plan
 from hazardlens.session import scratch_path
 from hazardlens.sources.messages import kept_posts, quarantine_messages
-from hazardlens.sources.sinks import VersionedTable, append_results
+from hazardlens.sources.sinks import append_results
 from hazardlens.sources.tables import Tables
 
 
@@ -64,11 +65,19 @@ def append_unseen_ids(spark: SparkSession, data_dir: str, root: str | None = Non
 def upsert_event_reports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The results table after merging the topic's results into it by post id."""
     t = Tables(spark, data_dir)
-    classifier, extractor = _models(t)
-    table = VersionedTable(spark, f"{root or scratch_path(spark, 'upsert')}/event_reports")
-    reports = table.read() if table.exists() else t.event_reports
-    table.commit(detect_plan.upsert_results(reports, t.topic_messages, classifier, extractor))
-    return table.read()
+    folder = f"{root or scratch_path(spark, 'upsert')}/event_reports"
+    rows = _events(t)
+    if not results_table.table_exists(spark, folder):
+        rows = t.event_reports.select(*rows.columns).unionByName(rows)
+    results_table.merge_into_results(rows, folder, f"run-{uuid.uuid4().hex}")
+    return results_table.read_results(spark, folder)
+
+
+def rebuild_results_from_logs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The results table as the logged answers of classifier and extractor give it."""
+    t = Tables(spark, data_dir)
+    rows = recovery.results_from_logs(t.topic_messages, t.model_logits, t.llm_replies)
+    return _appended(rows, f"{root or scratch_path(spark, 'rebuild')}/results")
 
 
 def results_latest_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,6 +284,20 @@ def _model_path(spark: SparkSession, data_dir: str) -> str:
     return f"{checkpoint_root(spark)}/disaster-classifier-{digest}"
 
 
+def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each logged classifier version against the hand labels."""
+    t = Tables(spark, data_dir)
+    return quality.compare_model_versions(t.labeled_posts, t.model_logits)
+
+
+def classify_text_onnx(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every kept message scored by the supplied transformer; scores of texts are kept under ``root``."""
+    t = Tables(spark, data_dir)
+    scored = scoring.classify_posts(kept_posts(t.topic_messages).select("partition", "offset", "id", "text"),
+                                    t.model_files, f"{root or scratch_path(spark, 'scores')}/texts")
+    return scored.select("partition", "offset", "id", "prediction", "confidence")
+
+
 def train_disaster_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Held-out predictions of a classifier trained on the hand labels; the model is saved."""
     t = Tables(spark, data_dir)
@@ -331,6 +354,11 @@ def ingest_pages(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return spark.read.schema(posts.schema).parquet(folder)
 
 
+def export_snapshot_csv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The crawled posts written as daily CSV files, and read back from these."""
+    return crawl.export_snapshot_csv(Tables(spark, data_dir).feed_pages, f"{root or scratch_path(spark, 'export')}/crawl")
+
+
 def count_page_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post containers, kept posts and linkless containers per usable page."""
     return crawl.count_page_posts(Tables(spark, data_dir).feed_pages)
@@ -468,7 +496,7 @@ def detect_events_incremental(spark: SparkSession, data_dir: str, root: str | No
     classifier, extractor = _models(t)
     run(_topic_stream(spark, t), classifier, extractor, f"{root}/results", f"{root}/checkpoint")
     schema = detect_plan.detect_events(t.topic_messages, classifier, extractor).schema
-    return spark.read.schema(schema).parquet(f"{root}/results")
+    return spark.read.schema(schema).parquet(f"{root}/results").select(*schema.names)
 
 
 def stream_dedupe_within_watermark(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -496,12 +524,21 @@ def stream_results_upsert(spark: SparkSession, data_dir: str, root: str | None =
     from hazardlens.streaming.jobs import stream_results_upsert as run
     t = Tables(spark, data_dir)
     root = root or scratch_path(spark, "upsert-stream")
-    table = VersionedTable(spark, f"{root}/event_reports")
-    if not table.exists():
-        table.commit(t.event_reports.select(*detect_plan.RESULT_COLUMNS))
-    classifier, extractor = _models(t)
-    run(_topic_stream(spark, t), classifier, extractor, table, f"{root}/checkpoint")
-    return table.read()
+    folder = f"{root}/event_reports"
+    if not results_table.table_exists(spark, folder):
+        results_table.merge_into_results(t.event_reports, folder, "earlier")
+    run(_topic_stream(spark, t), *_models(t), folder, f"{root}/checkpoint")
+    return results_table.read_results(spark, folder)
+
+
+def stream_publish_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Files and messages per crawl day, as counted by the stream that published them."""
+    from hazardlens.streaming.jobs import published_counts, read_stream, stream_publish_counts as run
+    t = Tables(spark, data_dir)
+    root = root or scratch_path(spark, "counted-stream")
+    files = read_stream(spark, t.path("snapshot_files"), schema=t.snapshot_files.schema)
+    run(files.select("path", "crawled_on", "content"), f"{root}/topic", f"{root}/counts", f"{root}/checkpoint")
+    return published_counts(spark, f"{root}/counts")
 
 
 def stream_posts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -1,18 +1,13 @@
-"""Writers: the results table, the message topic, and versioned tables.
+"""Writers: results, the message topic, and folders replaced partition by partition.
 
 ``append_results`` and ``publish_messages`` pass options through to any
 installed connector (JDBC, Kafka, a warehouse connector) and default to
-Parquet folders.  ``VersionedTable`` rewrites a table as a new version and
-switches readers to it with one atomic rename, so a job failing midway
-leaves the previous version readable and whole.
+Parquet folders.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -57,85 +52,3 @@ def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str], *,
 def replace_partition(df: DataFrame, target: str, column: str, value: str) -> None:
     """Make ``df`` the whole content of one partition of ``target``, also when it has no rows."""
     df.drop(column).write.mode("overwrite").parquet(f"{target}/{column}={value}")
-
-
-class VersionedTable:
-    """A Parquet table rewritten as whole versions behind numbered commit files.
-
-    Layout: ``<root>/v-<id>/`` holds each version; ``<root>/_commits/<n>``
-    names the version committed as number ``n`` and, for every stream merged
-    into the table so far, the last batch applied.  A new version is written in full first, then its commit file is
-    renamed into place (an atomic rename onto a new name on Hadoop file
-    systems).  Readers take the highest commit, so a job failing midway leaves
-    the previous version readable and whole, and a replayed micro-batch can
-    be recognised and skipped.  Of the versions that one object writes, the
-    latest two stay: readers of the one before are not cut off.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._jvm = jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._Path(self.root).getFileSystem(conf)
-        self._commits = f"{self.root}/_commits"
-        self._written: list[str] = []
-
-    def _latest(self) -> tuple[int, str, dict[str, int]] | None:
-        d = self._Path(self._commits)
-        if not self._fs.exists(d):
-            return None
-        numbers = [int(st.getPath().getName()) for st in self._fs.listStatus(d)
-                   if st.getPath().getName().isdigit()]
-        if not numbers:
-            return None
-        n = max(numbers)
-        stream = self._fs.open(self._Path(f"{self._commits}/{n}"))
-        try:
-            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            version, _, batches = reader.readLine().strip().partition(" ")
-        finally:
-            stream.close()
-        return n, version, json.loads(batches)
-
-    def exists(self) -> bool:
-        return self._latest() is not None
-
-    def last_batch(self, stream: str) -> int:
-        """The last batch of ``stream`` that the table holds, -1 if none."""
-        latest = self._latest()
-        return latest[2].get(stream, -1) if latest else -1
-
-    def read(self) -> DataFrame:
-        latest = self._latest()
-        if latest is None:
-            raise FileNotFoundError(f"no version committed under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{latest[1]}")
-
-    def commit(self, df: DataFrame, applied: dict[str, int] | None = None) -> str:
-        """Write ``df`` as a new version and make it the readable one.
-
-        ``applied`` names a stream and its batch that this version adds; what
-        is recorded of other streams stays.
-        """
-        latest = self._latest()
-        batches = json.dumps({**(latest[2] if latest else {}), **(applied or {})})
-        number = (latest[0] + 1) if latest else 0
-        version = f"v-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{version}")
-        self._fs.mkdirs(self._Path(self._commits))
-        tmp = self._Path(f"{self._commits}/.tmp-{uuid.uuid4().hex}")
-        out = self._fs.create(tmp, False)
-        try:
-            out.write(bytearray(f"{version} {batches}\n", "utf-8"))
-        finally:
-            out.close()
-        if not self._fs.rename(tmp, self._Path(f"{self._commits}/{number}")):
-            self._fs.delete(tmp, False)
-            raise RuntimeError(f"another writer committed {self.root} version {number} first")
-        self._written.append(version)
-        if len(self._written) > 2:
-            self._fs.delete(self._Path(f"{self.root}/{self._written.pop(0)}"), True)
-        return version

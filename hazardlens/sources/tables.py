@@ -17,6 +17,7 @@ TABLE_NAMES = (
     "place_names",       # gazetteer
     "hazard_terms",      # weighted disaster lexicon
     "token_vocab",       # word-piece vocabulary
+    "model_files",       # exported classifier
 )
 
 
@@ -90,3 +91,7 @@ class Tables:
     @cached_property
     def token_vocab(self) -> DataFrame:
         return self.read("token_vocab")
+
+    @cached_property
+    def model_files(self) -> DataFrame:
+        return self.read("model_files")

@@ -21,9 +21,9 @@ def test_results_are_appended_and_merged(spark, odd, scratch):
     assert sorted(ids) == sorted({r.ID for r in rows.collect()} - known - {None})
     assert sum(r.ID is None for r in unseen.collect()) == sum(r.ID is None for r in rows.collect())
     merged = queries.upsert_event_reports(spark, odd, scratch)
-    keyed = merged.filter("ID is not null")
+    keyed = _bag(merged.filter("ID is not null"))
     again = queries.upsert_event_reports(spark, odd, scratch)
-    assert _bag(again.filter("ID is not null")) == _bag(keyed)
+    assert _bag(again.filter("ID is not null")) == keyed
 
 
 def test_a_day_is_published_record_by_record(spark, odd, scratch):
