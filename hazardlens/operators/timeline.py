@@ -46,6 +46,16 @@ def first_report_per_event(results: DataFrame) -> DataFrame:
                     F.col("_f.ID").alias("first_id"), "reports"))
 
 
+def report_hours(results: DataFrame) -> DataFrame:
+    """Reports with a place, summed up by (location, disaster, UTC hour, id): first and last time and their number."""
+    report = F.struct(F.col("LOCATION").alias("location"), F.col("DISASTER").alias("disaster"),
+                      F.col(TS).alias("ts"), F.col("ID").alias("id"))
+    # Filtered inside a generator: Spark would copy the search for places into a plain filter and run it twice.
+    rows = results.select(F.inline(F.filter(F.array(report), lambda r: r["location"] != "None")))
+    return (rows.groupBy("location", "disaster", utc_hour(F.col("ts")).alias("hour"), "id")
+            .agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"), F.count(F.lit(1)).alias("n")))
+
+
 def event_sessions(results: DataFrame, gap_hours: float = 6.0) -> DataFrame:
     """Episodes of one disaster at one place separated by quiet gaps longer than ``gap_hours``.
 
@@ -54,18 +64,16 @@ def event_sessions(results: DataFrame, gap_hours: float = 6.0) -> DataFrame:
     by ordering the hourly summaries only; distinct ids are then counted per
     session from hourly distinct (id) sets.
     """
+    # One pass over the rows; the small aggregate feeds both branches of what follows.
+    return episodes_of_hours(report_hours(results).checkpoint(), gap_hours)
+
+
+def episodes_of_hours(per_id: DataFrame, gap_hours: float = 6.0) -> DataFrame:
+    """Episodes of rows as :func:`report_hours` gives them; several rows may have the same hour and id."""
     if gap_hours < 1:
         raise ValueError("gap_hours below one hour needs a finer chunk than an hour")
     gap = int(gap_hours * MICROS_PER_HOUR)
     key = ["location", "disaster"]
-    report = F.struct(F.col("LOCATION").alias("location"), F.col("DISASTER").alias("disaster"),
-                      F.col(TS).alias("ts"), F.col("ID").alias("id"))
-    # Filtered inside a generator: Spark would copy the search for places into a plain filter and run it twice.
-    rows = (results.select(F.inline(F.filter(F.array(report), lambda r: r["location"] != "None")))
-            .withColumn("hour", utc_hour(F.col("ts"))))
-    # One pass over the rows; the small aggregate feeds both branches below.
-    per_id = rows.groupBy(*key, "hour", "id").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"),
-                                                 F.count(F.lit(1)).alias("n")).checkpoint()
     chunks = per_id.groupBy(*key, "hour").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"),
                                               F.sum("n").alias("n"))
     order = Window.partitionBy(*key).orderBy("hour")

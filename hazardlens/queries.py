@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlens.operators import classify as classify_ops
-from hazardlens.operators import similarity, timeline
+from hazardlens.operators import similarity, timeline, wordindex
 from hazardlens.operators.dedupe import earliest_per_id, latest_result_per_id
 from hazardlens.operators.gazetteer import Gazetteer, place_ancestry as ancestry
 from hazardlens.operators.lexicon import Lexicon
@@ -117,6 +117,15 @@ def search_posts(spark: SparkSession, data_dir: str, term: str = "disaster") ->
             .select("partition", "offset", "id", "text"))
 
 
+def rank_posts_by_hazard(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """For each disaster type, the twenty posts that match its words best, found through a stored word index."""
+    t = Tables(spark, data_dir)
+    folder = f"{root or scratch_path(spark, 'word-index')}/index"
+    wordindex.write_word_index(reports.first_posts(t.topic_messages).select("id", "text"), folder)
+    searches = t.hazard_terms.filter("hazard is not null and term is not null").select(F.col("hazard").alias("search"), "term")
+    return wordindex.search_index(spark, folder, searches, 20).withColumnRenamed("search", "hazard")
+
+
 def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per post id: the first arrival, with the number of copies."""
     posts = kept_posts(Tables(spark, data_dir).topic_messages)
@@ -519,6 +528,15 @@ def stream_hourly_hazard_counts(spark: SparkSession, data_dir: str, root: str |
     return latest_window_counts(spark, f"{root}/counts")
 
 
+def stream_event_episodes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Disaster episodes kept up to date by a stream, and whether each is still going on."""
+    from hazardlens.streaming.jobs import current_episodes, stream_event_episodes as run
+    t = Tables(spark, data_dir)
+    root = root or scratch_path(spark, "episodes-stream")
+    run(_topic_stream(spark, t), *_models(t), f"{root}/table", f"{root}/checkpoint")
+    return current_episodes(spark, f"{root}/table")
+
+
 def stream_results_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The results table after the stream merged every micro-batch into it by post id."""
     from hazardlens.streaming.jobs import stream_results_upsert as run
