@@ -14,6 +14,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\x0c\r"
 
 
+# Folders that this process wrote, by the DataFrame that reads them.
+_WRITTEN: dict[int, str] = {}
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
@@ -35,4 +39,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    _WRITTEN[id(back)] = path
+    return back
+
+
+def forget(df: DataFrame) -> None:
+    """Deletes what :func:`stored` wrote for ``df`` in this run; nothing may read it any more."""
+    spark, path = df.sparkSession, _WRITTEN.pop(id(df))
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -1,13 +1,13 @@
 """Language-model scores of whole texts from a hierarchical Pitman-Yor model learnt on the rest of the corpus.
 
 The model is a Chinese restaurant franchise.  Every word has a restaurant in which the words after it sit at tables; each
-table sends one customer to the restaurant that all contexts share.  How many tables a word has is sampled by Gibbs
-sweeps, and probabilities are taken at the mean over the samples.  What the shared restaurant leaves to new words is the
-probability of a word never seen.
+table sends one customer to the restaurant that all contexts share, where customers are seated by the same rule.  How many
+tables a word has in each is sampled by Gibbs sweeps, and a word's probability is the mean of what the samples predict.
+In the shared restaurant a new table has any word with the same chance; a word never seen counts as one more.
 
 The franchise is a table of word pairs.  A pair's seating depends on others only through the total tables of its
-restaurant and of its word, so a sweep sums these up, joins them to the pairs and seats all pairs side by side.  A pair
-that occurs once has one table, whatever the rest does, and takes no part in the sweeps.
+restaurant and its word's probability in the shared one, so a sweep sums these up, joins them to the pairs and seats all
+pairs side by side.  A pair that occurs once has one table, whatever the rest does, and takes no part in the sweeps.
 
 Texts aren't joined word by word.  They are turned into an index first: for each chunk of texts and each word pair, where
 the pair occurs.  The index meets the model on the pair, and each task sums up what its pairs add to each text.
@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlens.llm.common import read, stored
+from hazardlens.llm.common import forget, read, stored
 from hazardlens.llm.wordhash import word_hashes
 
 END = np.uint64(0x5EED)
@@ -110,52 +110,80 @@ def _discount(one: int | None, two: int | None) -> float:
     return min(0.95, max(0.05, (one or 0) / max(1, (one or 0) + 2 * (two or 0))))
 
 
-def learn(pairs: DataFrame) -> DataFrame:
-    """The model of a table of word pairs (before, word, n); pairs with ``n`` = 0 are predicted but not learnt from.
+def learn(places: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, float, int, int]:
+    """The model of an index of word pairs (before, word, n); pairs with ``n`` = 0 are predicted but not learnt from.
 
-    Returns before, word, the log10 probability ``score`` of the word there, and ``base``, that under smoothed word counts.
+    Returns the pairs that occur more than once, or in several rows, as (before, word, total, tables); contexts as (before,
+    customers, context_tables); words as (word, word_n, back), ``back`` being their probability in the shared restaurant;
+    the contexts' discount, the number of distinct words and that of tokens.  ``tables``, ``context_tables`` and ``back`` have a value for each sample.
     """
-    once = lambda c, n: F.count_if(F.col(c) == n)
-    sums = pairs.agg(F.sum("n").alias("n"), once("n", 1).alias("one"), once("n", 2).alias("two")).first()
-    words = pairs.groupBy("word").agg(F.sum("n").alias("n"))
-    kinds = words.agg(F.count_if(F.col("n") > 0).alias("all"), once("n", 1).alias("one"), once("n", 2).alias("two")).first()
-    discount, shared_discount = _discount(sums["one"], sums["two"]), _discount(kinds["one"], kinds["two"])
-
-    # Tables of pairs that occur once never change, so each pair seated anew carries their number along.
-    ones = lambda key: pairs.filter("n = 1").groupBy(key).agg(F.count("*").alias(f"{key}_ones"))
-    many = stored(pairs.filter("n > 1").join(ones("before"), "before", "left").join(ones("word"), "word", "left")
-                  .select("before", "word", "n", F.coalesce("before_ones", F.lit(0)).alias("before_ones"),
-                          F.coalesce("word_ones", F.lit(0)).alias("word_ones"), F.lit(1.0).alias("tables"),
-                          F.lit(0.0).alias("total")), "seated")
-    columns = many.columns
+    spark = places.sparkSession
+    once = lambda c: F.count_if(F.col(c) == 1)
+    several = stored(places.groupBy("before", "word").agg(
+        F.sum("n").alias("total"), F.count("*").alias("rows"), once("n").alias("single")).filter("total > 1 or rows > 1")
+        .withColumn("extra", F.col("single") - (F.col("total") == 1).cast("long")), "pairs")
+
+    def totals(key: str) -> DataFrame:
+        """Customers of each context or word, and how many of its pairs occur once, and so have one table for good."""
+        twice = several.groupBy(key).agg(F.sum("extra").alias("extra"))
+        return stored(places.groupBy(key).agg(F.sum("n").alias("customers"), once("n").alias("ones")).join(twice, key, "left")
+                      .select(key, "customers", (F.col("ones") - F.coalesce("extra", F.lit(0))).alias("ones")), "totals")
+
+    contexts, words = totals("before"), totals("word")
+    sums = contexts.agg(F.sum("customers").alias("n"), F.sum("ones").alias("one")).first()
+    kinds = words.agg(F.count_if(F.col("customers") > 0).alias("all"), once("customers").alias("one"),
+                      F.count_if(F.col("customers") == 2).alias("two")).first()
+    discount = _discount(sums["one"], several.filter("total = 2").count())
+    shared_discount, shared_tables = _discount(kinds["one"], kinds["two"]), kinds["all"]
+
+    seats = stored(several.filter("total > 1").select("before", "word", "total", F.lit(1.0).alias("tables"),
+                                                      F.array().cast("array<double>").alias("kept")), "seats")
+    columns, samples = seats.columns, []
     for sweep in range(BURN_IN + SAMPLES):
-        shared = STRENGTH + sums["one"] + (many.agg(F.sum("tables")).first()[0] or 0)
+        sent = lambda key, now=seats: now.groupBy(key).agg(F.sum("tables").alias("more"))
 
-        def seated(batches: Iterator[pd.DataFrame], sweep: int = sweep, shared: float = shared) -> Iterator[pd.DataFrame]:
+        def seated_words(batches: Iterator[pd.DataFrame], sweep: int = sweep, before: float = shared_tables) -> Iterator[pd.DataFrame]:
             for part, x in enumerate(batches):
-                rng = np.random.default_rng([sweep, TaskContext.get().partitionId(), part])
-                pull = (STRENGTH + discount * x["before_tables"]) * (x["word_tables"] - shared_discount) / shared
-                x["tables"] = seat(x["n"].to_numpy(), pull.to_numpy(), discount, rng)
-                x["total"] += x["tables"] * (sweep >= BURN_IN)
+                rng = np.random.default_rng([0, sweep, TaskContext.get().partitionId(), part])
+                pull = np.full(len(x), (STRENGTH + shared_discount * before) / (kinds["all"] + 1))
+                yield x.assign(own=np.where(x["sent"] > 0, seat(x["sent"].to_numpy(), pull, shared_discount, rng), 0.0))
+
+        # The shared restaurant: a customer for each table of the contexts, seated by the same rule.
+        met = words.join(sent("word"), "word", "left").select("word", (F.col("ones") + F.coalesce("more", F.lit(0.0))).alias("sent"))
+        shared = stored(met.sortWithinPartitions("word").mapInPandas(seated_words, "word long, sent double, own double"), "shared")
+        customers, shared_tables = (x or 0.0 for x in shared.agg(F.sum("sent"), F.sum("own")).first())
+        new = (STRENGTH + shared_discount * shared_tables) / (kinds["all"] + 1)
+        back = stored(shared.select("word", ((F.col("sent") - shared_discount * F.col("own") + new) / (STRENGTH + customers)).alias("back")), "back")
+        full = stored(contexts.join(sent("before"), "before", "left").select(
+            "before", (F.col("ones") + F.coalesce("more", F.lit(0.0))).alias("context_tables")), "contexts")
+        if sweep >= BURN_IN:
+            samples.append((full, back))
+
+        def seated(batches: Iterator[pd.DataFrame], sweep: int = sweep) -> Iterator[pd.DataFrame]:
+            for part, x in enumerate(batches):
+                rng = np.random.default_rng([1, sweep, TaskContext.get().partitionId(), part])
+                x["tables"] = seat(x["total"].to_numpy(), ((STRENGTH + discount * x["context_tables"]) * x["back"]).to_numpy(),
+                                   discount, rng)
                 yield x[columns]
 
-        tables = lambda key, now=many: now.groupBy(key).agg(F.sum("tables").alias("sum"))
-        met = (many.join(tables("before"), "before").withColumn("before_tables", F.col("sum") + F.col("before_ones")).drop("sum")
-               .join(tables("word"), "word").withColumn("word_tables", F.col("sum") + F.col("word_ones")))
-        many = stored(met.select(*columns, "before_tables", "word_tables").mapInPandas(seated, many.schema), "seated")
-
-    every = (pairs.filter("n < 2").select("before", "word", "n", F.col("n").cast("double").alias("tables"))
-             .unionByName(many.select("before", "word", "n", (F.col("total") / SAMPLES).alias("tables"))))
-    contexts = every.groupBy("before").agg(F.sum("n").alias("customers"), F.sum("tables").alias("before_tables"))
-    words = every.groupBy("word").agg(F.sum("n").alias("word_n"), F.sum("tables").alias("word_tables"))
-    shared = STRENGTH + sums["one"] + (many.agg(F.sum("total")).first()[0] or 0) / SAMPLES
-    back = F.when(F.col("word_n") > 0, F.col("word_tables") - shared_discount).otherwise(
-        STRENGTH + shared_discount * kinds["all"]) / shared
-    own = F.col("n") - discount * F.col("tables") + (STRENGTH + discount * F.col("before_tables")) * back
-    base = F.log10((F.col("word_n") + 0.5) / ((sums["n"] or 0) + 0.5 * (kinds["all"] + 1)))
-    return every.join(contexts, "before").join(words, "word").select(
-        "before", "word", (F.col("word_n") > 0).alias("known"), base.alias("base"),
-        F.log10(own / (STRENGTH + F.col("customers"))).alias("score"))
+        # What a sample predicts follows from its tables and the totals of the same moment.
+        kept = F.concat("kept", F.array("tables")) if sweep >= BURN_IN else F.col("kept")
+        old, rows = seats, seats.withColumn("kept", kept).join(full, "before").join(back, "word")
+        seats = stored(rows.sortWithinPartitions("before", "word").mapInPandas(seated, seats.schema), "seats")
+        forget(old)
+        # Spark deletes the shuffle files of past sweeps once the driver's JVM has dropped what refers to them.
+        spark.sparkContext._jvm.System.gc()
+
+    def over_samples(table: DataFrame, key: str, which: int, column: str) -> DataFrame:
+        for i, sample in enumerate(samples):
+            table = table.join(sample[which].withColumnRenamed(column, f"_{i}"), key)
+        return stored(table.withColumn(column, F.array(*[f"_{i}" for i in range(SAMPLES)])).drop(
+            "ones", *[f"_{i}" for i in range(SAMPLES)]), "samples")
+
+    rest = several.filter("total < 2").select("before", "word", "total", F.array_repeat(F.col("total").cast("double"), SAMPLES).alias("tables"))
+    pairs = seats.select("before", "word", "total", F.col("kept").alias("tables")).unionByName(rest)
+    return (pairs, over_samples(contexts, "before", 0, "context_tables"),
+            over_samples(words.withColumnRenamed("customers", "word_n"), "word", 1, "back"), discount, kinds["all"], sums["n"] or 0)
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -164,11 +192,16 @@ def score(docs: DataFrame) -> DataFrame:
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.
     """
     index = stored(index_words(docs), "words")
-    places = index.filter("word is not null")
-    pairs = stored(places.groupBy("before", "word").agg(F.sum("n").alias("n")), "pairs")
-    n = pairs.agg(F.sum("n")).first()[0] or 0
-    met = (places.select("before", "word", "chunk", "places").join(learn(pairs), ["before", "word"])
-           .select("chunk", "places", "known", "base", "score"))
+    places = index.filter("word is not null").select("before", "word", "n", "chunk", "places")
+    pairs, contexts, words, discount, kinds, n = learn(places)
+    total = F.coalesce("total", "n")
+    tables = F.coalesce("tables", F.array_repeat(total.cast("double"), SAMPLES))
+    odds = F.zip_with(F.zip_with(tables, "context_tables", lambda t, c: F.struct(t.alias("t"), c.alias("c"))), "back",
+                      lambda x, back: total - discount * x["t"] + (STRENGTH + discount * x["c"]) * back)
+    mean = F.aggregate(odds, F.lit(0.0), lambda a, x: a + x) / SAMPLES / (STRENGTH + F.col("customers"))
+    met = (places.join(pairs, ["before", "word"], "left").join(contexts, "before").join(words, "word")
+           .select("chunk", "places", (F.col("word_n") > 0).alias("known"),
+                   F.log10((F.col("word_n") + 0.5) / (n + 0.5 * (kinds + 1))).alias("base"), F.log10(mean).alias("score")))
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def merged(parts: list[np.ndarray]) -> np.ndarray:
