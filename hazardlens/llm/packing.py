@@ -30,7 +30,8 @@ from hazardlens.llm.subwords import Subwords, tokenizer_text
 
 SEQUENCE = 4096
 END = 1
-REGION = 8192
+# Regions are packed apart, and each may leave one sequence part-filled: one in a thousand at most.
+REGION = 1000
 ISLANDS = 2
 
 Packing = list[list[int]]
@@ -112,7 +113,7 @@ def pack(pieces: DataFrame, room: int = SEQUENCE) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``; ``length`` must be from 1 to ``room``."""
     columns = pieces.columns
     listed = stored(pieces, "pieces")
-    regions = max(1, -(-listed.count() // REGION))
+    regions = max(1, (listed.agg(F.sum("length")).first()[0] or 0) // (REGION * room))
     rows = (listed.withColumn("item", F.monotonically_increasing_id())
             .withColumn("region", F.pmod(F.xxhash64("item"), F.lit(regions))))
     kind = lambda df: ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)

@@ -119,7 +119,8 @@ def neighbours(vectors: DataFrame, queries: Column, k: int = 20, probe: float =
     sizes = placed.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
     held = (placed.join(F.broadcast(sizes), "list")
             .select("list", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int").alias("part"), "vec_id", "v"))
-    asking = (placed.filter("asks").select(F.explode("asked").alias("list"), F.col("vec_id").alias("asker"), F.col("v").alias("to"))
+    once = placed.filter("asks").groupBy("vec_id").agg(F.min(F.struct("v", "asked")).alias("one"))
+    asking = (once.select(F.explode("one.asked").alias("list"), F.col("vec_id").alias("asker"), F.col("one.v").alias("to"))
               .join(F.broadcast(sizes), "list")
               .select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "asker", "to"))
     turn = rotation(dims + 1)

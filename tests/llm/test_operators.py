@@ -215,6 +215,34 @@ def test_vector_search_recall(spark, sf0001):
     assert set(found) == set(ids[ids % 20 == 0]) and hits >= 0.9 * 20 * len(found)
 
 
+def test_a_repeated_query_is_answered_once(spark):
+    # Made-up vectors; the one that asks comes twice.
+    rows = [(i, [1.0, float(i)]) for i in range(1, 31)] + [(20, [1.0, 20.0])]
+    found = vectors.neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 20).collect()
+    assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"])] == [i for i in range(30, 9, -1) if i != 20]
+
+
+def test_search_beats_best_fit():
+    # Best fit needs three sequences of 10 for these lengths, where two do: 5 + 3 + 2 and 4 + 3 + 3.
+    lengths = [5, 4, 3, 3, 3, 2]
+    first = packing.best_fit(lengths, list(range(6)), [], 10)
+    best = packing.evolve(lengths, [], 10, seed=1)
+    assert len(first) == 3 and len(best) == 2
+    assert sorted(i for b in best for i in b) == list(range(6)) and all(sum(lengths[i] for i in b) <= 10 for b in best)
+
+
+def test_probabilities_of_all_words_add_up(spark):
+    # Made-up words.  After "a", the known words, the end and one unseen word share all probability.
+    texts = [(i, t, False) for i, t in enumerate(["a b", "a b", "a c", "a b c", "c a", "b", "b b a"])]
+    words = ["b", "c", "a", "unseen"]
+    asked = [(100 + i, f"a {w}", True) for i, w in enumerate(words)] + [(200, "a", True), (300, "", True)]
+    asked += [(400 + i, w, True) for i, w in enumerate(words)]
+    scores = {r.doc_id: r.score for r in lm.score(spark.createDataFrame(texts + asked, "doc_id long, text string, held_out boolean")).collect()}
+    start = scores[200]
+    assert all(s < 0 for s in scores.values()) and scores[100] > scores[103] and start < 0
+    assert 0 < sum(10 ** scores[400 + i] for i in range(4)) + 10 ** scores[300] <= 1
+
+
 def test_empty_tables(spark, odd_docs):
     none = odd_docs.limit(0)
     assert quality.keep_good(none).count() == neardup.drop_near_duplicates(none).count() == 0
