@@ -7,8 +7,7 @@ Parquet folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def append_results(results: DataFrame, target: str, *, fmt: str = "parquet",
@@ -29,17 +28,18 @@ def publish_messages(messages: DataFrame, target: str, *, fmt: str = "parquet",
 
     ``messages`` carries a binary ``value``.  For ``fmt='kafka'``, ``target``
     is the topic name and the producer retries three times; otherwise the
-    rows are appended to a stored topic folder.  The count is observed on the
-    write itself, so no second pass over the data is made.
+    rows are appended to a stored topic folder.  The messages are stored
+    before they are sent, so the count is that of what goes out.  (An observed
+    count would need no copy, but leaves the session unfit to ship classifiers
+    trained in it.)
     """
-    observed = Observation("published")
-    counted = messages.observe(observed, F.count(F.lit(1)).alias("sent"))
+    stored = messages.checkpoint()
     if fmt == "kafka":
-        (counted.select("value").write.format("kafka").option("topic", target)
+        (stored.select("value").write.format("kafka").option("topic", target)
          .option("kafka.retries", "3").options(**(options or {})).save())
     else:
-        counted.write.format(fmt).mode("append").options(**(options or {})).save(target)
-    return int(observed.get["sent"])
+        stored.write.format(fmt).mode("append").options(**(options or {})).save(target)
+    return stored.count()
 
 
 def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str], *, fmt: str = "parquet",
