@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Unicode white space as Python's str.strip() sees it: the Unicode White_Space
 # property (NBSP and ideographic space included, zero-width space excluded)
@@ -34,6 +36,17 @@ def word_tokens(c: Column) -> Column:
     return F.filter(F.split(F.lower(c), _NON_WORD), lambda t: t != "")
 
 
+@F.pandas_udf(StringType())
+def _decomposed(text: pd.Series) -> pd.Series:
+    return text.str.normalize("NFD")
+
+
+def plain_words(c: Column) -> Column:
+    """The runs of letters and digits of any script, lower-cased and without accents."""
+    bare = F.regexp_replace(_decomposed(F.lower(c)), r"\p{M}+", "")
+    return F.filter(F.split(bare, r"[^\p{L}\p{Nd}]+"), lambda w: w != "")
+
+
 def bind(value: Column, body) -> Column:
     """Evaluate ``body(v)`` with ``value`` computed once and bound to the lambda variable ``v``.
 

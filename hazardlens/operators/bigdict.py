@@ -38,10 +38,10 @@ class JoinedClassifier:
 class JoinedExtractor:
     """Earliest hazard term and earliest, longest place name, with both dictionaries as tables."""
 
-    def __init__(self, hazard_terms: DataFrame, place_names: DataFrame):
+    def __init__(self, hazard_terms: DataFrame, place_names: DataFrame, found: str = "first_name"):
         self.hazards = (hazard_terms.filter("term is not null and weight is not null and hazard is not null")
                         .select("term", "hazard"))
-        self.places = name_index(place_names).select("key", "ntok", "first_name").checkpoint()
+        self.places = name_index(place_names).select("key", "ntok", F.col(found).alias("found_place")).checkpoint()
         self.longest = self.places.agg(F.max("ntok")).first()[0] or 1
 
     def extract(self, df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -57,7 +57,7 @@ class JoinedExtractor:
                  .filter("ntok <= size(run)")
                  .select(ROW, "pos", F.array_join(F.slice("run", F.lit(1), F.col("ntok")), " ").alias("key"))
                  .join(self.places, "key").groupBy(ROW)
-                 .agg(F.min(F.struct("pos", -F.col("ntok"), "first_name")).alias("found"))
-                 .select(ROW, F.col("found.first_name").alias("LOCATION")))
+                 .agg(F.min(F.struct("pos", -F.col("ntok"), "found_place")).alias("found"))
+                 .select(ROW, F.col("found.found_place").alias("LOCATION")))
         return (rows.join(hazard, ROW, "left").join(named, ROW, "left").drop(ROW)
                 .fillna(NONE_TEXT, ["DISASTER", "LOCATION"]))

@@ -35,8 +35,9 @@ def name_index(place_names: DataFrame) -> DataFrame:
     """Token-run keys of all names and aliases.
 
     ``first_name`` is the stored name of the smallest place_id with that key
-    (the tie-break of the extractor); ``names`` are the distinct stored names
-    of every place with that key; ``ntok`` is the key's token count.
+    (the tie-break of the extractor), ``first_id`` that place_id as text;
+    ``names`` are the distinct stored names of every place with that key;
+    ``ntok`` is the key's token count.
     """
     keyed = (place_labels(place_names)
              .withColumn("toks", word_tokens(F.col("label")))
@@ -44,8 +45,9 @@ def name_index(place_names: DataFrame) -> DataFrame:
              .select("place_id", "name", F.array_join("toks", " ").alias("key"), F.size("toks").alias("ntok"))
              .distinct())
     return (keyed.groupBy("key", "ntok")
-            .agg(F.min(F.struct("place_id", "name")).getField("name").alias("first_name"),
-                 F.array_sort(F.collect_set("name")).alias("names")))
+            .agg(F.min(F.struct("place_id", "name")).alias("first"), F.array_sort(F.collect_set("name")).alias("names"))
+            .select("key", "ntok", F.col("first.name").alias("first_name"),
+                    F.col("first.place_id").cast("string").alias("first_id"), "names"))
 
 
 @dataclass
@@ -55,11 +57,12 @@ class Gazetteer:
     max_tokens: int
 
     @classmethod
-    def from_table(cls, place_names: DataFrame, max_keys: int = MAX_INLINE_KEYS) -> "Gazetteer":
+    def from_table(cls, place_names: DataFrame, max_keys: int = MAX_INLINE_KEYS, found: str = "first_name") -> "Gazetteer":
+        """``found`` is the column of :func:`name_index` that a match gives."""
         rows = name_index(place_names).limit(max_keys + 1).collect()
         if len(rows) > max_keys:
             raise TooLargeToInline(f"gazetteer index larger than {max_keys} keys")
-        return cls(first_names={r.key: r.first_name for r in rows},
+        return cls(first_names={r.key: r[found] for r in rows},
                    all_names={r.key: list(r.names) for r in rows},
                    max_tokens=max((r.ntok for r in rows), default=0))
 

@@ -68,8 +68,8 @@ def event_sessions(results: DataFrame, gap_hours: float = 6.0) -> DataFrame:
     return episodes_of_hours(report_hours(results).checkpoint(), gap_hours)
 
 
-def episodes_of_hours(per_id: DataFrame, gap_hours: float = 6.0) -> DataFrame:
-    """Episodes of rows as :func:`report_hours` gives them; several rows may have the same hour and id."""
+def _episode_hours(per_id: DataFrame, gap_hours: float) -> DataFrame:
+    """The hours with reports of each (location, disaster), and in ``session`` the start of the episode they belong to."""
     if gap_hours < 1:
         raise ValueError("gap_hours below one hour needs a finer chunk than an hour")
     gap = int(gap_hours * MICROS_PER_HOUR)
@@ -81,13 +81,24 @@ def episodes_of_hours(per_id: DataFrame, gap_hours: float = 6.0) -> DataFrame:
     prev_hi = F.lag("hi").over(order)
     starts = chunks.withColumn(
         "opens", prev_hi.isNull() | ((F.unix_micros("lo") - F.unix_micros(prev_hi)) > F.lit(gap)))
-    chunks = starts.withColumn("session", F.max(F.when(F.col("opens"), F.col("lo"))).over(running))
+    return starts.withColumn("session", F.max(F.when(F.col("opens"), F.col("lo"))).over(running))
+
+
+def episode_posts(per_id: DataFrame, gap_hours: float = 6.0, hours: DataFrame | None = None) -> DataFrame:
+    """(location, disaster, session, id): the distinct posts of each episode, ``session`` being its start."""
+    hours = _episode_hours(per_id, gap_hours) if hours is None else hours
+    key = ["location", "disaster", "hour"]
+    return (per_id.filter(F.col("id").isNotNull()).select(*key, "id").join(hours.select(*key, "session"), key)
+            .select("location", "disaster", "session", "id").distinct())
+
+
+def episodes_of_hours(per_id: DataFrame, gap_hours: float = 6.0) -> DataFrame:
+    """Episodes of rows as :func:`report_hours` gives them; several rows may have the same hour and id."""
+    key, chunks = ["location", "disaster"], _episode_hours(per_id, gap_hours)
     sessions = chunks.groupBy(*key, "session").agg(
         F.min("lo").alias("start"), F.max("hi").alias("end"), F.sum("n").alias("reports"))
-    ids = (per_id.filter(F.col("id").isNotNull()).select(*key, "hour", "id")
-           .join(chunks.select(*key, "hour", "session"), key + ["hour"])
-           .select(*key, "session", "id").distinct()
-           .groupBy(*key, "session").agg(F.count(F.lit(1)).alias("distinct_ids")))
+    ids = (episode_posts(per_id, gap_hours, chunks).groupBy(*key, "session")
+           .agg(F.count(F.lit(1)).alias("distinct_ids")))
     return (sessions.join(ids, key + ["session"], "left")
             .select(*key, "start", "end", F.col("reports").cast("bigint"),
                     F.coalesce(F.col("distinct_ids"), F.lit(0)).cast("bigint").alias("distinct_ids")))

@@ -58,6 +58,11 @@ def _authored(feed_pages: DataFrame) -> DataFrame:
             .withColumn("author", author))
 
 
+def post_authors(feed_pages: DataFrame) -> DataFrame:
+    """The distinct (id, author) of all crawled posts."""
+    return _authored(feed_pages).select("id", "author").distinct()
+
+
 def author_post_counts(feed_pages: DataFrame) -> DataFrame:
     rows = _authored(feed_pages)
     return rows.groupBy("author").agg(

@@ -23,10 +23,11 @@ KEY = ["topic", "partition", "offset", "timestamp"]
 
 
 def standard_models(hazard_terms: DataFrame, place_names: DataFrame,
-                    max_inline: int = MAX_INLINE_TERMS) -> tuple[Classifier, Extractor]:
+                    max_inline: int = MAX_INLINE_TERMS, found: str = "first_name") -> tuple[Classifier, Extractor]:
     """The lexicon classifier and dictionary extractor; fails when the lexicon cannot load.
 
-    Dictionaries of up to ``max_inline`` entries become part of the plan; larger ones are joined.
+    Dictionaries of up to ``max_inline`` entries become part of the plan; larger ones are joined.  With ``found`` set to
+    ``first_id``, the extractor gives the ids of places as LOCATION instead of their names.
     """
     try:
         lexicon = Lexicon.from_table(hazard_terms, max_inline)
@@ -34,12 +35,12 @@ def standard_models(hazard_terms: DataFrame, place_names: DataFrame,
     except TooLargeToInline:
         lexicon, classifier = None, JoinedClassifier(hazard_terms)
     try:
-        gazetteer = Gazetteer.from_table(place_names, max_inline) if lexicon else None
+        gazetteer = Gazetteer.from_table(place_names, max_inline, found) if lexicon else None
     except TooLargeToInline:
         gazetteer = None
     if gazetteer:
         return classifier, DictionaryExtractor(lexicon, gazetteer)
-    return classifier, JoinedExtractor(hazard_terms, place_names)
+    return classifier, JoinedExtractor(hazard_terms, place_names, found)
 
 
 def classify_positives(posts: DataFrame, classifier: Classifier) -> DataFrame:

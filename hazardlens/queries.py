@@ -21,11 +21,11 @@ from hazardlens.operators import similarity, timeline, wordindex
 from hazardlens.operators.dedupe import earliest_per_id, latest_result_per_id
 from hazardlens.operators.gazetteer import Gazetteer, place_ancestry as ancestry
 from hazardlens.operators.lexicon import Lexicon
-from hazardlens.plans import crawl, publish, quality, recovery, replies, reports, results_table, scoring
+from hazardlens.plans import crawl, curation, publish, quality, recovery, replies, reports, results_table, scoring
 from hazardlens.plans import detect as detect_plan
 from hazardlens.session import scratch_path
 from hazardlens.sources.messages import kept_posts, quarantine_messages
-from hazardlens.sources.sinks import append_results
+from hazardlens.sources.sinks import append_results, replace_table
 from hazardlens.sources.tables import Tables
 
 
@@ -47,6 +47,12 @@ def _appended(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _replaced(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows`` as read back from the table that they replace."""
+    replace_table(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 # -- the flagship and its merges ---------------------------------------------
 
 def detect_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -86,6 +92,14 @@ def results_latest_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_result_per_id(t.event_reports, copies_col="copies")
 
 
+def curate_results(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The clean results table: one row per post with canonical disaster type, gazetteer place and country."""
+    t = Tables(spark, data_dir)
+    _, extractor = detect_plan.standard_models(t.hazard_terms, t.place_names, found="first_id")
+    rows = curation.curate_results(t.event_reports, t.hazard_terms, t.place_names, extractor)
+    return _replaced(rows, f"{root or scratch_path(spark, 'curate')}/curated_results")
+
+
 # -- decoding, scoring, extraction ---------------------------------------------
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -151,6 +165,13 @@ def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.event_sessions(_events(Tables(spark, data_dir)), gap_hours=6)
 
 
+def event_catalog(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The disasters found, with the posts, authors and independent texts behind each."""
+    t = Tables(spark, data_dir)
+    rows = curation.event_catalog(_events(t), t.topic_messages, t.feed_pages, t.place_names)
+    return _replaced(rows, f"{root or scratch_path(spark, 'catalog')}/event_catalog")
+
+
 def location_episode_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of single places rolled up to episodes of their country."""
     return timeline.country_episodes(event_sessions(spark, data_dir), Tables(spark, data_dir).place_names)
@@ -353,6 +374,18 @@ def reply_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.reply_latency_percentiles(Tables(spark, data_dir).llm_replies)
 
 
+def extraction_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts of positive posts that the extractor must still be asked about."""
+    t = Tables(spark, data_dir)
+    return replies.extraction_backlog(t.topic_messages, t.model_logits, t.llm_replies)
+
+
+def verify_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the place and disaster of each extractor reply occur in the post at all."""
+    t = Tables(spark, data_dir)
+    return replies.verify_extractions(t.llm_replies, t.topic_messages, t.hazard_terms)
+
+
 # -- crawl ---------------------------------------------------------------------------
 
 def ingest_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

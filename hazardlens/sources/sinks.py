@@ -49,6 +49,11 @@ def overwrite_partitions(df: DataFrame, target: str, partition_by: list[str], *,
      .options(**(options or {})).partitionBy(*partition_by).save(target))
 
 
+def replace_table(df: DataFrame, target: str) -> None:
+    """Make ``df``, which must not read ``target``, the whole content of the table there."""
+    df.write.mode("overwrite").parquet(target)
+
+
 def replace_partition(df: DataFrame, target: str, column: str, value: str) -> None:
     """Make ``df`` the whole content of one partition of ``target``, also when it has no rows."""
     df.drop(column).write.mode("overwrite").parquet(f"{target}/{column}={value}")
