@@ -11,8 +11,11 @@ groups of the self-join small.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,22 +68,59 @@ def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b")
     return labels.join(sizes, "cluster_id").select("id", "cluster_id", "size")
 
 
+def _stars(links: pd.DataFrame) -> pd.DataFrame:
+    """Links (u, v) from each node to the smallest one that the given links connect it with."""
+    nodes, codes = np.unique(np.concatenate([links["u"], links["v"]]), return_inverse=True)
+    a, b = np.split(codes, 2)
+    own = root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        # Of two trees that a link connects, the one with the larger root moves below the smallest such neighbour.
+        hooked = root.copy()
+        np.minimum.at(hooked, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (hooked[hooked] != hooked).any():
+            hooked = hooked[hooked]
+        root = hooked
+    return pd.DataFrame({"u": nodes[root != own], "v": nodes[root[root != own]]})
+
+
 def component_labels(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
                      rows_per_task: int = 250_000) -> DataFrame:
     """(id, cluster_id): each node labelled with the smallest id of its component.
 
-    Every round points the neighbours of a node at the smallest of them, larger and smaller ones in turn, until all point
-    at their component's smallest node.  Distances shrink by a constant factor a round, so long chains take few rounds.
-    Minima are aggregated before the join, so a node with very many neighbours doesn't land in one task.  The number of
-    tasks follows the number of edges, whatever the session's shuffle partitions.
+    Each task first reduces its own links to one per node.  Links that fit in one task are done then; others go on in
+    rounds.  Every round points the neighbours of a node at the smallest of them, larger and smaller ones in turn, until all
+    point at their component's smallest node.  Distances shrink by a constant factor a round, so long chains take few
+    rounds.  Minima are aggregated before the join, so a node with very many neighbours doesn't land in one task.  The
+    number of tasks follows the number of edges, whatever the session's shuffle partitions.
     """
+    def reduced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= rows_per_task:
+                yield _stars(pd.concat(held))
+                held, size = [], 0
+        if size:
+            yield _stars(pd.concat(held))
+
+    links = edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")).filter("u <> v").checkpoint()
+    tasks = 1 + links.count() // rows_per_task
+    links = links.coalesce(tasks).mapInPandas(reduced, links.schema)
+    if tasks > 1:
+        links = _joined_stars(links.distinct().checkpoint(), tasks)
+    # Every node with its label, the smallest ones included.
+    ends = F.array(F.struct(F.col("u").alias("id"), F.col("v").alias("cluster_id")),
+                   F.struct(F.col("v").alias("id"), F.col("v").alias("cluster_id")))
+    return links.select(F.inline(ends)).distinct()
+
+
+def _joined_stars(links: DataFrame, tasks: int) -> DataFrame:
+    """Distinct links (u, v), u > v, changed until each node has one, to the smallest node of its component."""
     def mark(links: DataFrame) -> tuple:
         return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
 
-    links = (edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
-             .filter("u <> v").distinct().checkpoint())
     seen = mark(links)
-    tasks = 1 + seen[0] // rows_per_task
     while seen[0]:
         # Larger neighbours of each node move to the smallest neighbour, the node itself included.
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).coalesce(tasks)
@@ -96,5 +136,4 @@ def component_labels(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
         if now == seen:
             break
         seen = now
-    labels = links.select(F.col("u").alias("id"), F.col("v").alias("cluster_id"))
-    return labels.unionByName(links.select(F.col("v").alias("id"), F.col("v").alias("cluster_id")).distinct())
+    return links

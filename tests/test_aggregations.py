@@ -146,3 +146,24 @@ def test_components(spark):
     assert got == {"a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "d": ("a", 4),
                    "x": ("x", 3), "y": ("x", 3), "z": ("x", 3)}
     assert F is not None
+
+
+def test_components_are_the_same_over_one_task_and_many(spark):
+    import random
+    from hazardlens.operators.similarity import component_labels
+    draw = random.Random(3)
+    pairs = [(draw.randrange(200), draw.randrange(200)) for _ in range(100)] + [(900 + i, 901 + i) for i in range(40)]
+    root = {}
+
+    def top(node):
+        while root.setdefault(node, node) != node:
+            node = root[node]
+        return node
+
+    for a, b in pairs:
+        root[max(top(a), top(b))] = min(top(a), top(b))
+    linked = {x for a, b in pairs if a != b for x in (a, b)}
+    edges = spark.createDataFrame([*pairs, pairs[0], (7, 7)], ["id_a", "id_b"])
+    for rows_per_task in (250_000, 60):
+        found = component_labels(edges, rows_per_task=rows_per_task).collect()
+        assert sorted((r.id, r.cluster_id) for r in found) == sorted((x, top(x)) for x in linked)
