@@ -5,9 +5,9 @@
    its own, so short texts have full sketches too.  Equal sets are one node from here on, however many copies there are.
 2. Bands of registers propose links: each node is linked to the first and last node of its bands.  Links whose Jaccard
    similarity, estimated from equal registers less those equal by accident, is far too low are dropped.  The rest join
-   nodes into families.  A band that still holds several families, such as texts with a common phrase, links all nodes
-   of different families if it is small.  If not, it is split by further registers in several ways, and its parts are
-   treated like bands in turn.
+   nodes into families.  A band may still hold several families, such as texts with a common phrase.  If it has at most a
+   thousand nodes, one task compares the sketches of its families.  If more, it is split by further registers in several
+   ways, and its parts are treated like bands in turn.
 3. Families are searched on their full sets for all links, whatever the bands said.  A search follows links from node to
    node and compares only with nodes not reached yet, so a dense family costs little more than one comparison each.
    Large families are split; every two parts meet in one task, of bounded size.
@@ -45,8 +45,10 @@ MARGIN = 0.25
 # A band is split in so many ways, by so many registers each.  Similar texts stay together in one of them 7 times in 10,
 # and share some ten bands that all repeat the test.
 SPLITS, SPLIT_BY = 3, 5
-# The most nodes of a band that are compared pair by pair.
-SMALL = 16
+# The most nodes of a band that one task compares with each other: half a megabyte of sketches.
+SMALL = 1_000
+# Rows of such bands in one task, about.
+CELL = 20_000
 # Shingles in one part of a family.
 PART = 1_000_000
 
@@ -157,17 +159,40 @@ def _joined(families: DataFrame, links: DataFrame) -> DataFrame:
                   .select("node", F.coalesce("cluster_id", "family").alias("family")), "families")
 
 
+def _compared(left: DataFrame, nodes: DataFrame, rows: int, percent: int) -> DataFrame:
+    """(id_a, id_b): likely links between families that share a band, for (node, band, family) in bands of bounded size."""
+    least = percent / 100 - MARGIN
+
+    def search(cell: pd.DataFrame) -> pd.DataFrame:
+        cell, found = cell.sort_values(["band", "node"]), []
+        ids, families = cell["node"].to_numpy(), cell["family"].to_numpy(copy=True)
+        registers = np.frombuffer(b"".join(cell["registers"]), "<u2").reshape(-1, REGISTERS)
+        ends = np.flatnonzero(np.append(np.diff(cell["band"].to_numpy()) != 0, True)) + 1
+        for start, end in zip(np.append(0, ends[:-1]), ends, strict=True):
+            for i in range(start, end - 1):
+                others = i + 1 + np.flatnonzero(families[i + 1:end] != families[i])
+                equal = (registers[others] == registers[i]).mean(axis=1)
+                near = others[(equal - ACCIDENT) / (1 - ACCIDENT) >= least]
+                found += [(ids[i], ids[j]) for j in near[np.unique(families[near], return_index=True)[1]]]
+                # What this node's family now includes is not compared with it again.
+                families[start:end][np.isin(families[start:end], families[near])] = families[i]
+        return pd.DataFrame(found, columns=["id_a", "id_b"], dtype="int64")
+
+    cell = F.pmod(F.xxhash64("band"), F.lit(1 + rows // CELL))
+    return (left.select("node", "band", "family", cell.alias("cell")).join(nodes.select("node", "registers"), "node")
+            .groupBy("cell").applyInPandas(search, "id_a long, id_b long"))
+
+
 def _families(nodes: DataFrame, bands: DataFrame, percent: int) -> DataFrame:
     """(node, family) of all nodes: connected components of the likely links within ``bands`` (node, band)."""
     side = lambda x: nodes.select(F.col("node").alias(f"id_{x}"), F.col("registers").alias(f"registers_{x}"))
-    families, pairs, level = nodes.select("node", F.col("node").alias("family")), None, 0
+    families, level = nodes.select("node", F.col("node").alias("family")), 0
     while True:
         shared = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"),
                                            F.count("*").alias("size")).filter("low < high")
         members = stored(bands.join(shared, "band"), "bands")
         links = (members.select("node", F.explode(F.array("low", "high")).alias("other")).filter("node <> other")
-                 .select(F.least("node", "other").alias("id_a"), F.greatest("node", "other").alias("id_b")))
-        links = (links if pairs is None else links.unionByName(pairs)).distinct()
+                 .select(F.least("node", "other").alias("id_a"), F.greatest("node", "other").alias("id_b"))).distinct()
         likely = stored(links.join(side("a"), "id_a").join(side("b"), "id_b")
                         .filter(similarity("registers_a", "registers_b") >= percent / 100 - MARGIN)
                         .select("id_a", "id_b"), "links")
@@ -176,12 +201,12 @@ def _families(nodes: DataFrame, bands: DataFrame, percent: int) -> DataFrame:
         large = members.filter("size > 3").select("node", "band", "size").join(families, "node")
         mixed = large.groupBy("band").agg(F.min("family").alias("one"), F.max("family").alias("other")).filter("one < other")
         left = stored(large.join(mixed, "band").select("node", "band", "size", "family"), "mixed")
-        if left.isEmpty():
+        few, many = left.agg(F.count_if(F.col("size") <= SMALL), F.count_if(F.col("size") > SMALL)).first()
+        if few:
+            found = stored(_compared(left.filter(F.col("size") <= SMALL), nodes, few, percent), "links")
+            families = _joined(families, found)
+        if not many:
             return families
-        few = left.filter(F.col("size") <= SMALL)
-        pairs = (few.select("band", F.col("node").alias("id_a"), F.col("family").alias("family_a"))
-                 .join(few.select("band", F.col("node").alias("id_b"), F.col("family").alias("family_b")), "band")
-                 .filter("id_a < id_b and family_a <> family_b").select("id_a", "id_b"))
         level += 1
         way = F.xxhash64("band", F.lit(level), "split")
         at = F.pmod(way, F.lit(REGISTERS - SPLIT_BY + 1)).cast("int")
