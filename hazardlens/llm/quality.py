@@ -25,6 +25,10 @@ als auf aus bei das dem den der des die ein eine er es im in ist mit nicht sich
 como con de del el en es la las lo los no o para por que se su un una y
 """.split()
 
+# Languages of that list.  Texts in any other are not judged by it.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
+
 SYMBOLS = "#*$%&|<>"
 
 
@@ -49,7 +53,7 @@ RULES = (
     Rule("repeated_passages", "n_repeat_words", "n_words", most=0.5),
     Rule("word_length", "word_chars", "n_words", least=2, most=14),
     Rule("symbols", "n_symbols", "n_words", most=0.25),
-    Rule("stop_words", "n_stop_words", "n_words", least=0.05, slack=1),
+    Rule("stop_words", "n_stop_words", "n_listed_words", least=0.05, slack=1),
     Rule("repeated_lines", "n_dup_lines", "n_lines", most=0.5, slack=1),
     Rule("exclamations", "n_exclamations", "n_words", most=0.3),
 )
@@ -82,13 +86,19 @@ def repeated_words(words: Column, k: int = 5) -> Column:
     return bound(runs, count)
 
 
-def statistics(text: Column) -> Column:
+def statistics(text: Column, lang: Column | None = None) -> Column:
     """A struct of the text's statistics that rules can name.
 
+    ``n_listed_words`` counts the words of a text whose language has stop words listed, and is 0 for others.  Where
+    ``lang`` is null or not given, texts that are mostly unaccented Latin letters count as such.
+
     Words and lines are bound inside the expression, so a filter that Spark moves to the scan splits the text only once.
     """
     def of(text: Column, words: Column, lines: Column) -> Column:
         bare = F.lower(F.translate(text, ".,;:!?\"'()", ""))
+        letters = F.length(text) - F.length(F.translate(text, LETTERS + LETTERS.upper(), ""))
+        latin = 2 * letters >= F.length(F.translate(text, SPACES, ""))
+        listed = latin if lang is None else F.coalesce(F.lower(F.substring(lang, 1, 2)).isin(*STOP_WORD_LANGUAGES), latin)
         return F.struct(*[c.cast("long").alias(name) for name, c in {
             "n_words": F.size(words),
             "word_chars": F.length(F.translate(text, SPACES, "")),
@@ -97,6 +107,7 @@ def statistics(text: Column) -> Column:
             "n_repeat_words": repeated_words(words),
             "n_lines": F.size(lines),
             "n_stop_words": F.size(F.filter(F.split(bare, "[" + SPACES + "]+"), lambda w: w.isin(STOP_WORDS))),
+            "n_listed_words": F.when(listed, F.size(words)).otherwise(0),
             "n_exclamations": F.length(text) - F.length(F.translate(text, "!", "")),
         }.items()])
 
@@ -115,14 +126,15 @@ def failed_rules(found: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     return F.array_compact(F.array(*[F.when(fails(r), F.lit(r.name)) for r in rules]))
 
 
-def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that break no rule."""
-    return docs.filter(bound(statistics(docs[text]), lambda found: F.size(failed_rules(found, rules)) == 0))
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", lang: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that break no rule; the column ``lang`` may be missing."""
+    found = statistics(docs[text], docs[lang] if lang in docs.columns else None)
+    return docs.filter(bound(found, lambda found: F.size(failed_rules(found, rules)) == 0))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics and verdict for every document, with exact integer tests for the two base rules."""
-    found = read(spark, folder, "documents").select("doc_id", statistics(F.col("text")).alias("found"))
+    found = read(spark, folder, "documents").select("doc_id", statistics(F.col("text"), F.col("lang")).alias("found"))
     judged = found.select("doc_id", "found.*", failed_rules(F.col("found")).alias("failed_rules"))
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -46,6 +46,29 @@ def test_quality_statistics(spark, odd_docs):
     assert kept.columns == odd_docs.columns and {5, 7, 8} <= {r.doc_id for r in kept.collect()}
 
 
+def test_stop_words_only_judge_languages_that_have_a_list(spark):
+    """The texts are made up for the test."""
+    russian = " ".join(f"{w}{x}" for w in ("слово", "дом") for x in "абвгдежзиклмноп")
+    listing = " ".join(f"item{chr(97 + i)}" for i in range(26))
+    rows = [(1, russian, "ru"), (2, russian, None), (3, listing, "en"), (4, listing, "pl"), (5, listing, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in quality.keep_good(docs).collect()) == [1, 2, 4]
+    assert sorted(r.doc_id for r in quality.keep_good(docs.drop("lang")).collect()) == [1, 2]
+
+
+def test_families_within_a_band_are_compared_in_one_task(spark):
+    """Four near copies in two families, an unrelated text, and a second band with nothing alike; made up for the test."""
+    rng = np.random.default_rng(7)
+    first = np.sort(rng.integers(0, 1 << 63, 400).astype(np.uint64) * np.uint64(2))
+    sets = [first, first[5:], first[:-5], first[3:], *(np.sort(rng.integers(0, 1 << 63, 400).astype(np.uint64)) for _ in range(2))]
+    nodes = spark.createDataFrame([(i, bytearray(neardup.sketch(s).tobytes())) for i, s in enumerate(sets)],
+                                  "node long, registers binary")
+    left = spark.createDataFrame([(0, 1, 0), (1, 1, 0), (2, 1, 2), (3, 1, 2), (4, 1, 4), (4, 2, 4), (5, 2, 5)],
+                                 "node long, band long, family long")
+    links = [(r.id_a, r.id_b) for r in neardup._compared(left, nodes, 7, 80).collect()]
+    assert len(links) == 1 and links[0][0] in (0, 1) and links[0][1] in (2, 3)
+
+
 def test_near_duplicates_against_all_pairs(spark, odd_docs, sf0001):
     docs = odd_docs.unionByName(spark.read.parquet(os.path.join(sf0001, "documents.parquet")).withColumn(
         "doc_id", F.col("doc_id") + 100))
