@@ -15,11 +15,13 @@ from __future__ import annotations
 import hashlib
 from typing import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
+
+from hazardlens.functions.pieces import in_pieces
 
 MAX_LENGTH = 512
 MAX_WORD_CHARS = 100
@@ -31,6 +33,8 @@ TOKENS_TYPE = T.StructType([
     T.StructField("attention_mask", T.ArrayType(T.IntegerType())),
     T.StructField("full_length", T.IntegerType()),
 ])
+ARROW_TOKENS = pa.struct([
+    ("input_ids", pa.list_(pa.int32())), ("attention_mask", pa.list_(pa.int32())), ("full_length", pa.int32())])
 
 _BUILT: dict[str, object] = {}
 
@@ -73,17 +77,18 @@ def tokenize_column(text: Column, vocab: dict[str, int], max_length: int = MAX_L
     """Struct (input_ids, attention_mask, full_length) per text.
 
     ``input_ids`` is cut to ``max_length`` with ``[SEP]`` last;
-    ``full_length`` counts the ids of the untruncated encoding.
+    ``full_length`` counts the ids of the untruncated encoding.  Marked as
+    non-deterministic, since Spark would otherwise encode the texts once more
+    for a filter on the result.
     """
     key = hashlib.sha1(repr(sorted(vocab.items())).encode()).hexdigest()
 
-    @pandas_udf(TOKENS_TYPE)
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @arrow_udf(TOKENS_TYPE)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         full = _cached(vocab, key, None)
         sep, cls = vocab["[SEP]"], vocab["[CLS]"]
-        for texts in batches:
-            values = [t if isinstance(t, str) else "" for t in texts]
-            encodings = full.encode_batch(values)
+        for texts in in_pieces(batches):
+            encodings = full.encode_batch([t or "" for t in texts])
             ids, masks, lengths = [], [], []
             for enc in encodings:
                 seq = enc.ids
@@ -92,6 +97,7 @@ def tokenize_column(text: Column, vocab: dict[str, int], max_length: int = MAX_L
                     seq = [cls] + seq[1:max_length - 1] + [sep]
                 ids.append(seq)
                 masks.append([1] * len(seq))
-            yield pd.DataFrame({"input_ids": ids, "attention_mask": masks, "full_length": lengths})
+            parts = [pa.array(part, field.type) for part, field in zip((ids, masks, lengths), ARROW_TOKENS)]
+            yield pa.StructArray.from_arrays(parts, fields=list(ARROW_TOKENS))
 
-    return encode(text)
+    return encode.asNondeterministic()(text)
