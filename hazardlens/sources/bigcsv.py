@@ -9,18 +9,22 @@ also across blocks.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, StringType
 
 from hazardlens.functions.csvtext import split_records
+from hazardlens.functions.pieces import in_pieces
 
 
-@pandas_udf(ArrayType(StringType()))
-def _fields(record: pd.Series) -> pd.Series:
-    return record.map(lambda r: (split_records(r + "\n")[0] or [[""]])[0])
+@arrow_udf(ArrayType(StringType()))
+def _fields(record: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for records in in_pieces(record):
+        yield pa.array([(split_records(r + "\n")[0] or [[""]])[0] for r in records], pa.list_(pa.string()))
 
 
 def read_large_csv(spark: SparkSession, path: str) -> DataFrame:
