@@ -6,7 +6,7 @@ global order (rarest first, ties by the shingle), keep the first
 shingle.  Pairs meeting on a prefix shingle and passing the size filter are
 then verified exactly, so no true pair is lost and no candidate cap is
 needed.  Prefixes hold the rarest shingles, which keeps the per-shingle
-groups of the self-join small.
+groups of the self-join small.  Posts with equal sets are compared as one.
 """
 
 from __future__ import annotations
@@ -23,42 +23,72 @@ from hazardlens.functions.text import word_tokens
 
 
 def shingle_sets(posts: DataFrame, k: int = 3) -> DataFrame:
-    """(id, sh, n): the distinct runs of ``k`` consecutive tokens of each text, posts with >= k tokens."""
+    """(id, sh, n): 64-bit hashes of the distinct runs of ``k`` consecutive tokens of each text, posts with >= k tokens."""
     toks = word_tokens(F.col("text"))
     grams = F.transform(F.slice(F.col("_t"), 1, F.greatest(F.lit(0), F.size("_t") - (k - 1))),
-                        lambda _x, i: F.array_join(F.slice(F.col("_t"), i + 1, k), " "))
+                        lambda _x, i: F.xxhash64(F.array_join(F.slice(F.col("_t"), i + 1, k), " ")))
     return (posts.select("id", toks.alias("_t"))
             .filter(F.size("_t") >= k)
             .select("id", F.array_distinct(grams).alias("sh"))
             .withColumn("n", F.size("sh")))
 
 
-def near_duplicate_pairs(posts: DataFrame, threshold: float = 0.8, k: int = 3) -> DataFrame:
-    """Pairs id_a < id_b whose shingle sets have Jaccard similarity >= ``threshold``."""
+def distinct_sets(posts: DataFrame, k: int = 3) -> tuple[DataFrame, DataFrame]:
+    """The different shingle sets of the posts as (set, sh, n, first_id), and each post's as (id, set)."""
+    posts = shingle_sets(posts, k).withColumn("key", F.sha2(F.array_join(F.col("sh").cast("array<string>"), ","), 256)).checkpoint()
+    sets = (posts.groupBy("key").agg(F.first("sh").alias("sh"), F.first("n").alias("n"), F.min("id").alias("first_id"))
+            .withColumn("set", F.monotonically_increasing_id()).checkpoint())
+    return sets.drop("key"), posts.select("id", "key").join(sets.select("key", "set"), "key").select("id", "set")
+
+
+def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """(set_a, set_b, jaccard): pairs of different sets with Jaccard similarity >= ``threshold``, set_a < set_b."""
     t = Fraction(threshold).limit_denominator(1000)
     num, den = t.numerator, t.denominator
-    # The sets feed three branches; materialise them once in the checkpoint folder.
-    sets = shingle_sets(posts, k).checkpoint()
-    exploded = sets.select("id", "n", F.explode("sh").alias("s"))
+    exploded = sets.select("set", "n", F.explode("sh").alias("s"))
     freq = exploded.groupBy("s").agg(F.count(F.lit(1)).alias("df"))
     ranked = exploded.join(freq, "s")
     # prefix length n - ceil(t*n) + 1, in integers
     prefix_len = F.col("n") - F.floor((F.col("n") * num + (den - 1)) / den) + 1
-    prefixes = (ranked.groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("df", "s"))).alias("ord"))
-                .select("id", "n", F.explode(F.slice("ord", 1, prefix_len.cast("int"))).alias("p"))
-                .select("id", "n", F.col("p.s").alias("s"))).checkpoint()
-    a = prefixes.select(F.col("s"), F.col("id").alias("id_a"), F.col("n").alias("n_a"))
-    b = prefixes.select(F.col("s"), F.col("id").alias("id_b"), F.col("n").alias("n_b"))
+    prefixes = (ranked.groupBy("set", "n").agg(F.array_sort(F.collect_list(F.struct("df", "s"))).alias("ord"))
+                .select("set", "n", F.explode(F.slice("ord", 1, prefix_len.cast("int"))).alias("p"))
+                .filter("p.df > 1").select("set", "n", F.col("p.s").alias("s"))).checkpoint()
+    a = prefixes.select(F.col("s"), F.col("set").alias("set_a"), F.col("n").alias("n_a"))
+    b = prefixes.select(F.col("s"), F.col("set").alias("set_b"), F.col("n").alias("n_b"))
     size_ok = ((F.col("n_a") * num <= F.col("n_b") * den) & (F.col("n_b") * num <= F.col("n_a") * den))
-    cands = (a.join(b, "s").filter((F.col("id_a") < F.col("id_b")) & size_ok)
-             .select("id_a", "id_b").distinct())
-    sa = sets.select(F.col("id").alias("id_a"), F.col("sh").alias("sh_a"), F.col("n").alias("n_a"))
-    sb = sets.select(F.col("id").alias("id_b"), F.col("sh").alias("sh_b"), F.col("n").alias("n_b"))
-    scored = (cands.join(sa, "id_a").join(sb, "id_b")
+    cands = (a.join(b, "s").filter((F.col("set_a") < F.col("set_b")) & size_ok)
+             .select("set_a", "set_b").distinct())
+    sa = sets.select(F.col("set").alias("set_a"), F.col("sh").alias("sh_a"), F.col("n").alias("n_a"))
+    sb = sets.select(F.col("set").alias("set_b"), F.col("sh").alias("sh_b"), F.col("n").alias("n_b"))
+    scored = (cands.join(sa, "set_a").join(sb, "set_b")
               .withColumn("inter", F.size(F.array_intersect("sh_a", "sh_b")))
               .withColumn("union", F.col("n_a") + F.col("n_b") - F.col("inter")))
     return (scored.filter(F.col("inter") * den >= F.col("union") * num)
-            .select("id_a", "id_b", (F.col("inter") / F.col("union")).cast("double").alias("jaccard")))
+            .select("set_a", "set_b", (F.col("inter") / F.col("union")).cast("double").alias("jaccard")))
+
+
+def near_duplicate_pairs(posts: DataFrame, threshold: float = 0.8, k: int = 3) -> DataFrame:
+    """Pairs id_a < id_b whose shingle sets have Jaccard similarity >= ``threshold``."""
+    sets, members = distinct_sets(posts, k)
+    same = sets.select(F.col("set").alias("set_a"), F.col("set").alias("set_b"), F.lit(1.0).alias("jaccard"))
+    pairs = (similar_sets(sets, threshold).unionByName(same)
+             .join(members.select(F.col("set").alias("set_a"), F.col("id").alias("a")), "set_a")
+             .join(members.select(F.col("set").alias("set_b"), F.col("id").alias("b")), "set_b"))
+    return (pairs.filter("set_a <> set_b or a < b")
+            .select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "jaccard"))
+
+
+def near_duplicate_links(posts: DataFrame, threshold: float = 0.8, k: int = 3) -> DataFrame:
+    """Links (id_a, id_b) that connect the same posts as :func:`near_duplicate_pairs`, without all pairs of equal posts.
+
+    Each post is linked to the first with its shingle set, and the first posts of similar sets to each other.
+    """
+    sets, members = distinct_sets(posts, k)
+    first = sets.select("set", "first_id")
+    equal = members.join(first, "set").select(F.col("first_id").alias("id_a"), F.col("id").alias("id_b")).filter("id_a <> id_b")
+    similar = (similar_sets(sets, threshold).join(first.toDF("set_a", "id_a"), "set_a").join(first.toDF("set_b", "id_b"), "set_b")
+               .select("id_a", "id_b"))
+    return equal.unionByName(similar)
 
 
 def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b") -> DataFrame:

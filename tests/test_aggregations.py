@@ -167,3 +167,16 @@ def test_components_are_the_same_over_one_task_and_many(spark):
     for rows_per_task in (250_000, 60):
         found = component_labels(edges, rows_per_task=rows_per_task).collect()
         assert sorted((r.id, r.cluster_id) for r in found) == sorted((x, top(x)) for x in linked)
+
+
+def test_equal_posts_are_linked_without_all_their_pairs(spark):
+    from hazardlens.operators.similarity import component_labels, near_duplicate_links
+    texts = ["flood in the old town centre tonight stay safe all of you", "Flood in the old town centre tonight, stay safe all of you there",
+             "a quake far away"]
+    posts = spark.createDataFrame([(f"{i:03}", texts[i % 3]) for i in range(90)], "id string, text string")
+    links = near_duplicate_links(posts)
+    assert links.count() == 3 * 29 + 1
+    pairs = near_duplicate_pairs(posts)
+    assert pairs.count() == pairs.select("id_a", "id_b").filter("id_a < id_b").distinct().count() == 60 * 59 // 2 + 30 * 29 // 2
+    label = lambda edges: {tuple(r) for r in component_labels(edges).collect()}
+    assert label(links) == label(pairs) == {(f"{i:03}", "002" if i % 3 == 2 else "000") for i in range(90)}
