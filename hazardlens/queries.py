@@ -253,8 +253,8 @@ def near_duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of near-copy posts."""
-    pairs = near_duplicate_posts(spark, data_dir)
-    return similarity.connected_components(pairs)
+    links = similarity.near_duplicate_links(reports.first_posts(Tables(spark, data_dir).topic_messages), 0.8, 3)
+    return similarity.connected_components(links)
 
 
 # -- results table --------------------------------------------------------------
