@@ -10,7 +10,7 @@ from hazardlens.operators.dedupe import RESULT_COLUMNS, latest_result_per_id
 from hazardlens.operators.gazetteer import location_key, place_ancestry, place_labels
 from hazardlens.operators.hotjoin import join_hot
 from hazardlens.operators.models import NONE_TEXT, Extractor
-from hazardlens.operators.similarity import component_labels, near_duplicate_pairs
+from hazardlens.operators.similarity import component_labels, near_duplicate_links
 from hazardlens.operators.timeline import episode_posts, episodes_of_hours, report_hours
 from hazardlens.plans.crawl import post_authors
 from hazardlens.plans.reports import first_posts
@@ -52,7 +52,7 @@ def event_catalog(results: DataFrame, messages: DataFrame, feed_pages: DataFrame
     hours = report_hours(results).checkpoint()
     key = ["location", "disaster", "session"]
     posts = episode_posts(hours).checkpoint()
-    copies = component_labels(near_duplicate_pairs(first_posts(messages))).withColumnRenamed("cluster_id", "copy_of")
+    copies = component_labels(near_duplicate_links(first_posts(messages))).withColumnRenamed("cluster_id", "copy_of")
     texts = (posts.join(copies, "id", "left").groupBy(*key)
              .agg(F.count("*").alias("posts"), F.count_distinct(F.coalesce("copy_of", "id")).alias("texts")))
     authors = posts.join(post_authors(feed_pages), "id").groupBy(*key).agg(F.count_distinct("author").alias("authors"))
