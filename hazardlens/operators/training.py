@@ -42,7 +42,11 @@ def classifier_pipeline(num_features: int = 1 << 14, reg_param: float = 0.05, ma
 
 
 def _examples(rows: DataFrame) -> DataFrame:
-    return rows.select(F.coalesce(F.col("text"), F.lit("")).alias("text"), F.col("label").cast("double")).cache()
+    """Texts and labels, kept in memory.
+
+    The checkpoint merges small shuffle partitions, which a cached plan keeps; each step of each fit has a task for every one.
+    """
+    return rows.select(F.coalesce(F.col("text"), F.lit("")).alias("text"), F.col("label").cast("double")).checkpoint().cache()
 
 
 def fit_classifier(rows: DataFrame, **params) -> PipelineModel:
@@ -69,18 +73,27 @@ def score_with_model(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 def tune_by_cross_validation(rows: DataFrame, folds: int = 3, seed: int = 7, reg_params=(0.01, 0.05, 0.2),
                              feature_bits=(10, 14)):
-    """k-fold cross-validation over regularisation and feature-space size, by area under ROC."""
-    pipeline = classifier_pipeline()
-    _, words, model = pipeline.getStages()
+    """k-fold cross-validation over regularisation and feature-space size, by area under ROC.
+
+    Texts are split and hashed once for each feature-space size; all fits and evaluations share these features.
+    """
+    words, present, model = classifier_pipeline().getStages()
+    spaces = {f"features_{1 << b}": present.copy({present.numFeatures: 1 << b, present.outputCol: f"features_{1 << b}"})
+              for b in feature_bits}
     grid = (ParamGridBuilder().addGrid(model.regParam, list(reg_params))
-            .addGrid(words.numFeatures, [1 << b for b in feature_bits]).build())
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid,
+            .addGrid(model.featuresCol, list(spaces)).build())
+    cv = CrossValidator(estimator=model, estimatorParamMaps=grid,
                         evaluator=BinaryClassificationEvaluator(labelCol="label"),
                         numFolds=folds, seed=seed, parallelism=4)
-    data = _examples(rows)
+    examples = _examples(rows)
+    data = PipelineModel([words, *spaces.values()]).transform(examples).select("label", *spaces).cache()
     try:
         fitted = cv.fit(data)
     finally:
         data.unpersist()
-    results = [(float(g[model.regParam]), int(g[words.numFeatures]), float(m)) for g, m in zip(grid, fitted.avgMetrics)]
+        examples.unpersist()
+    best = fitted.bestModel
+    fitted.bestModel = PipelineModel([words, spaces[best.getFeaturesCol()], best])
+    results = [(float(g[model.regParam]), spaces[g[model.featuresCol]].getNumFeatures(), float(m))
+               for g, m in zip(grid, fitted.avgMetrics)]
     return fitted, results
