@@ -6,11 +6,13 @@ tables a word has in each is sampled by Gibbs sweeps, and a word's probability i
 In the shared restaurant a new table has any word with the same chance; a word never seen counts as one more.
 
 The franchise is a table of word pairs.  A pair's seating depends on others only through the total tables of its
-restaurant and its word's probability in the shared one, so a sweep sums these up, joins them to the pairs and seats all
-pairs side by side.  A pair that occurs once has one table, whatever the rest does, and takes no part in the sweeps.
+restaurant and its word's probability in the shared one, so a sweep sums these up and seats all pairs side by side.  A pair
+that occurs once has one table, whatever the rest does, and takes no part in the sweeps.
 
-Texts aren't joined word by word.  They are turned into an index first: for each chunk of texts and each word pair, where
-the pair occurs.  The index meets the model on the pair, and each task sums up what its pairs add to each text.
+Words are dealt to classes by their hash, and pairs to cells by the classes of both words, so that neither a frequent word
+nor a frequent context meets in one cell.  A sweep passes sums from cells to classes and totals back, for the words of each
+cell only.  Texts are kept in chunks; at the end each chunk is told what became of its words and of its repeated pairs.
+The number of classes grows with the square root of the corpus, and with it what one task holds of a class.
 
 Null texts count as empty; an empty text is one end token.  Repeated rows count as often as they occur and are scored
 alike.  Rows without an id are learnt from.  Other columns are ignored.
@@ -18,10 +20,10 @@ alike.  Rows without an id are learnt from.  Other columns are ignored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -31,61 +33,182 @@ from hazardlens.llm.common import forget, read, stored
 from hazardlens.llm.wordhash import word_hashes
 
 END = np.uint64(0x5EED)
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 4_000_000
+CELL_BYTES = 8_000_000
 STRENGTH = 1.0
 BURN_IN, SAMPLES = 2, 3
 
 
-def _binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Slices of an array, as bytes."""
-    offsets = np.concatenate([[0], ends * values.itemsize]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+def pack(values: np.ndarray) -> bytes:
+    """An array as compressed bytes; bytes of equal weight stand together, since the high ones are mostly alike."""
+    planes = np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T)
+    return planes.nbytes.to_bytes(8, "little") + (pa.compress(planes, "zstd", asbytes=True) if planes.nbytes else b"")
 
 
-def _index_of(chunk: int, words: list[np.ndarray], train: np.ndarray) -> dict[str, pa.Array]:
-    """One row for each word pair of some texts: its count in training texts, and the text of each place."""
-    word = np.concatenate(words)
-    before = np.concatenate([[END], word[:-1]])  # a text's first word follows the last one's end
-    text = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    order = np.lexsort((before, word))
-    word, before, text = word[order], before[order], text[order]
-    ends = np.append(np.flatnonzero((word[1:] != word[:-1]) | (before[1:] != before[:-1])) + 1, len(word))
-    counts = np.add.reduceat(train[text].astype(np.int64), np.concatenate([[0], ends[:-1]]))
-    return {"chunk": pa.array(np.full(len(ends), chunk)), "before": pa.array(before[ends - 1].view(np.int64)),
-            "word": pa.array(word[ends - 1].view(np.int64)), "n": pa.array(counts), "places": _binary(text.astype("<u4"), ends)}
+def unpack(data: pa.Scalar, kind: type) -> np.ndarray:
+    data = data.as_py()
+    size = int.from_bytes(data[:8], "little")
+    if not size:
+        return np.empty(0, kind)
+    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def index_words(docs: DataFrame) -> DataFrame:
-    """The index of word pairs of rows (doc_id, text, held_out), and a row for each text, with ``word`` null and its own ``row``.
+def _rows(rows: list[dict], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_pylist(rows, schema)
 
-    ``chunk`` is the ``row`` of a chunk's first text.
+
+def _schema(**kinds: str) -> tuple[str, pa.Schema]:
+    """The same columns for Spark and for Arrow."""
+    arrow = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
+    return ", ".join(f"{c} {k}" for c, k in kinds.items()), pa.schema([(c, arrow[k]) for c, k in kinds.items()])
+
+
+def _class_of(words: np.ndarray, classes: int) -> np.ndarray:
+    """The class of each word; sorted words have sorted classes."""
+    return ((words >> np.uint64(32)) * np.uint64(classes)) >> np.uint64(32)
+
+
+def chunks_of(docs: DataFrame) -> DataFrame:
+    """Texts of rows (doc_id, text, held_out) in chunks: their distinct words, and the number of each token's word.
+
+    ``counts`` has the occurrences of each distinct word in texts to learn from.
     """
     kind = dict(docs.dtypes)["doc_id"]
-    schema = (f"chunk long, before long, word long, n long, places binary, "
-              f"doc_id {kind}, held_out boolean, row long, n_tokens long")
-    names = ["chunk", "before", "word", "n", "places", "doc_id", "held_out", "row", "n_tokens"]
+    names = ["chunk", "doc_ids", "held_out", "lengths", "words", "counts", "tokens"]
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 36
+        chunk, ids, held, texts, size = TaskContext.get().partitionId() << 32, [], [], [], 0
+
+        def row() -> pa.RecordBatch:
+            own, lengths = pa.concat_arrays(ids), np.array([len(t) for t in texts])
+            words, tokens = np.unique(np.concatenate(texts), return_inverse=True)
+            train = np.repeat(~np.array(held), lengths)
+            values = [pack(x) for x in (lengths, words, np.bincount(tokens[train], minlength=len(words)), tokens.astype(np.uint32))]
+            return pa.record_batch([pa.array([chunk]), pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own),
+                                    pa.array([held], pa.list_(pa.bool_())), *[pa.array([v], pa.binary()) for v in values]], names)
+
+        for batch in batches:
+            start = 0
+            for i, (text, out) in enumerate(zip(batch["text"], batch["held_out"].to_pylist(), strict=True)):
+                texts.append(np.append(word_hashes(text.as_py()), END))
+                held.append(bool(out))
+                size += len(texts[-1])
+                if size >= CHUNK_WORDS:
+                    ids.append(batch["doc_id"].slice(start, i + 1 - start))
+                    yield row()
+                    chunk, ids, held, texts, size, start = chunk + 1, [], [], [], 0, i + 1
+            if start < len(batch):
+                ids.append(batch["doc_id"].slice(start))
+        if texts:
+            yield row()
+
+    return docs.select("doc_id", "text", "held_out").mapInArrow(
+        made, f"chunk long, doc_ids array<{kind}>, held_out array<boolean>, lengths binary, words binary, counts binary, tokens binary")
+
+
+def _pair_keys(words: np.ndarray, tokens: np.ndarray, classes: int) -> np.ndarray:
+    """A number for each token and the one before it, in the order of cells, then of contexts, then of words."""
+    kinds, own = np.uint64(len(words)), _class_of(words, classes)
+    tokens = tokens.astype(np.uint64)
+    before = np.concatenate([[np.searchsorted(words, END)], tokens[:-1]]).astype(np.uint64)  # a text's first word follows the last one's end
+    return ((own[before] * np.uint64(classes) + own[tokens]) * kinds + before) * kinds + tokens
+
+
+def _pairs(keys: np.ndarray, kinds: int, classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The contexts and words of sorted keys, and where each cell starts."""
+    rest, word = np.divmod(keys, np.uint64(kinds))
+    starts = np.searchsorted(keys, np.arange(classes**2 + 1, dtype=np.uint64) * np.uint64(kinds) ** np.uint64(2))
+    return rest % np.uint64(kinds), word, starts
+
+
+def _held(row: dict[str, pa.Scalar], lengths: np.ndarray) -> np.ndarray:
+    return np.repeat(np.array(row["held_out"].as_py(), bool), lengths)
+
+
+def _cells(chunks: DataFrame, classes: int) -> DataFrame:
+    """Word pairs by cell (a, b): those that occur more than once, and for each chunk which of its pairs others have too."""
+    sent, sent_rows = _schema(a="int", b="int", chunk="long", before="binary", runs="binary", word="binary", n="binary")
+    made, made_rows = _schema(a="int", b="int", chunk="long", before="binary", word="binary", u="binary", w="binary", total="binary",
+                              at="binary", which="binary", once="long", twice="long")
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            start, words, size = 0, [], 0
-            for i, text in enumerate(batch["text"]):
-                words.append(np.append(word_hashes(text.as_py()), END))
-                size += len(words[-1])
-                if size < CHUNK_WORDS and i + 1 < len(batch):
-                    continue
-                held = batch["held_out"].slice(start, len(words))
-                index = _index_of(row, words, ~held.to_numpy(zero_copy_only=False).astype(bool))
-                n = len(index["word"])
-                yield pa.record_batch([*index.values(), pa.nulls(n, batch["doc_id"].type), pa.nulls(n, pa.bool_()),
-                                       pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], names)
-                n = len(words)
-                yield pa.record_batch([*[pa.nulls(n, x.type) for x in index.values()], batch["doc_id"].slice(start, n), held,
-                                       pa.array(np.arange(row, row + n)), pa.array([len(w) for w in words], pa.int64())],
-                                      names)
-                row, start, words, size = row + n, i + 1, [], 0
-
-    return docs.select("doc_id", "text", "held_out").mapInArrow(made, schema)
+            for i in range(len(batch)):
+                row = {c: batch[c][i] for c in batch.schema.names}
+                words, tokens = unpack(row["words"], np.uint64), unpack(row["tokens"], np.uint32)
+                keys = _pair_keys(words, tokens, classes) * np.uint64(2) + _held(row, unpack(row["lengths"], np.int64))
+                keys.sort()
+                train, keys = 1 - (keys & np.uint64(1)).astype(np.int64), keys >> np.uint64(1)
+                first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+                n = np.add.reduceat(train, first).astype(np.uint32)
+                before, word, starts = _pairs(keys[first], len(words), classes)
+                rows = []
+                for cell in np.flatnonzero(np.diff(starts)):
+                    part = slice(starts[cell], starts[cell + 1])
+                    u = before[part]
+                    new = np.flatnonzero(np.concatenate([[True], u[1:] != u[:-1]]))
+                    rows.append({"a": cell // classes, "b": cell % classes, "chunk": row["chunk"].as_py(), "before": pack(words[u[new]]),
+                                 "runs": pack(np.diff(np.append(new, len(u))).astype(np.uint32)), "word": pack(words[word[part]]),
+                                 "n": pack(n[part])})
+                yield from _rows(rows, sent_rows).to_batches()
+
+    def met(table: pa.Table) -> pa.Table:
+        column = lambda c, kind: [unpack(x, kind) for x in table[c]]
+        u = np.concatenate([np.repeat(x, r) for x, r in zip(column("before", np.uint64), column("runs", np.uint32), strict=True)])
+        words, counts = column("word", np.uint64), column("n", np.uint32)
+        w, n = np.concatenate(words), np.concatenate(counts).astype(np.int64)
+        order = np.lexsort((w, u))
+        u, w = u[order], w[order]
+        new = np.concatenate([[True], (u[1:] != u[:-1]) | (w[1:] != w[:-1])])
+        first = np.flatnonzero(new)
+        total = np.add.reduceat(n[order], first)
+        pair = np.empty(len(order), np.int64)
+        pair[order] = np.cumsum(new) - 1
+        many = total > 1
+        number = np.where(many, np.cumsum(many) - 1, -1)
+        before, ui = np.unique(u[first[many]], return_inverse=True)
+        word, wi = np.unique(w[first[many]], return_inverse=True)
+        a, b = table["a"][0].as_py(), table["b"][0].as_py()
+        rows = [{"a": a, "b": b, "before": pack(before), "word": pack(word), "u": pack(ui.astype(np.uint32)), "w": pack(wi.astype(np.uint32)),
+                 "total": pack(total[many]), "once": int((total == 1).sum()), "twice": int((total == 2).sum())}]
+        start = 0
+        for chunk, own in zip(table["chunk"].to_pylist(), counts, strict=True):
+            which = pair[start: start + len(own)]
+            told = np.flatnonzero((total[which] > 1) | (total[which] != own))
+            rows.append({"a": a, "b": b, "chunk": chunk, "at": pack(np.diff(told, prepend=0)), "which": pack(np.diff(number[which[told]], prepend=0))})
+            start += len(own)
+        return _rows(rows, made_rows)
+
+    return chunks.select("chunk", "held_out", "lengths", "words", "tokens").mapInArrow(dealt, sent).groupBy("a", "b").applyInArrow(met, made)
+
+
+def _word_lists(chunks: DataFrame, classes: int) -> DataFrame:
+    """The distinct words of each chunk with their counts, by class."""
+    spark, arrow = _schema(k="int", chunk="long", words="binary", n="binary")
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, words, n in zip(*batch.columns, strict=True):
+                words, n = unpack(words, np.uint64), unpack(n, np.int64)
+                starts = np.searchsorted(_class_of(words, classes), np.arange(classes + 1, dtype=np.uint64))
+                yield from _rows([{"k": k, "chunk": chunk.as_py(), "words": pack(words[x:y]), "n": pack(n[x:y])}
+                                  for k, (x, y) in enumerate(zip(starts[:-1], starts[1:], strict=True)) if y > x], arrow).to_batches()
+
+    return chunks.select("chunk", "words", "counts").mapInArrow(dealt, spark)
+
+
+def _vocabulary(lists: DataFrame) -> DataFrame:
+    """The distinct words of each class, with their counts; and how many words occur at all, once and twice."""
+    spark, arrow = _schema(k="int", words="binary", n="binary", kinds="long", once="long", twice="long", tokens="long")
+
+    def merged(table: pa.Table) -> pa.Table:
+        words, which = np.unique(np.concatenate([unpack(x, np.uint64) for x in table["words"]]), return_inverse=True)
+        n = np.bincount(which, np.concatenate([unpack(x, np.int64) for x in table["n"]])).astype(np.int64)
+        return _rows([{"k": table["k"][0].as_py(), "words": pack(words), "n": pack(n), "kinds": int((n > 0).sum()),
+                       "once": int((n == 1).sum()), "twice": int((n == 2).sum()), "tokens": int(n.sum())}], arrow)
+
+    return lists.groupBy("k").applyInArrow(merged, spark)
 
 
 def seat(n: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -110,80 +233,123 @@ def _discount(one: int | None, two: int | None) -> float:
     return min(0.95, max(0.05, (one or 0) / max(1, (one or 0) + 2 * (two or 0))))
 
 
-def learn(places: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, float, int, int]:
-    """The model of an index of word pairs (before, word, n); pairs with ``n`` = 0 are predicted but not learnt from.
+def _seated_words(words: DataFrame, seats: DataFrame, sweep: int, discount: float, new: float) -> DataFrame:
+    """The shared restaurant: a customer for each table of the contexts, seated by the same rule.
 
-    Returns the pairs that occur more than once, or in several rows, as (before, word, total, tables); contexts as (before,
-    customers, context_tables); words as (word, word_n, back), ``back`` being their probability in the shared restaurant;
-    the contexts' discount, the number of distinct words and that of tokens.  ``tables``, ``context_tables`` and ``back`` have a value for each sample.
+    Returns a row for each class, and one for each cell and side with what it needs to know of its contexts or words.
     """
-    spark = places.sparkSession
-    once = lambda c: F.count_if(F.col(c) == 1)
-    several = stored(places.groupBy("before", "word").agg(
-        F.sum("n").alias("total"), F.count("*").alias("rows"), once("n").alias("single")).filter("total > 1 or rows > 1")
-        .withColumn("extra", F.col("single") - (F.col("total") == 1).cast("long")), "pairs")
-
-    def totals(key: str) -> DataFrame:
-        """Customers of each context or word, and how many of its pairs occur once, and so have one table for good."""
-        twice = several.groupBy(key).agg(F.sum("extra").alias("extra"))
-        return stored(places.groupBy(key).agg(F.sum("n").alias("customers"), once("n").alias("ones")).join(twice, key, "left")
-                      .select(key, "customers", (F.col("ones") - F.coalesce("extra", F.lit(0))).alias("ones")), "totals")
-
-    contexts, words = totals("before"), totals("word")
-    sums = contexts.agg(F.sum("customers").alias("n"), F.sum("ones").alias("one")).first()
-    kinds = words.agg(F.count_if(F.col("customers") > 0).alias("all"), once("customers").alias("one"),
-                      F.count_if(F.col("customers") == 2).alias("two")).first()
-    discount = _discount(sums["one"], several.filter("total = 2").count())
-    shared_discount, shared_tables = _discount(kinds["one"], kinds["two"]), kinds["all"]
-
-    seats = stored(several.filter("total > 1").select("before", "word", "total", F.lit(1.0).alias("tables"),
-                                                      F.array().cast("array<double>").alias("kept")), "seats")
-    columns, samples = seats.columns, []
-    for sweep in range(BURN_IN + SAMPLES):
-        sent = lambda key, now=seats: now.groupBy(key).agg(F.sum("tables").alias("more"))
-
-        def seated_words(batches: Iterator[pd.DataFrame], sweep: int = sweep, before: float = shared_tables) -> Iterator[pd.DataFrame]:
-            for part, x in enumerate(batches):
-                rng = np.random.default_rng([0, sweep, TaskContext.get().partitionId(), part])
-                pull = np.full(len(x), (STRENGTH + shared_discount * before) / (kinds["all"] + 1))
-                yield x.assign(own=np.where(x["sent"] > 0, seat(x["sent"].to_numpy(), pull, shared_discount, rng), 0.0))
-
-        # The shared restaurant: a customer for each table of the contexts, seated by the same rule.
-        met = words.join(sent("word"), "word", "left").select("word", (F.col("ones") + F.coalesce("more", F.lit(0.0))).alias("sent"))
-        shared = stored(met.sortWithinPartitions("word").mapInPandas(seated_words, "word long, sent double, own double"), "shared")
-        customers, shared_tables = (x or 0.0 for x in shared.agg(F.sum("sent"), F.sum("own")).first())
-        new = (STRENGTH + shared_discount * shared_tables) / (kinds["all"] + 1)
-        back = stored(shared.select("word", ((F.col("sent") - shared_discount * F.col("own") + new) / (STRENGTH + customers)).alias("back")), "back")
-        full = stored(contexts.join(sent("before"), "before", "left").select(
-            "before", (F.col("ones") + F.coalesce("more", F.lit(0.0))).alias("context_tables")), "contexts")
-        if sweep >= BURN_IN:
-            samples.append((full, back))
+    spark, arrow = _schema(k="int", a="int", b="int", side="int", tables="binary", sent="binary", own="binary", customers="double", seated="double")
+    side = lambda i, k, keys, less: seats.select(F.col(k).alias("k"), "a", "b", F.lit(i).alias("side"), F.col(keys).alias("keys"), F.col(less).alias("less"))
+    sums = side(0, "a", "before", "less_before").unionByName(side(1, "b", "word", "less_word"))
 
-        def seated(batches: Iterator[pd.DataFrame], sweep: int = sweep) -> Iterator[pd.DataFrame]:
-            for part, x in enumerate(batches):
-                rng = np.random.default_rng([1, sweep, TaskContext.get().partitionId(), part])
-                x["tables"] = seat(x["total"].to_numpy(), ((STRENGTH + discount * x["context_tables"]) * x["back"]).to_numpy(),
-                                   discount, rng)
-                yield x[columns]
+    def met(own: pa.Table, cells: pa.Table) -> pa.Table:
+        k, words, n = own["k"][0].as_py(), unpack(own["words"][0], np.uint64), unpack(own["n"][0], np.int64)
+        places, totals = [], [n.copy(), n.copy()]  # every customer has a table of its own but for these
+        for i, keys, less in zip(cells["side"].to_pylist(), cells["keys"], cells["less"], strict=True):
+            places.append(np.searchsorted(words, unpack(keys, np.uint64)))
+            totals[i][places[-1]] -= unpack(less, np.int64)
+        tables, sent = totals
+        taken = np.where(sent > 0, seat(sent, np.full(len(sent), new), discount, np.random.default_rng([0, sweep, k])), 0).astype(np.int64)
+        rows = [{"k": k, "tables": pack(tables), "sent": pack(sent), "own": pack(taken), "customers": float(sent.sum()), "seated": float(taken.sum())}]
+        for a, b, i, at in zip(cells["a"].to_pylist(), cells["b"].to_pylist(), cells["side"].to_pylist(), places, strict=True):
+            rows.append({"k": k, "a": a, "b": b, "side": i} | ({"sent": pack(sent[at]), "own": pack(taken[at])} if i else {"tables": pack(tables[at])}))
+        return _rows(rows, arrow)
 
-        # What a sample predicts follows from its tables and the totals of the same moment.
-        kept = F.concat("kept", F.array("tables")) if sweep >= BURN_IN else F.col("kept")
-        old, rows = seats, seats.withColumn("kept", kept).join(full, "before").join(back, "word")
-        seats = stored(rows.sortWithinPartitions("before", "word").mapInPandas(seated, seats.schema), "seats")
-        forget(old)
-        # Spark deletes the shuffle files of past sweeps once the driver's JVM has dropped what refers to them.
-        spark.sparkContext._jvm.System.gc()
+    return words.select("k", "words", "n").groupBy("k").cogroup(sums.groupBy("k")).applyInArrow(met, spark)
+
+
+_SEATS = {"a": "int", "b": "int", "before": "binary", "less_before": "binary", "word": "binary", "less_word": "binary", "tables": "binary"}
 
-    def over_samples(table: DataFrame, key: str, which: int, column: str) -> DataFrame:
-        for i, sample in enumerate(samples):
-            table = table.join(sample[which].withColumnRenamed(column, f"_{i}"), key)
-        return stored(table.withColumn(column, F.array(*[f"_{i}" for i in range(SAMPLES)])).drop(
-            "ones", *[f"_{i}" for i in range(SAMPLES)]), "samples")
 
-    rest = several.filter("total < 2").select("before", "word", "total", F.array_repeat(F.col("total").cast("double"), SAMPLES).alias("tables"))
-    pairs = seats.select("before", "word", "total", F.col("kept").alias("tables")).unionByName(rest)
-    return (pairs, over_samples(contexts, "before", 0, "context_tables"),
-            over_samples(words.withColumnRenamed("customers", "word_n"), "word", 1, "back"), discount, kinds["all"], sums["n"] or 0)
+def _seats_row(cell: dict[str, pa.Scalar], tables: np.ndarray) -> dict:
+    """The tables of a cell's pairs, and for each context and word how many customers joined others at theirs."""
+    less = unpack(cell["total"], np.int64) - tables
+    added = lambda side: pack(np.bincount(unpack(cell[side], np.uint32), less).astype(np.int64))
+    return {"a": cell["a"].as_py(), "b": cell["b"].as_py(), "before": cell["before"].as_py(), "less_before": added("u"),
+            "word": cell["word"].as_py(), "less_word": added("w"), "tables": pack(tables)}
+
+
+def _first_seats(cells: DataFrame) -> DataFrame:
+    """One table for each pair."""
+    spark, arrow = _schema(**_SEATS)
+
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                cell = {c: batch[c][i] for c in batch.schema.names}
+                yield from _rows([_seats_row(cell, np.ones(len(unpack(cell["total"], np.int64)), np.int64))], arrow).to_batches()
+
+    return cells.mapInArrow(made, spark)
+
+
+def _seated_pairs(cells: DataFrame, told: DataFrame, sweep: int, discount: float, shared: tuple[float, float, float]) -> DataFrame:
+    """A new sample of the tables of all pairs."""
+    spark, arrow = _schema(**_SEATS)
+
+    def met(cell: pa.Table, told: pa.Table) -> pa.Table:
+        cell = {c: cell[c][0] for c in cell.column_names}
+        contexts, words = (told["side"].to_pylist().index(side) for side in (0, 1))
+        back = _back(unpack(told["sent"][words], np.int64), unpack(told["own"][words], np.int64), *shared)
+        pull = (STRENGTH + discount * unpack(told["tables"][contexts], np.int64))[unpack(cell["u"], np.uint32)] * back[unpack(cell["w"], np.uint32)]
+        rng = np.random.default_rng([1, sweep, cell["a"].as_py(), cell["b"].as_py()])
+        return _rows([_seats_row(cell, seat(unpack(cell["total"], np.int64), pull, discount, rng).astype(np.int64))], arrow)
+
+    return cells.groupBy("a", "b").cogroup(told.groupBy("a", "b")).applyInArrow(met, spark)
+
+
+def _back(sent: np.ndarray, own: np.ndarray, discount: float, new: float, customers: float) -> np.ndarray:
+    """The probability of words in the shared restaurant."""
+    return (sent - discount * own + new) / (STRENGTH + customers)
+
+
+def _told_pairs(cells: DataFrame, links: DataFrame, samples: list[DataFrame], classes: int) -> DataFrame:
+    """For each chunk and cell: which pairs occur elsewhere too, their totals, and their tables summed over the samples."""
+    spark, arrow = _schema(chunk="long", part="int", at="binary", x="binary", y="binary")
+    rows = cells.select("a", "b", "total").unionByName(links.select("a", "b", "chunk", "at", "which"), allowMissingColumns=True)
+    for seats in samples:
+        rows = rows.unionByName(seats.select("a", "b", "tables"), allowMissingColumns=True)
+
+    def met(table: pa.Table) -> pa.Table:
+        column = lambda c, kind: [unpack(x, kind) for x in table[c] if x.is_valid]
+        # The last place is for pairs that occur once, in another chunk.
+        total, tables = np.append(column("total", np.int64)[0], 1), np.append(np.sum(column("tables", np.int64), axis=0), SAMPLES)
+        part, out = table["a"][0].as_py() * classes + table["b"][0].as_py(), []
+        for chunk, at, which in zip(table["chunk"].to_pylist(), table["at"], table["which"], strict=True):
+            if chunk is not None:
+                which = np.cumsum(unpack(which, np.int64))
+                out.append({"chunk": chunk, "part": part, "at": at.as_py(), "x": pack(total[which]), "y": pack(tables[which].astype(np.int64))})
+        return _rows(out, arrow)
+
+    return rows.groupBy("a", "b").applyInArrow(met, spark)
+
+
+def _told_words(words: DataFrame, lists: DataFrame, samples: list[tuple[DataFrame, tuple[float, float, float]]]) -> DataFrame:
+    """For each chunk and class: its words' counts, tables as contexts and shared probabilities, the latter two for each sample."""
+    spark, arrow = _schema(chunk="long", part="int", at="binary", x="binary", y="binary")
+    rows = words.select("k", "words", "n").unionByName(lists.select("k", "chunk", "words"), allowMissingColumns=True)
+    for i, (state, _) in enumerate(samples):
+        rows = rows.unionByName(state.select("k", F.lit(i).alias("sample"), "tables", "sent", "own"), allowMissingColumns=True)
+    shared = [x for _, x in samples]
+
+    def met(table: pa.Table) -> pa.Table:
+        tables, back, lists = [None] * SAMPLES, [None] * SAMPLES, []
+        for row in range(len(table)):
+            x = {c: table[c][row] for c in table.column_names}
+            if (i := x["sample"].as_py()) is not None:
+                tables[i] = unpack(x["tables"], np.int64)
+                back[i] = _back(unpack(x["sent"], np.int64), unpack(x["own"], np.int64), *shared[i])
+            elif x["chunk"].is_valid:
+                lists.append((x["chunk"].as_py(), x["words"]))
+            else:
+                words, n = unpack(x["words"], np.uint64), unpack(x["n"], np.int64)
+        out = []
+        for chunk, own in lists:
+            at = np.searchsorted(words, unpack(own, np.uint64))
+            out.append({"chunk": chunk, "part": -1 - table["k"][0].as_py(), "at": pack(n[at]),
+                        "x": pack(np.concatenate([t[at] for t in tables])), "y": pack(np.concatenate([p[at] for p in back]))})
+        return _rows(out, arrow)
+
+    return rows.groupBy("k").applyInArrow(met, spark)
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -191,59 +357,68 @@ def score(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.
     """
-    index = stored(index_words(docs), "words")
-    places = index.filter("word is not null").select("before", "word", "n", "chunk", "places")
-    pairs, contexts, words, discount, kinds, n = learn(places)
-    total = F.coalesce("total", "n")
-    tables = F.coalesce("tables", F.array_repeat(total.cast("double"), SAMPLES))
-    odds = F.zip_with(F.zip_with(tables, "context_tables", lambda t, c: F.struct(t.alias("t"), c.alias("c"))), "back",
-                      lambda x, back: total - discount * x["t"] + (STRENGTH + discount * x["c"]) * back)
-    mean = F.aggregate(odds, F.lit(0.0), lambda a, x: a + x) / SAMPLES / (STRENGTH + F.col("customers"))
-    met = (places.join(pairs, ["before", "word"], "left").join(contexts, "before").join(words, "word")
-           .select("chunk", "places", (F.col("word_n") > 0).alias("known"),
-                   F.log10((F.col("word_n") + 0.5) / (n + 0.5 * (kinds + 1))).alias("base"), F.log10(mean).alias("score")))
-
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def merged(parts: list[np.ndarray]) -> np.ndarray:
-            """Rows (row, known, base, score), summed by row."""
-            table = np.concatenate(parts)
-            rows, which = np.unique(table["row"], return_inverse=True)
-            out = np.zeros(len(rows), table.dtype)
-            out["row"] = rows
-            for name in ("known", "base", "score"):
-                out[name] = np.bincount(which, table[name], len(rows))
-            return out
-
-        def sent(table: np.ndarray) -> pa.RecordBatch:
-            return pa.record_batch([pa.array(np.ascontiguousarray(table[c])) for c in table.dtype.names],
-                                   list(table.dtype.names))
-
-        parts, size = [], 0
-        for batch in batches:
-            if not len(batch):
-                continue
-            found = [np.frombuffer(p.as_buffer(), "<u4") for p in batch["places"]]
-            own = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            part = np.zeros(len(own), [("row", "i8"), ("known", "i8"), ("base", "f8"), ("score", "f8")])
-            part["row"] = batch["chunk"].to_numpy()[own] + np.concatenate(found)
-            for name in ("known", "base", "score"):
-                part[name] = batch[name].to_numpy(zero_copy_only=False)[own]
-            parts.append(merged([part]))
-            size += len(parts[-1])
-            if size > 1_000_000:
-                parts = [merged(parts)]
-                size = len(parts[0])
-                if size > 500_000:
-                    yield sent(parts[0])
-                    parts, size = [], 0
-        if parts:
-            yield sent(merged(parts))
-
-    sums = (met.mapInArrow(added, "row long, known long, base double, score double").groupBy("row")
-            .agg(F.sum("known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("score").alias("score")))
-    return (index.filter("row is not null").select("row", "doc_id", "held_out", "n_tokens").join(sums, "row")
-            .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
-                    "base_score", "score"))
+    spark = docs.sparkSession
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    classes = max(4, math.isqrt(size // CELL_BYTES))
+    chunks = stored(chunks_of(docs), "chunks")
+    words = stored(_vocabulary(_word_lists(chunks, classes)), "vocabulary")
+    pairs = stored(_cells(chunks, classes), "pairs")
+    cells, links = pairs.filter("chunk is null").drop("chunk", "at", "which"), pairs.filter("chunk is not null")
+    kinds = words.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("kinds", "once", "twice", "tokens")]).first()
+    sums = cells.agg(F.sum("once").alias("once"), F.sum("twice").alias("twice")).first()
+    discount, shared_discount = _discount(sums["once"], sums["twice"]), _discount(kinds["once"], kinds["twice"])
+    new_table = lambda tables: (STRENGTH + shared_discount * tables) / (kinds["kinds"] + 1)
+
+    seats, shared_tables, samples = stored(_first_seats(cells), "seats"), kinds["kinds"], []
+    for sweep in range(BURN_IN + SAMPLES):
+        state = stored(_seated_words(words, seats, sweep, shared_discount, new_table(shared_tables)), "shared")
+        customers, shared_tables = (x or 0.0 for x in state.agg(F.sum("customers"), F.sum("seated")).first())
+        shared = (shared_discount, new_table(shared_tables), customers)
+        # What a sample predicts follows from its tables and the totals of the same moment.
+        old = (seats, state)
+        if sweep >= BURN_IN:
+            samples.append((seats, state, shared))
+        if sweep < BURN_IN + SAMPLES - 1:
+            seats = stored(_seated_pairs(cells, state.filter("a is not null"), sweep, discount, shared), "seats")
+        if sweep < BURN_IN:
+            for table in old:
+                forget(table)
+        # Spark deletes the shuffle files of past sweeps once the driver's JVM has dropped what refers to them.
+        spark.sparkContext._jvm.System.gc()
+
+    told = _told_pairs(cells, links, [s for s, _, _ in samples], classes).unionByName(
+        _told_words(words, _word_lists(chunks, classes), [(s.filter("a is null"), x) for _, s, x in samples]))
+    n_kinds, n_tokens = kinds["kinds"], kinds["tokens"]
+    kind = docs.select("doc_id").schema[0].dataType.simpleString()
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+
+    def scored(own: pa.Table, told: pa.Table) -> pa.Table:
+        row = {c: own[c][0] for c in own.column_names}
+        words, tokens, lengths = unpack(row["words"], np.uint64), unpack(row["tokens"], np.uint32), unpack(row["lengths"], np.int64)
+        keys, pair = np.unique(_pair_keys(words, tokens, classes), return_inverse=True)
+        before, word, starts = _pairs(keys, len(words), classes)
+        total = np.bincount(pair[~_held(row, lengths)], minlength=len(keys)).astype(float)
+        tables = total.copy()
+        parts = {part: i for i, part in enumerate(told["part"].to_pylist())}
+        for part, i in parts.items():
+            if part >= 0:
+                at = starts[part] + np.cumsum(unpack(told["at"][i], np.int64))
+                total[at], tables[at] = unpack(told["x"][i], np.int64), unpack(told["y"][i], np.int64) / SAMPLES
+        lists = [parts[part] for part in sorted((p for p in parts if p < 0), reverse=True)]
+        n = np.concatenate([unpack(told["at"][i], np.int64) for i in lists])
+        join = lambda c, kind: np.concatenate([unpack(told[c][i], kind).reshape(SAMPLES, -1) for i in lists], axis=1)
+        odds = total - discount * tables
+        for context_tables, back in zip(join("x", np.int64), join("y", np.float64), strict=True):
+            odds += (STRENGTH + discount * context_tables[before]) * back[word] / SAMPLES
+        first = np.cumsum(lengths) - lengths
+        added = lambda values: pa.array(np.add.reduceat(values, first))
+        base = np.log10((n + 0.5) / (n_tokens + 0.5 * (n_kinds + 1)))
+        return pa.table([own["doc_ids"].combine_chunks().flatten(), own["held_out"].combine_chunks().flatten(), pa.array(lengths),
+                         added((n > 0).astype(np.int64)[tokens]), pa.array(np.full(len(lengths), n_tokens, np.int64)), added(base[tokens]),
+                         added(np.log10(odds / (STRENGTH + n[before]))[pair])], names)
+
+    return chunks.drop("counts").groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(
+        scored, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

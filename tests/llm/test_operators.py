@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from hazardlens.llm import chat, credentials, lm, mixing, neardup, packing, quality, tokencount, urls, vectors
 from hazardlens.llm.subwords import Subwords, tokenizer_text, whole_tokens
 from hazardlens.llm.wordhash import shingle_set
+from hazardlens.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -222,6 +224,17 @@ def test_scores_know_which_word_follows_which(spark):
     assert all(best[100 + i] > best[200 + i] + 1 for i in range(40))
 
 
+def test_scoring_writes_less_than_the_texts(spark):
+    # Made-up words; most pairs occur once, as in real text.
+    draw = np.random.default_rng(0)
+    texts = [" ".join(f"word{i}" for i in draw.zipf(1.3, 400) % 20_000) for _ in range(1000)]
+    written = lambda: {p: p.stat().st_size for p in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet")}
+    before = written()
+    rows = [(i, t, i % 5 == 1) for i, t in enumerate(texts)]
+    assert lm.score(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).count() == len(texts)
+    assert 0 < sum(size for p, size in written().items() if p not in before) < sum(map(len, texts))
+
+
 def test_vector_search_recall(spark, sf0001):
     table = spark.read.parquet(os.path.join(sf0001, "embeddings.parquet")).select("vec_id", "embedding")
     bad = spark.createDataFrame([(-1, None), (-2, [0.0] * 64), (-3, [float("nan")] * 64)], table.schema)
